@@ -1,0 +1,34 @@
+"""Approximate distinct counts that are exact for small groups.
+
+HyperLogLog++ (``approx_count_distinct``) ships one fixed-size sketch per group
+and partition, so its cost does not grow with the number of distinct values.
+Its small-range estimate can still be off by one, so groups whose estimate is
+small are recounted exactly with a two-level aggregation over their rows only.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Relative standard deviation of the sketch (about 16k registers).
+SKETCH_RSD = 0.01
+# Groups estimated below this are recounted exactly; it sits far above the
+# 100 under which counts must be exact, so a low estimate cannot hide one.
+EXACT_BELOW = 300
+
+
+def distinct_estimate(rows: DataFrame, group: list[str], col: str, name: str,
+                      exact_below: int = EXACT_BELOW) -> DataFrame:
+    """Per group: estimated distinct non-null ``col``, exact where the estimate is small."""
+    est = rows.groupBy(*group).agg(F.approx_count_distinct(col, SKETCH_RSD).alias("_est"))
+    small = est.filter(F.col("_est") < exact_below).select(*group)
+    exact = (
+        rows.filter(F.col(col).isNotNull())
+        .join(small, group, "left_semi")
+        .select(*group, col).distinct()
+        .groupBy(*group).agg(F.count(F.lit(1)).alias("_exact"))
+    )
+    return est.join(exact, group, "left").select(
+        *group, F.coalesce(F.col("_exact"), F.col("_est")).alias(name)
+    )

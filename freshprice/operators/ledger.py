@@ -73,11 +73,12 @@ def price_summary(prices: DataFrame, as_of=None, policy: Policy = POLICY) -> Dat
         F.max(F.struct("batch_date", "KNUMV", "KPOSN", "STUNR", "ZAEHK", "KBETR")).alias("latest"),
         F.avg(F.when(recent, F.col("KBETR").cast("double"))).alias("trailing_mean"),
         F.max(F.when(recent, F.lit(1))).alias("has_recent"),
+        F.count(F.lit(1)).alias("base_rows"),
     ).select(
         "item_id", "store_id",
         F.col("latest.KBETR").alias("latest_price"),
         F.col("latest.batch_date").alias("last_batch_date"),
-        "trailing_mean", "has_recent",
+        "trailing_mean", "has_recent", "base_rows",
     )
 
 

@@ -34,3 +34,176 @@ SELECT item_id, store_id, uom, current_price, stock, shelf_life_hours AS hours_t
        TIMESTAMPTZ '2026-05-20 06:00:00+00' AS _gold_ts, DATE '2026-05-20' AS recommendation_date
 FROM d
 """
+
+AS_OF = "TIMESTAMPTZ '2026-05-20 06:00:00+00'"
+
+_OP_RANK = "CASE WHEN _cdc_op IS NULL THEN 4 WHEN _cdc_op = 'D' THEN 0 WHEN _cdc_op = 'I' THEN 1 WHEN _cdc_op = 'U' THEN 2 ELSE 3 END"
+
+_STRICT_VFDAT = "CASE WHEN regexp_full_match(VFDAT, '[0-9]{8}') THEN try_strptime(VFDAT, '%Y%m%d')::DATE END"
+
+
+def _strict_compact(col: str) -> str:
+    return f"CASE WHEN regexp_full_match({col}, '[0-9]{{8}}') THEN try_strptime({col}, '%Y%m%d')::DATE END"
+
+
+def _strict_iso(col: str) -> str:
+    return (f"CASE WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            f"THEN try_strptime({col}, '%Y-%m-%d')::DATE END")
+
+
+def _current_stock(limit: str) -> str:
+    return f"""
+SELECT MANDT, MATNR, WERKS, LGORT, LABST, MEINH, _cdc_op, _cdc_ts AS last_change_ts FROM (
+    SELECT *, row_number() OVER (PARTITION BY MANDT, MATNR, WERKS, LGORT
+        ORDER BY _cdc_ts DESC, _ingest_ts DESC NULLS LAST, LABST DESC NULLS LAST, MEINH DESC NULLS LAST,
+                 {_OP_RANK} DESC) AS rn
+    FROM stock_changes WHERE _cdc_ts IS NOT NULL {limit})
+WHERE rn = 1 AND _cdc_op IS NOT NULL AND _cdc_op <> 'D'
+"""
+
+
+def _current_expiry(limit: str) -> str:
+    return f"""
+SELECT MANDT, LGNUM, LGTYP, LGPLA, MATNR, WERKS, VFDAT, {_STRICT_VFDAT} AS expiry_date, ANZME, MEINH,
+       _cdc_op, _cdc_ts AS last_change_ts FROM (
+    SELECT *, row_number() OVER (PARTITION BY MANDT, LGNUM, LGTYP, LGPLA, MATNR, WERKS
+        ORDER BY _cdc_ts DESC, _ingest_ts DESC NULLS LAST, VFDAT DESC NULLS LAST, ANZME DESC NULLS LAST,
+                 {_OP_RANK} DESC) AS rn
+    FROM expiry_changes WHERE _cdc_ts IS NOT NULL {limit})
+WHERE rn = 1 AND _cdc_op IS NOT NULL AND _cdc_op <> 'D'
+"""
+
+
+CURRENT_STOCK_STATE_SQL = _current_stock(f"AND _cdc_ts <= {AS_OF}")
+CURRENT_EXPIRY_STATE_SQL = _current_expiry(f"AND _cdc_ts <= {AS_OF}")
+CURRENT_STOCK_ALL_SQL = _current_stock("")
+CURRENT_EXPIRY_ALL_SQL = _current_expiry("")
+
+EXPIRED_ON_SHELF_SQL = f"""
+WITH e AS (
+    SELECT MATNR AS item_id, WERKS AS store_id, min(d) AS earliest_expiry FROM (
+        SELECT MATNR, WERKS, {_STRICT_VFDAT} AS d FROM expiry_changes
+        WHERE _cdc_op IS NOT NULL AND _cdc_op <> 'D') WHERE d IS NOT NULL GROUP BY 1, 2
+), s AS (
+    SELECT MATNR AS item_id, WERKS AS store_id, MEINH AS uom, sum(LABST) AS stock FROM stock_changes
+    WHERE _cdc_op IS NOT NULL AND _cdc_op <> 'D' GROUP BY 1, 2, 3
+)
+SELECT * FROM (
+    SELECT item_id, store_id, uom, earliest_expiry,
+           date_sub('hour', TIMESTAMP '2026-05-20 06:00:00', (earliest_expiry + 1)::TIMESTAMP)::BIGINT AS shelf_life_hours,
+           stock::DECIMAL(23,3) AS stock
+    FROM e JOIN s USING (item_id, store_id))
+WHERE stock > 0 AND shelf_life_hours <= 0
+"""
+
+MARKDOWN_EXPOSURE_SQL = f"""
+WITH recs AS ({MARKDOWN_REFRESH_SQL})
+SELECT store_id, count(*) AS recommendations, count(DISTINCT item_id) AS items,
+       sum(stock::DOUBLE) AS units, sum(((current_price - recommended_price) * stock)::DOUBLE) AS markdown_value,
+       avg(discount_pct) AS mean_discount
+FROM recs WHERE recommended GROUP BY store_id
+"""
+
+PRICE_FALLBACK_REPORT_SQL = f"""
+WITH ledger AS ({FRESHNESS_LEDGER_SQL}),
+base AS (SELECT *, {_strict_iso('_batch_date')} AS bd FROM price_conditions WHERE KSCHL = 'PR00'),
+latest AS (
+    SELECT MATNR AS item_id, WERKS AS store_id, KBETR, bd FROM (
+        SELECT *, row_number() OVER (PARTITION BY MATNR, WERKS ORDER BY bd DESC NULLS LAST,
+               KNUMV DESC NULLS LAST, KPOSN DESC NULLS LAST, STUNR DESC NULLS LAST, ZAEHK DESC NULLS LAST,
+               KBETR DESC NULLS LAST) AS rn FROM base) WHERE rn = 1),
+rec AS (SELECT DISTINCT MATNR AS item_id, WERKS AS store_id FROM base WHERE bd >= DATE '2026-05-13'),
+x AS (
+    SELECT l.*, CASE WHEN p.item_id IS NULL THEN 'no_price' WHEN p.KBETR IS NULL THEN 'null_price'
+                     WHEN r.item_id IS NULL THEN 'stale_price' END AS reason, p.bd AS last_batch_date
+    FROM ledger l LEFT JOIN latest p USING (item_id, store_id) LEFT JOIN rec r USING (item_id, store_id))
+SELECT item_id, store_id, uom, reason, current_price, price_history_7d, last_batch_date FROM x WHERE reason IS NOT NULL
+"""
+
+UNIT_CONFLICTS_SQL = """
+WITH u AS (
+    SELECT MATNR, WERKS, MEINH, count(*) AS n, sum(LABST) AS s FROM stock_changes
+    WHERE _cdc_op IS NOT NULL AND _cdc_op <> 'D' GROUP BY 1, 2, 3)
+SELECT MATNR AS item_id, WERKS AS store_id, list(MEINH ORDER BY MEINH ASC NULLS FIRST) AS units,
+       sum(n)::BIGINT AS rows, list(s::DECIMAL(23,3) ORDER BY MEINH ASC NULLS FIRST) AS stock_by_unit
+FROM u GROUP BY 1, 2 HAVING count(*) >= 2
+"""
+
+PRICE_CORRECTIONS_SQL = f"""
+WITH r AS (SELECT *, {_strict_iso('_batch_date')} AS bd FROM price_conditions WHERE KBETR IS NOT NULL),
+k AS (
+    SELECT KNUMV, KPOSN, STUNR, ZAEHK, count(DISTINCT KBETR) AS versions, min(bd) AS first_batch, max(bd) AS last_batch
+    FROM r GROUP BY 1, 2, 3, 4 HAVING count(DISTINCT KBETR) >= 2),
+fa AS (SELECT k.*, (SELECT min(KBETR) FROM r WHERE r.KNUMV = k.KNUMV AND r.KPOSN = k.KPOSN AND r.STUNR = k.STUNR
+                     AND r.ZAEHK = k.ZAEHK AND r.bd = k.first_batch) AS first_amount,
+               (SELECT max(KBETR) FROM r WHERE r.KNUMV = k.KNUMV AND r.KPOSN = k.KPOSN AND r.STUNR = k.STUNR
+                     AND r.ZAEHK = k.ZAEHK AND r.bd = k.last_batch) AS last_amount FROM k)
+SELECT fa.KNUMV, fa.KPOSN, fa.STUNR, fa.ZAEHK, max(r.KSCHL) AS KSCHL, max(r.MATNR) AS MATNR, max(r.WERKS) AS WERKS,
+       fa.first_batch, fa.last_batch, fa.first_amount, fa.last_amount, fa.versions::BIGINT AS versions
+FROM fa JOIN r ON r.KNUMV = fa.KNUMV AND r.KPOSN = fa.KPOSN AND r.STUNR = fa.STUNR AND r.ZAEHK = fa.ZAEHK
+     AND r.bd = fa.last_batch AND r.KBETR = fa.last_amount
+GROUP BY fa.KNUMV, fa.KPOSN, fa.STUNR, fa.ZAEHK, fa.first_batch, fa.last_batch, fa.first_amount, fa.last_amount, fa.versions
+"""
+
+DAILY_PRICE_HISTORY_SQL = f"""
+WITH b AS (
+    SELECT *, {_strict_iso('_batch_date')} AS bd FROM price_conditions
+    WHERE KSCHL = 'PR00' AND MATNR IS NOT NULL AND WERKS IS NOT NULL AND KBETR IS NOT NULL),
+pairs AS (SELECT DISTINCT MATNR, WERKS FROM b WHERE bd <= DATE '2026-05-19'),
+days AS (SELECT k, DATE '2026-05-20' - k::INTEGER AS d FROM range(1, 8) t(k)),
+eff AS (
+    SELECT p.MATNR, p.WERKS, days.k,
+           (SELECT b.KBETR FROM b WHERE b.MATNR = p.MATNR AND b.WERKS = p.WERKS AND b.bd <= days.d
+            ORDER BY b.bd DESC, b.KNUMV DESC, b.KPOSN DESC, b.STUNR DESC, b.ZAEHK DESC, b.KBETR DESC LIMIT 1)::DOUBLE AS price
+    FROM pairs p CROSS JOIN days)
+SELECT MATNR AS item_id, WERKS AS store_id, list(price ORDER BY k DESC) AS price_history_7d,
+       count(price)::INTEGER AS days_known
+FROM eff GROUP BY 1, 2
+"""
+
+FEED_QUALITY_REPORT_SQL = f"""
+WITH s AS (SELECT * FROM stock_changes), e AS (SELECT * FROM expiry_changes), p AS (SELECT * FROM price_conditions),
+flags AS (
+    SELECT 'stock_changes' AS feed, 'null_op' AS problem, count(*) FILTER (WHERE _cdc_op IS NULL) AS rows FROM s
+    UNION ALL SELECT 'stock_changes', 'unknown_op', count(*) FILTER (WHERE _cdc_op IS NOT NULL AND _cdc_op NOT IN ('I','U','D')) FROM s
+    UNION ALL SELECT 'stock_changes', 'null_quantity', count(*) FILTER (WHERE LABST IS NULL) FROM s
+    UNION ALL SELECT 'stock_changes', 'negative_quantity', count(*) FILTER (WHERE LABST < 0) FROM s
+    UNION ALL SELECT 'stock_changes', 'late', count(*) FILTER (WHERE _cdc_ts IS NULL OR _ingest_ts > _cdc_ts + INTERVAL 1 HOUR) FROM s
+    UNION ALL SELECT 'stock_changes', 'exact_duplicate', (SELECT count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM s)) FROM s)
+    UNION ALL SELECT 'expiry_changes', 'null_op', count(*) FILTER (WHERE _cdc_op IS NULL) FROM e
+    UNION ALL SELECT 'expiry_changes', 'unknown_op', count(*) FILTER (WHERE _cdc_op IS NOT NULL AND _cdc_op NOT IN ('I','U','D')) FROM e
+    UNION ALL SELECT 'expiry_changes', 'null_quantity', count(*) FILTER (WHERE ANZME IS NULL) FROM e
+    UNION ALL SELECT 'expiry_changes', 'negative_quantity', count(*) FILTER (WHERE ANZME < 0) FROM e
+    UNION ALL SELECT 'expiry_changes', 'late', count(*) FILTER (WHERE _cdc_ts IS NULL OR _ingest_ts > _cdc_ts + INTERVAL 1 HOUR) FROM e
+    UNION ALL SELECT 'expiry_changes', 'bad_expiry', count(*) FILTER (WHERE ({_STRICT_VFDAT}) IS NULL) FROM e
+    UNION ALL SELECT 'expiry_changes', 'exact_duplicate', (SELECT count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM e)) FROM e)
+    UNION ALL SELECT 'price_conditions', 'null_type', count(*) FILTER (WHERE KSCHL IS NULL) FROM p
+    UNION ALL SELECT 'price_conditions', 'null_amount', count(*) FILTER (WHERE KBETR IS NULL) FROM p
+    UNION ALL SELECT 'price_conditions', 'zero_base_price', count(*) FILTER (WHERE KSCHL = 'PR00' AND KBETR = 0) FROM p
+    UNION ALL SELECT 'price_conditions', 'null_item_or_store', count(*) FILTER (WHERE MATNR IS NULL OR WERKS IS NULL) FROM p
+    UNION ALL SELECT 'price_conditions', 'exact_duplicate', (SELECT count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM p)) FROM p))
+SELECT feed, problem, rows::BIGINT AS rows FROM flags WHERE rows > 0
+"""
+
+
+def _late(table: str) -> str:
+    due = ("CASE WHEN _cdc_ts <= date_trunc('day', _cdc_ts) + INTERVAL 6 HOUR THEN date_trunc('day', _cdc_ts) "
+           "+ INTERVAL 6 HOUR ELSE date_trunc('day', _cdc_ts) + INTERVAL 30 HOUR END")
+    after = ("CASE WHEN _ingest_ts <= date_trunc('day', _ingest_ts) + INTERVAL 6 HOUR THEN date_trunc('day', _ingest_ts) "
+             "+ INTERVAL 6 HOUR ELSE date_trunc('day', _ingest_ts) + INTERVAL 30 HOUR END")
+    return f"""
+SELECT '{table}' AS feed, due::DATE AS refresh_date, count(*) AS late_rows,
+       max(epoch_us(_ingest_ts) - epoch_us(due)) / 3600e6 AS max_delay_hours,
+       max(date_diff('day', due::DATE, after::DATE))::INTEGER AS missed_refreshes_max
+FROM (SELECT _ingest_ts, {due} AS due, {after} AS after FROM {table} WHERE _cdc_ts IS NOT NULL)
+WHERE _ingest_ts > due GROUP BY 1, 2
+"""
+
+
+LATE_ARRIVALS_SQL = _late("stock_changes") + " UNION ALL " + _late("expiry_changes")
+
+PRICE_BATCH_INGEST_SQL = f"""
+SELECT *, {_strict_iso('_batch_date')} AS batch_date, {_strict_compact('DATAB')} AS valid_from,
+       {_strict_compact('DATBI')} AS valid_to
+FROM price_conditions WHERE ({_strict_iso('_batch_date')}) IS NOT NULL
+"""
