@@ -207,3 +207,100 @@ SELECT *, {_strict_iso('_batch_date')} AS batch_date, {_strict_compact('DATAB')}
        {_strict_compact('DATBI')} AS valid_to
 FROM price_conditions WHERE ({_strict_iso('_batch_date')}) IS NOT NULL
 """
+
+SALES_VELOCITY_SQL = """
+SELECT store_id, item_id, sum(quantity)::DECIMAL(23,3) AS units_7d, sum(quantity)::DOUBLE / 7 AS sales_velocity_7d
+FROM (SELECT DISTINCT ON (receipt_id, line_no) * FROM pos_lines
+      WHERE item_id IS NOT NULL AND sold_at::DATE BETWEEN DATE '2026-05-13' AND DATE '2026-05-19')
+GROUP BY 1, 2
+"""
+
+WEATHER_SIGNAL_SQL = """
+WITH v AS (SELECT DISTINCT store_id, observed_at, source, temperature_c FROM weather_obs
+           WHERE temperature_c IS NOT NULL AND temperature_c > -90),
+t AS (SELECT store_id, observed_at, coalesce(avg(temperature_c) FILTER (WHERE source = 'primary'),
+                                             avg(temperature_c) FILTER (WHERE source <> 'primary')) AS temp
+      FROM v GROUP BY 1, 2),
+d AS (SELECT store_id, observed_at::DATE AS day, avg(temp) AS temp_mean FROM t GROUP BY 1, 2)
+SELECT store_id, day, temp_mean, m AS temp_mean_30d, temp_mean - m AS weather_signal FROM (
+    SELECT *, avg(temp_mean) OVER (PARTITION BY store_id ORDER BY day
+                                   RANGE BETWEEN INTERVAL 29 DAY PRECEDING AND CURRENT ROW) AS m FROM d)
+"""
+
+INVENTORY_AGE_SQL = f"""
+SELECT MATNR AS item_id, WERKS AS store_id, max(d) AS last_receipt_date,
+       date_diff('day', max(d), DATE '2026-05-20')::INTEGER AS inventory_age_days
+FROM (SELECT MATNR, WERKS, {_strict_compact('BUDAT')} AS d FROM goods_receipts WHERE BWART = '101')
+WHERE d <= DATE '2026-05-20' GROUP BY 1, 2
+"""
+
+CORRECTED_FRESHNESS_LEDGER_SQL = f"""
+WITH ce AS ({CURRENT_EXPIRY_STATE_SQL}),
+cs AS ({CURRENT_STOCK_STATE_SQL}),
+exp AS (SELECT MATNR AS item_id, WERKS AS store_id, min(expiry_date) AS expiry_date, max(last_change_ts) AS last_sled_update
+        FROM ce GROUP BY 1, 2),
+stk AS (SELECT MATNR AS item_id, WERKS AS store_id, MEINH AS uom, sum(LABST) AS stock, max(last_change_ts) AS last_stock_update
+        FROM cs GROUP BY 1, 2, 3),
+base AS (SELECT *, {_strict_iso('_batch_date')} AS batch_date FROM price_conditions WHERE KSCHL = 'PR00'),
+latest AS (
+    SELECT MATNR AS item_id, WERKS AS store_id, KBETR AS latest_price FROM (
+        SELECT *, row_number() OVER (PARTITION BY MATNR, WERKS ORDER BY batch_date DESC NULLS LAST,
+               KNUMV DESC NULLS LAST, KPOSN DESC NULLS LAST, STUNR DESC NULLS LAST, ZAEHK DESC NULLS LAST,
+               KBETR DESC NULLS LAST) AS rn FROM base) WHERE rn = 1),
+recent AS (SELECT MATNR AS item_id, WERKS AS store_id, avg(KBETR::DOUBLE) AS mean_price
+           FROM base WHERE batch_date >= DATE '2026-05-13' GROUP BY 1, 2),
+vel AS ({SALES_VELOCITY_SQL}),
+wx AS (SELECT store_id, weather_signal FROM ({WEATHER_SIGNAL_SQL}) WHERE day = DATE '2026-05-19'),
+age AS ({INVENTORY_AGE_SQL}),
+j AS (
+    SELECT e.item_id, e.store_id, s.uom, s.stock, e.last_sled_update, s.last_stock_update, l.latest_price, t.mean_price,
+           date_sub('hour', TIMESTAMP '2026-05-20 06:00:00', (e.expiry_date + 1)::TIMESTAMP) AS hours,
+           coalesce(v.sales_velocity_7d, 0.0) AS vel, w.weather_signal, a.inventory_age_days
+    FROM exp e JOIN stk s USING (item_id, store_id)
+    LEFT JOIN latest l USING (item_id, store_id) LEFT JOIN recent t USING (item_id, store_id)
+    LEFT JOIN vel v USING (store_id, item_id) LEFT JOIN age a USING (store_id, item_id)
+    LEFT JOIN wx w USING (store_id))
+SELECT item_id, store_id, uom, coalesce(latest_price, 3.49)::DECIMAL(15,2) AS current_price,
+       stock::DECIMAL(23,3) AS stock, hours::BIGINT AS shelf_life_hours, inventory_age_days,
+       CASE WHEN vel > 0 THEN stock::DOUBLE / vel END AS stock_pressure, 6 AS hour_of_day,
+       vel::DOUBLE AS sales_velocity_7d, weather_signal, coalesce(mean_price, 3.49) AS price_history_7d,
+       last_sled_update, last_stock_update, TIMESTAMPTZ '2026-05-20 06:00:00+00' AS _silver_ts
+FROM j WHERE hours > 0 AND stock > 0
+"""
+
+CORRECTED_MARKDOWNS_SQL = MARKDOWN_REFRESH_SQL.replace(
+    f"WITH ledger AS ({FRESHNESS_LEDGER_SQL})", f"WITH ledger AS ({CORRECTED_FRESHNESS_LEDGER_SQL})"
+)
+
+FEATURE_SNAPSHOTS_SQL = f"""
+WITH days AS (SELECT (DATE '2026-05-14' + k::INTEGER) AS snapshot_date,
+                     (DATE '2026-05-14' + k::INTEGER)::TIMESTAMP + INTERVAL 6 HOUR AS as_of FROM range(0, 7) t(k)),
+ex AS (SELECT days.*, MATNR, WERKS, _cdc_ts, {_STRICT_VFDAT} AS d FROM expiry_changes JOIN days
+       ON _ingest_ts::TIMESTAMP <= days.as_of WHERE _cdc_op IS NOT NULL AND _cdc_op <> 'D'),
+exp AS (SELECT snapshot_date, as_of, MATNR AS item_id, WERKS AS store_id, min(d) AS expiry_date,
+               max(_cdc_ts) AS last_sled_update FROM ex WHERE d IS NOT NULL GROUP BY 1, 2, 3, 4),
+stk AS (SELECT snapshot_date, MATNR AS item_id, WERKS AS store_id, MEINH AS uom, sum(LABST) AS stock,
+               max(_cdc_ts) AS last_stock_update FROM stock_changes JOIN days ON _ingest_ts::TIMESTAMP <= days.as_of
+        WHERE _cdc_op IS NOT NULL AND _cdc_op <> 'D' GROUP BY 1, 2, 3, 4),
+base AS (SELECT days.snapshot_date, p.*, {_strict_iso('_batch_date')} AS batch_date FROM price_conditions p
+         JOIN days ON p._ingest_ts::TIMESTAMP <= days.as_of WHERE KSCHL = 'PR00'),
+latest AS (
+    SELECT snapshot_date, MATNR AS item_id, WERKS AS store_id, KBETR AS latest_price FROM (
+        SELECT *, row_number() OVER (PARTITION BY snapshot_date, MATNR, WERKS ORDER BY batch_date DESC NULLS LAST,
+               KNUMV DESC NULLS LAST, KPOSN DESC NULLS LAST, STUNR DESC NULLS LAST, ZAEHK DESC NULLS LAST,
+               KBETR DESC NULLS LAST) AS rn FROM base) WHERE rn = 1),
+recent AS (SELECT snapshot_date, MATNR AS item_id, WERKS AS store_id, avg(KBETR::DOUBLE) AS mean_price
+           FROM base WHERE batch_date >= snapshot_date - 7 GROUP BY 1, 2, 3),
+j AS (
+    SELECT e.snapshot_date, e.as_of, e.item_id, e.store_id, s.uom, s.stock, e.last_sled_update, s.last_stock_update,
+           l.latest_price, t.mean_price, date_sub('hour', e.as_of, (e.expiry_date + 1)::TIMESTAMP) AS hours
+    FROM exp e JOIN stk s USING (snapshot_date, item_id, store_id)
+    LEFT JOIN latest l USING (snapshot_date, item_id, store_id) LEFT JOIN recent t USING (snapshot_date, item_id, store_id))
+SELECT snapshot_date, item_id, store_id, uom, coalesce(latest_price, 3.49)::DECIMAL(15,2) AS current_price,
+       stock::DECIMAL(23,3) AS stock, hours::BIGINT AS shelf_life_hours, floor(hours / 24)::INTEGER AS inventory_age_days,
+       CASE WHEN mean_price IS NULL OR mean_price = 0 THEN 1.0 ELSE stock::DOUBLE / mean_price END AS stock_pressure,
+       6 AS hour_of_day, 5.0::DOUBLE AS sales_velocity_7d, 0.5::DOUBLE AS weather_signal,
+       coalesce(mean_price, 3.49) AS price_history_7d, last_sled_update, last_stock_update,
+       (as_of AT TIME ZONE 'UTC') AS _silver_ts
+FROM j WHERE hours > 0 AND stock > 0
+"""
