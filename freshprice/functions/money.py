@@ -24,7 +24,7 @@ def round_half_up(col: Column, places: int, precision: int = 15) -> Column:
 
 def exact_decimal(col: Column, precision: int = 20, scale: int = 10) -> Column:
     """A double as the shortest decimal that prints like it, so 0.545 rounds to 0.55."""
-    return F.try_cast(F.try_cast(col, "string"), f"decimal({precision},{scale})")
+    return col.cast("string").try_cast(f"decimal({precision},{scale})")
 
 
 def marked_down_price(price: Column, discount: Column) -> Column:

@@ -304,3 +304,152 @@ SELECT snapshot_date, item_id, store_id, uom, coalesce(latest_price, 3.49)::DECI
        (as_of AT TIME ZONE 'UTC') AS _silver_ts
 FROM j WHERE hours > 0 AND stock > 0
 """
+
+_ISO_DATE_TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?"
+
+_UPLOAD_LINES = rf"""
+c AS (
+    SELECT *, regexp_replace(CASE WHEN store_id IS NULL OR store_id = '' THEN 'BE01' ELSE store_id END,
+                             '[^A-Za-z0-9]', '', 'g') AS store,
+           CASE WHEN regexp_full_match(expiry_date, '{_ISO_DATE_TIME}')
+                THEN try_strptime(substr(expiry_date, 1, 10), '%Y-%m-%d')::DATE END AS exp
+    FROM upload_rows),
+r AS (
+    SELECT *, CASE WHEN item_id IS NULL OR item_id = '' THEN 'missing_item'
+                   WHEN current_price IS NULL OR NOT regexp_full_match(current_price, '-?[0-9]+(\.[0-9]+)?') THEN 'bad_price'
+                   WHEN exp IS NULL THEN 'bad_expiry' END AS reason FROM c)
+"""
+
+UPLOAD_REJECTS_SQL = f"""
+WITH {_UPLOAD_LINES}
+SELECT file_name, line_no, store AS store_id, received_at, item_id, current_price, expiry_date, reason
+FROM r WHERE reason IS NOT NULL
+"""
+
+STORE_UPLOAD_INGEST_SQL = f"""
+WITH {_UPLOAD_LINES},
+g AS (
+    SELECT store AS store_id, (received_at AT TIME ZONE 'UTC')::DATE AS upload_date, line_no, file_name, item_id,
+           CASE WHEN name_fr IS NULL OR name_fr = '' THEN item_id ELSE name_fr END AS name_fr,
+           CASE WHEN name_nl IS NULL OR name_nl = '' THEN item_id ELSE name_nl END AS name_nl,
+           round(try_cast(current_price AS DECIMAL(38,10)), 2)::DECIMAL(15,2) AS current_price,
+           try_cast(stock AS DOUBLE) AS stock,
+           greatest(0, (epoch_ms((exp + 1)::TIMESTAMP) - 1 - epoch_ms(received_at) + 1800000) // 3600000)::BIGINT AS h,
+           CASE WHEN try_cast(sales_velocity_7d AS DOUBLE) IS NULL OR try_cast(sales_velocity_7d AS DOUBLE) = 0
+                THEN 5.0 ELSE try_cast(sales_velocity_7d AS DOUBLE) END AS sales_velocity_7d,
+           received_at
+    FROM r WHERE reason IS NULL),
+k AS (SELECT *, rank() OVER (PARTITION BY store_id, upload_date ORDER BY received_at DESC, file_name DESC) AS rk FROM g),
+t AS (SELECT *, {_TIER_COLUMNS} FROM k WHERE rk = 1),
+d AS (SELECT *, CASE WHEN risk >= 0.90 THEN 0.40 WHEN risk >= 0.70 THEN 0.30
+                     WHEN risk >= 0.50 THEN 0.20 ELSE 0.05 END::DECIMAL(3,2) AS disc FROM t)
+SELECT store_id, upload_date, line_no, file_name, item_id, name_fr, name_nl, current_price, stock,
+       h AS hours_to_close, sales_velocity_7d, risk::DOUBLE AS expiry_risk, disc::DOUBLE AS discount_pct,
+       round(current_price * (1 - disc), 2)::DECIMAL(15,2) AS recommended_price,
+       round(least(0.60 + 0.39 * risk, 0.99), 2)::DOUBLE AS confidence,
+       disc > 0.5 AS manager_required, disc >= 0.05 AS recommended, received_at AS upload_ts
+FROM d
+"""
+
+UPLOAD_PRESENCE_SQL = f"""
+SELECT store_id, count(*) AS rows, 1::BIGINT AS files, max(upload_ts) AS latest_upload_ts
+FROM ({STORE_UPLOAD_INGEST_SQL}) WHERE upload_date = DATE '2026-05-20' GROUP BY store_id
+"""
+
+STORE_QUEUE_SQL = f"""
+WITH u AS (SELECT * FROM ({STORE_UPLOAD_INGEST_SQL}) WHERE upload_date = DATE '2026-05-20'),
+recs AS ({MARKDOWN_REFRESH_SQL}),
+both_sides AS (
+    SELECT store_id, 'upload' AS source, item_id, NULL::VARCHAR AS uom, line_no, name_fr, name_nl, current_price,
+           stock, hours_to_close, sales_velocity_7d, expiry_risk, discount_pct, recommended_price, confidence,
+           manager_required, recommended FROM u
+    UNION ALL
+    SELECT r.store_id, 'ledger', r.item_id, r.uom, NULL::INTEGER, coalesce(n.name_fr, r.item_id),
+           coalesce(n.name_nl, r.item_id), r.current_price, r.stock::DOUBLE, r.hours_to_close, r.sales_velocity_7d,
+           r.expiry_risk, r.discount_pct, r.recommended_price, r.confidence, r.manager_required, r.recommended
+    FROM recs r LEFT JOIN item_names n ON n.item_id = r.item_id
+    WHERE r.recommended AND r.store_id NOT IN (SELECT DISTINCT store_id FROM u))
+SELECT store_id, row_number() OVER (PARTITION BY store_id ORDER BY discount_pct DESC, item_id ASC,
+           line_no ASC NULLS FIRST, uom ASC NULLS FIRST)::INTEGER AS position, *  EXCLUDE (store_id)
+FROM both_sides
+"""
+
+PENDING_ITEMS_SQL = rf"""
+WITH {_UPLOAD_LINES},
+q AS ({STORE_QUEUE_SQL}),
+ws AS (SELECT store AS store_id, max(received_at) AS window_start FROM r
+       WHERE (received_at AT TIME ZONE 'UTC')::DATE = DATE '2026-05-20' GROUP BY 1),
+dd AS (
+    SELECT d.*, coalesce(d.store_id, 'BE01') AS store FROM decisions d
+    WHERE ts <= {AS_OF} AND (action IN ('reject', 'undo') OR (action = 'approve' AND item_id IS NOT NULL
+          AND discount_pct IS NOT NULL AND NOT (discount_pct > 0.5 AND NOT coalesce(manager_override, false))))),
+win AS (
+    SELECT dd.* FROM dd LEFT JOIN ws ON ws.store_id = dd.store
+    WHERE dd.ts > coalesce(ws.window_start, TIMESTAMPTZ '2026-05-20 00:00:00+00')),
+seq AS (
+    SELECT *, lead(action) OVER (PARTITION BY store, item_id ORDER BY ts, decision_id) AS next_action,
+              lead(ts) OVER (PARTITION BY store, item_id ORDER BY ts, decision_id) AS next_ts FROM win),
+hidden AS (
+    SELECT DISTINCT store AS store_id, item_id FROM seq
+    WHERE action IN ('approve', 'reject')
+      AND NOT (action = 'approve' AND coalesce(next_action = 'undo' AND next_ts <= ts + INTERVAL 30 SECOND, false)))
+SELECT q.* FROM q WHERE NOT EXISTS (
+    SELECT 1 FROM hidden h WHERE h.store_id = q.store_id AND h.item_id = q.item_id)
+"""
+
+QUEUE_CARDS_SQL = f"""
+SELECT store_id, position,
+       {{'item_id': item_id, 'name_fr': name_fr, 'name_nl': name_nl, 'current_price': current_price::DOUBLE,
+         'stock': stock, 'hours_to_close': hours_to_close, 'sales_velocity_7d': sales_velocity_7d}} AS item,
+       {{'discount_pct': discount_pct, 'recommended_price': recommended_price::DOUBLE, 'confidence': confidence,
+         'manager_required': manager_required}} AS rec
+FROM ({PENDING_ITEMS_SQL})
+"""
+
+
+def _short(col: str) -> str:
+    return (f"CASE WHEN length({col}) <= 42 THEN {col} ELSE "
+            f"regexp_replace(substr({col}, 1, 42), '\\s+\\S*$', '') || '…' END")
+
+
+CARD_TEXTS_SQL = f"""
+WITH p AS ({PENDING_ITEMS_SQL}),
+v AS (SELECT *, CASE WHEN stock = floor(stock) THEN floor(stock)::BIGINT::VARCHAR ELSE stock::VARCHAR END AS n,
+             round(sales_velocity_7d::VARCHAR::DECIMAL(20,10), 0)::BIGINT::VARCHAR AS v,
+             hours_to_close::VARCHAR AS h,
+             round(discount_pct::VARCHAR::DECIMAL(20,10) * 100, 0)::BIGINT::VARCHAR AS pc,
+             round(confidence::VARCHAR::DECIMAL(20,10) * 100, 0)::BIGINT::VARCHAR AS c FROM p)
+SELECT store_id, position, {_short('name_fr')} AS display_fr, {_short('name_nl')} AS display_nl,
+       n || ' unités. Vente prévue : ' || v || '. Expire dans ' || h || 'h.' AS reason_fr,
+       n || ' stuks. Verwachte verkoop : ' || v || '. Vervalt in ' || h || 'u.' AS reason_nl,
+       '−' || pc || ' %' AS discount_label,
+       c || ' % confiance' AS confidence_fr, c || ' % betrouwbaarheid' AS confidence_nl
+FROM v
+"""
+
+REVIEW_BANDS_SQL = f"""
+SELECT store_id, position,
+       CASE WHEN discount_pct >= 0.40 THEN 'red' WHEN discount_pct >= 0.30 THEN 'orange'
+            WHEN discount_pct IS NOT NULL THEN 'yellow' END AS discount_band,
+       CASE WHEN confidence < 0.5 THEN 'red' WHEN confidence < 0.75 THEN 'yellow'
+            WHEN confidence IS NOT NULL THEN 'green' END AS confidence_band,
+       confidence < 0.5 AS review
+FROM ({PENDING_ITEMS_SQL})
+"""
+
+UPLOAD_VS_LEDGER_PRICING_SQL = f"""
+WITH u AS (SELECT * FROM ({STORE_UPLOAD_INGEST_SQL}) WHERE upload_date = DATE '2026-05-20'),
+recs AS ({MARKDOWN_REFRESH_SQL})
+SELECT u.store_id, u.item_id, u.line_no, r.uom, u.hours_to_close AS hours_upload, u.discount_pct AS discount_upload,
+       r.hours_to_close AS hours_ledger, r.discount_pct AS discount_ledger,
+       u.discount_pct = r.discount_pct AS same_discount,
+       (u.recommended_price - r.recommended_price)::DECIMAL(16,2) AS price_gap
+FROM u JOIN recs r ON u.store_id = r.store_id AND u.item_id = r.item_id
+"""
+
+ACTIVE_APPROVALS_SQL = f"""
+WITH q AS (SELECT DISTINCT store_id, item_id FROM ({STORE_QUEUE_SQL}))
+SELECT d.decision_id, coalesce(d.store_id, 'BE01') AS store_id, d.item_id,
+       EXISTS (SELECT 1 FROM q WHERE q.store_id = coalesce(d.store_id, 'BE01') AND q.item_id = d.item_id) AS active
+FROM decisions d WHERE d.action = 'approve' AND (d.ts AT TIME ZONE 'UTC')::DATE = DATE '2026-05-20'
+"""
