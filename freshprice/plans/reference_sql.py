@@ -453,3 +453,84 @@ SELECT d.decision_id, coalesce(d.store_id, 'BE01') AS store_id, d.item_id,
        EXISTS (SELECT 1 FROM q WHERE q.store_id = coalesce(d.store_id, 'BE01') AND q.item_id = d.item_id) AS active
 FROM decisions d WHERE d.action = 'approve' AND (d.ts AT TIME ZONE 'UTC')::DATE = DATE '2026-05-20'
 """
+
+_RECORD = "lpad((((decision_id::HUGEINT * 2654435761) % 10000000000 + 10000000000) % 10000000000)::VARCHAR, 10, '0')"
+
+APPROVAL_PROCESSING_SQL = f"""
+WITH a AS (
+    SELECT decision_id, ts, coalesce(store_id, 'BE01') AS store_id, item_id, discount_pct,
+           (ts AT TIME ZONE 'UTC')::DATE AS day,
+           CASE WHEN item_id IS NULL OR item_id = '' OR discount_pct IS NULL THEN 'invalid'
+                WHEN discount_pct > 0.5 AND NOT coalesce(manager_override, false) THEN 'manager_approval_required'
+           END AS guard
+    FROM decisions WHERE action = 'approve'),
+r AS (SELECT *, row_number() OVER (PARTITION BY store_id, item_id, day ORDER BY ts, decision_id) AS rn
+      FROM a WHERE guard IS NULL),
+s AS (SELECT a.*, coalesce(a.guard, CASE WHEN r.rn = 1 THEN 'zmkd_queued' ELSE 'already_applied' END) AS status
+      FROM a LEFT JOIN r USING (decision_id))
+SELECT decision_id, ts, store_id, item_id, discount_pct, status,
+       CASE WHEN status = 'zmkd_queued' THEN {_RECORD} END AS condition_record,
+       CASE WHEN status = 'zmkd_queued' THEN 'ZMKD' END AS condition_type,
+       CASE WHEN status = 'zmkd_queued' THEN 'A004' END AS "table",
+       CASE WHEN status = 'zmkd_queued' THEN day END AS valid_from,
+       CASE WHEN status = 'zmkd_queued' THEN day + 1 END AS valid_to
+FROM s
+"""
+
+REJECTION_LOG_SQL = """
+SELECT decision_id, ts, coalesce(store_id, 'BE01') AS store_id, item_id,
+       CASE WHEN item_id IS NULL OR item_id = '' THEN 'invalid' ELSE 'rejected' END AS status,
+       coalesce(reason_code, 'associate_judgement') AS reason_code
+FROM decisions WHERE action = 'reject'
+"""
+
+CONDITION_OUTBOX_SQL = f"""
+SELECT decision_id, 'ZMKD' AS COND_TYPE, '1000' AS SALESORG, '10' AS DISTR_CHAN, item_id AS MATERIAL,
+       store_id AS PLANT, '%' AS COND_UNIT, round(discount_pct * 100, 2)::DECIMAL(20,2)::VARCHAR AS COND_VALUE,
+       strftime(valid_from, '%Y%m%d') AS VALID_FROM, strftime(valid_to, '%Y%m%d') AS VALID_TO, 'A' AS CALC_TYPE
+FROM ({APPROVAL_PROCESSING_SQL}) WHERE status = 'zmkd_queued'
+"""
+
+REPLY_RECONCILIATION_SQL = f"""
+WITH o AS (SELECT decision_id, store_id, item_id, condition_record FROM ({APPROVAL_PROCESSING_SQL})
+           WHERE status = 'zmkd_queued'),
+rp AS (SELECT decision_id, COND_REC_NO,
+              coalesce(len(list_filter(messages, lambda m: m.TYPE IN ('E', 'A'))) > 0, false) AS fails, messages
+       FROM replies),
+agg AS (
+    SELECT decision_id, bool_or(NOT fails) AS ok,
+           max(CASE WHEN NOT fails AND COND_REC_NO IS NOT NULL AND COND_REC_NO <> '' THEN COND_REC_NO END) AS rec_no
+    FROM rp GROUP BY 1),
+errs AS (
+    SELECT decision_id, string_agg(DISTINCT t, '; ' ORDER BY t) AS error_text FROM (
+        SELECT decision_id, coalesce(m.ID, 'null') || '/' || coalesce(m.NUMBER, 'null') || ': ' ||
+               coalesce(m.MESSAGE, 'null') AS t
+        FROM (SELECT decision_id, unnest(messages) AS m FROM rp)
+        WHERE m.TYPE IN ('E', 'A')) GROUP BY 1)
+SELECT o.decision_id, o.store_id, o.item_id,
+       CASE WHEN agg.ok THEN 'confirmed' WHEN agg.decision_id IS NOT NULL THEN 'failed' ELSE 'pending' END AS status,
+       CASE WHEN agg.ok THEN coalesce(CASE WHEN length(rec_no) < 10 THEN lpad(rec_no, 10, '0') ELSE rec_no END,
+                                      o.condition_record) END AS condition_record,
+       CASE WHEN agg.decision_id IS NOT NULL AND NOT agg.ok THEN errs.error_text END AS error_text
+FROM o LEFT JOIN agg USING (decision_id) LEFT JOIN errs USING (decision_id)
+"""
+
+APPROVAL_OUTCOMES_SQL = f"""
+WITH acts AS (SELECT decision_id, action, coalesce(store_id, 'BE01') AS store_id, (ts AT TIME ZONE 'UTC')::DATE AS day
+              FROM decisions WHERE action IN ('approve', 'reject', 'undo')),
+ap AS ({APPROVAL_PROCESSING_SQL}),
+rc AS ({REPLY_RECONCILIATION_SQL})
+SELECT acts.store_id, acts.day,
+       count(*) FILTER (WHERE action = 'approve') AS approvals,
+       count(*) FILTER (WHERE action = 'reject') AS rejections,
+       count(*) FILTER (WHERE action = 'undo') AS undos,
+       count(*) FILTER (WHERE ap.status = 'zmkd_queued') AS queued,
+       count(*) FILTER (WHERE ap.status = 'already_applied') AS already_applied,
+       count(*) FILTER (WHERE ap.status = 'manager_approval_required') AS blocked,
+       count(*) FILTER (WHERE ap.status = 'invalid') AS invalid,
+       count(*) FILTER (WHERE rc.status = 'confirmed') AS confirmed,
+       count(*) FILTER (WHERE rc.status = 'failed') AS failed,
+       count(*) FILTER (WHERE rc.status = 'pending') AS pending
+FROM acts LEFT JOIN ap USING (decision_id) LEFT JOIN rc USING (decision_id)
+GROUP BY 1, 2
+"""
