@@ -534,3 +534,60 @@ SELECT acts.store_id, acts.day,
 FROM acts LEFT JOIN ap USING (decision_id) LEFT JOIN rc USING (decision_id)
 GROUP BY 1, 2
 """
+
+TRAINING_FRAME_SQL = """
+SELECT item_id, inventory_age_days::DOUBLE AS inventory_age_days, stock_pressure::DOUBLE AS stock_pressure,
+       hour_of_day::DOUBLE AS hour_of_day, sales_velocity_7d::DOUBLE AS sales_velocity_7d,
+       weather_signal::DOUBLE AS weather_signal,
+       CASE WHEN price_history_7d IS NULL OR len(price_history_7d) = 0
+                 OR len(list_filter(price_history_7d, lambda x: x IS NULL)) > 0 THEN NULL
+            ELSE list_sum(price_history_7d) / len(price_history_7d) END AS price_history_mean,
+       CASE WHEN shelf_life_hours < 6 THEN 1 ELSE 0 END AS expiry_label,
+       CASE WHEN stock_pressure IS NULL OR shelf_life_hours IS NULL THEN NULL
+            ELSE least(greatest(0.3 * stock_pressure::DECIMAL(20,10)
+                 + 0.2 * (1 - shelf_life_hours::DECIMAL(20,10) / 10), 0), 0.5)::DOUBLE END AS discount_label
+FROM item_features
+"""
+
+LABEL_PROFILE_SQL = f"""
+SELECT count(*) AS n_rows, count(*) FILTER (WHERE expiry_label = 1) AS positives,
+       count(*) FILTER (WHERE expiry_label = 0) AS negatives, count(discount_label) AS n_discount,
+       avg(discount_label) AS mean, stddev_samp(discount_label) AS std, min(discount_label) AS min,
+       quantile_cont(discount_label, 0.25) AS q1, quantile_cont(discount_label, 0.5) AS median,
+       quantile_cont(discount_label, 0.75) AS q3, max(discount_label) AS max
+FROM ({TRAINING_FRAME_SQL})
+"""
+
+INTRADAY_MARKDOWN_SQL = """
+WITH x AS (
+    SELECT *, coalesce(shelf_life_hours < 8 AND stock > 10, false) AS rec,
+           CASE WHEN shelf_life_hours < 4 THEN 0.40 WHEN shelf_life_hours < 6 THEN 0.30 ELSE 0.20 END::DECIMAL(3,2) AS d,
+           least((8 - shelf_life_hours::DECIMAL(30,12)) / 8, 1) AS u FROM item_features)
+SELECT item_id, rec AS recommended,
+       CASE WHEN rec THEN d::DOUBLE END AS discount_pct,
+       CASE WHEN rec THEN round(current_price * (1 - d), 2)::DECIMAL(15,2) END AS recommended_price,
+       CASE WHEN rec THEN round(least(0.60 + 0.28 * u + 0.12 * least(stock::DECIMAL(30,12) / 25, 1), 0.99), 2)::DOUBLE END AS confidence,
+       CASE WHEN rec THEN round(least(0.6 * u + 0.4 * least(stock::DECIMAL(30,12) / 30, 1), 0.99), 2)::DOUBLE END AS expiry_risk,
+       CASE WHEN rec THEN d > 0.5 END AS manager_required,
+       CASE WHEN rec THEN coalesce(sales_velocity_7d::DOUBLE, 4.0) END AS sales_velocity_7d
+FROM x
+"""
+
+RULE_RISK_METRICS_SQL = """
+WITH s AS (
+    SELECT CASE WHEN shelf_life_hours < 6 THEN 1 ELSE 0 END AS label,
+           CASE WHEN shelf_life_hours < 24 THEN 0.95 WHEN shelf_life_hours < 48 THEN 0.75
+                WHEN shelf_life_hours < 72 THEN 0.55 ELSE 0.20 END AS score
+    FROM item_features WHERE shelf_life_hours IS NOT NULL),
+c AS (SELECT count(*) AS n, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg,
+             count(*) FILTER (WHERE label = 1 AND score >= 0.5) AS tp, count(*) FILTER (WHERE label = 0 AND score >= 0.5) AS fp
+      FROM s),
+g AS (SELECT score, count(*) FILTER (WHERE label = 1) AS p, count(*) FILTER (WHERE label = 0) AS q FROM s GROUP BY score),
+a AS (SELECT sum(g.p * (coalesce((SELECT sum(h.q) FROM g h WHERE h.score < g.score), 0) + 0.5 * g.q)) AS u FROM g)
+SELECT n AS n_rows, pos AS positives, neg AS negatives,
+       CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS precision,
+       CASE WHEN pos = 0 THEN 0.0 ELSE tp / pos END AS recall,
+       CASE WHEN tp = 0 THEN 0.0 ELSE 2.0 * tp / (2 * tp + fp + (pos - tp)) END AS f1,
+       CASE WHEN pos = 0 OR neg = 0 THEN NULL ELSE u / (pos * neg) END AS roc_auc
+FROM c, a
+"""
