@@ -591,3 +591,11 @@ SELECT n AS n_rows, pos AS positives, neg AS negatives,
        CASE WHEN pos = 0 OR neg = 0 THEN NULL ELSE u / (pos * neg) END AS roc_auc
 FROM c, a
 """
+
+STOCK_CHANGE_STREAM_SQL = "SELECT * FROM stock_changes"
+
+EXPIRY_CHANGE_STREAM_SQL = f"SELECT *, {_STRICT_VFDAT} AS expiry_date FROM expiry_changes"
+
+APPROVAL_STREAM_SQL = APPROVAL_PROCESSING_SQL.replace(
+    "PARTITION BY store_id, item_id, day ORDER BY ts, decision_id", "PARTITION BY store_id, item_id, day ORDER BY decision_id"
+)

@@ -28,7 +28,8 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> D
         .partitionBy(*partition_by)
         .parquet(path)
     )
-    return df.sparkSession.read.parquet(path)
+    # Read back with the declared types, so partition values are never re-inferred.
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def append_table(df: DataFrame, path: str) -> None:
