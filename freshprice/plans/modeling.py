@@ -360,3 +360,60 @@ def feature_history_reseed(spark: SparkSession, root: str) -> DataFrame:
     if stored != old or stored < sent:
         raise RuntimeError(f"feature snapshot holds {stored} rows; expected {old} with {sent} reseeded")
     return written
+
+
+def top_reasons(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Per scored item: Shapley values of the discount model and the three strongest reasons."""
+    from freshprice.operators.explain import top_reasons as explain
+
+    risk, disc = _models(spark, root, location)
+    scored = mdl.score(frame_of(spark, root), risk, disc)
+    return explain(scored, disc)
+
+
+FEEDBACK_SCHEMA = StructType([
+    StructField("feedback_approvals", LongType()), StructField("items_with_feedback", LongType()),
+    StructField("units_after", DoubleType()), StructField("current_mae", DoubleType()),
+    StructField("candidate_mae", DoubleType()), StructField("promoted", BooleanType()),
+])
+
+
+def feedback_retraining(spark: SparkSession, root: str, location: str | None = None,
+                        window_hours: int = 24) -> DataFrame:
+    """Weight items by units sold after their markdowns were approved, retrain, and promote
+    the retrained models only when their held-out discount MAE beats the current recipe's."""
+    from freshprice.operators import decisions as dec_ops
+    from freshprice.operators.feedback import item_feedback, units_after_approvals
+
+    location = location or model_location(spark, root)
+    approvals = dec_ops.process_approvals(tables.decisions(spark, root))
+    per_approval = units_after_approvals(approvals, tables.pos_lines(spark, root), window_hours)
+    fb = item_feedback(per_approval).persist()
+    totals = fb.agg(F.sum("approvals").alias("a"), F.count(F.lit(1)).alias("i"), F.sum("units_after").alias("u")).first()
+    frame = frame_of(spark, root).join(fb, "item_id", "left").withColumn(
+        "weight", F.lit(1.0) + F.log1p(F.greatest(F.coalesce(F.col("units_after"), F.lit(0.0)), F.lit(0.0)))
+    )
+    data = holdout_split(frame).persist()
+    train, test = data.filter(~F.col("holdout")), data.filter(F.col("holdout"))
+
+    def holdout_mae(risk, disc):
+        s = mdl.score(test.filter(F.col("discount_label").isNotNull()), risk, disc)
+        return s.agg(F.avg(F.abs(F.col("model_discount") - F.col("discount_label")))).first()[0]
+
+    base_risk = mdl.fit_risk(train)
+    current = holdout_mae(base_risk, mdl.fit_discount(train, base_risk))
+    cand_risk = mdl.fit_risk(train, weight="weight")
+    candidate = holdout_mae(cand_risk, mdl.fit_discount(train, cand_risk, weight="weight"))
+    promoted = current is not None and candidate is not None and candidate < current
+    if promoted:
+        full = data.drop("holdout")
+        risk = mdl.fit_risk(full, weight="weight")
+        mdl.save_models(risk, mdl.fit_discount(full, risk, weight="weight"), location)
+    data.unpersist()
+    fb.unpersist()
+    values = {
+        "feedback_approvals": totals["a"] or 0, "items_with_feedback": totals["i"] or 0,
+        "units_after": float(totals["u"] or 0.0), "current_mae": current, "candidate_mae": candidate,
+        "promoted": bool(promoted),
+    }
+    return _one_row(spark, values, FEEDBACK_SCHEMA)
