@@ -599,3 +599,14 @@ EXPIRY_CHANGE_STREAM_SQL = f"SELECT *, {_STRICT_VFDAT} AS expiry_date FROM expir
 APPROVAL_STREAM_SQL = APPROVAL_PROCESSING_SQL.replace(
     "PARTITION BY store_id, item_id, day ORDER BY ts, decision_id", "PARTITION BY store_id, item_id, day ORDER BY decision_id"
 )
+
+FEATURE_HISTORY_RESEED_SQL = """
+WITH new AS (
+    SELECT * REPLACE ([current_price::DOUBLE, current_price::DOUBLE, current_price::DOUBLE, current_price::DOUBLE,
+                       current_price::DOUBLE, current_price::DOUBLE, current_price::DOUBLE] AS price_history_7d,
+                      NULL::DECIMAL(5,4) AS expiry_risk, NULL::DECIMAL(5,4) AS discount_pct)
+    FROM item_features
+    WHERE (price_history_7d IS NULL OR len(price_history_7d) = 0) AND current_price IS NOT NULL)
+SELECT * FROM item_features WHERE item_id NOT IN (SELECT item_id FROM new)
+UNION ALL SELECT * FROM new
+"""
