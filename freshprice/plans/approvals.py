@@ -71,3 +71,24 @@ def decision_write_back(spark: SparkSession, root: str) -> DataFrame:
         d.write_back_loop(tables.decisions(spark, root), tables.replies(spark, root)),
         table_path(spark, root, "write_back"),
     )
+
+
+def markdown_sell_through(spark: SparkSession, root: str, window_hours: int = 24) -> DataFrame:
+    """Per store and day: queued markdowns, ERP confirmations and the units sold in the
+    ``window_hours`` after each approval."""
+    from freshprice.operators.feedback import units_after_approvals
+
+    approvals = approvals_frame(spark, root)
+    sold = units_after_approvals(approvals, tables.pos_lines(spark, root), window_hours)
+    status = d.reconcile(approvals, tables.replies(spark, root)).select("decision_id", "status")
+    queued = approvals.filter(F.col("status") == "zmkd_queued").select(
+        "decision_id", "store_id", F.col("valid_from").alias("day")
+    )
+    rows = queued.join(sold.select("decision_id", "units_after"), "decision_id", "left").join(
+        status, "decision_id", "left"
+    )
+    return rows.groupBy("store_id", "day").agg(
+        F.count(F.lit(1)).alias("markdowns"),
+        F.count(F.when(F.col("status") == "confirmed", 1)).alias("confirmed"),
+        F.sum(F.coalesce("units_after", F.lit(0.0))).alias("units_after"),
+    )

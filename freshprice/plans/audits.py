@@ -183,3 +183,10 @@ def daily_sold_items_approx(spark: SparkSession, root: str) -> DataFrame:
         *key, F.coalesce("items_approx", F.lit(0).cast("long")).alias("items_approx"),
         "receipts_approx", "lines",
     )
+
+
+def expiry_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Live expiry changes the ledger sets aside because VFDAT is not a valid yyyyMMdd date."""
+    from freshprice.operators.ledger import quarantined_expiry
+
+    return quarantined_expiry(tables.expiry_changes(spark, root)).drop("expiry_date")

@@ -326,6 +326,11 @@ def holdout_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def model_markdowns(spark: SparkSession, root: str, as_of=None, location: str | None = None) -> DataFrame:
     """The morning recommendations with model scores in place of the tier tables; stored."""
+    out = model_markdowns_frame(spark, root, as_of, location)
+    return overwrite_table(out, table_path(spark, root, "model_recommendations")).select(*RECOMMENDATION_COLUMNS)
+
+
+def model_markdowns_frame(spark: SparkSession, root: str, as_of=None, location: str | None = None) -> DataFrame:
     risk, disc = _models(spark, root, location)
     ledger = ledger_frame(spark, root, as_of).filter(F.col("shelf_life_hours") < POLICY.horizon_hours)
     rows = ledger.withColumn("price_history_mean", F.col("price_history_7d")).withColumn(
@@ -344,7 +349,30 @@ def model_markdowns(spark: SparkSession, root: str, as_of=None, location: str |
         ts_lit(as_of).alias("_gold_ts"),
         F.lit(today_of(as_of)).alias("recommendation_date"),
     )
-    return overwrite_table(out, table_path(spark, root, "model_recommendations")).select(*RECOMMENDATION_COLUMNS)
+    return out.select(*RECOMMENDATION_COLUMNS)
+
+
+def model_vs_rule_markdowns(spark: SparkSession, root: str, as_of=None, location: str | None = None) -> DataFrame:
+    """Tier-rule and model discounts side by side per ledger row, to review the models
+    before they replace the tiers."""
+    from freshprice.plans.refresh import recommendations_frame
+
+    key = ["item_id", "store_id", "uom"]
+    tier = recommendations_frame(spark, root, as_of).select(
+        *key, "hours_to_close", F.col("discount_pct").alias("tier_discount"),
+        F.col("recommended_price").alias("tier_price"),
+    )
+    model = model_markdowns_frame(spark, root, as_of, location).select(
+        *key, F.col("discount_pct").alias("model_discount"), F.col("recommended_price").alias("model_price"),
+        F.col("manager_required").alias("model_manager_required"),
+    )
+    # A null unit is a key value of its own, so the join is null-safe.
+    cond = [tier[c].eqNullSafe(model[c]) for c in key]
+    joined = tier.join(model, cond, "inner").select(
+        *[tier[c] for c in key], "hours_to_close", "tier_discount", "model_discount", "tier_price",
+        "model_price", "model_manager_required",
+    )
+    return joined.withColumn("discount_gap", F.col("model_discount") - F.col("tier_discount"))
 
 
 def feature_history_reseed(spark: SparkSession, root: str) -> DataFrame:
