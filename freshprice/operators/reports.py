@@ -26,9 +26,18 @@ def _problem_counts(df: DataFrame, feed: str, problems: dict) -> DataFrame:
     )
 
 
+def row_fingerprint(df: DataFrame):
+    """SHA-256 of the row's canonical JSON: equal rows share it, distinct rows practically never do.
+
+    Grouping on 32 bytes instead of every column keeps the duplicate count's
+    shuffle small on the widest feeds.
+    """
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
+
+
 def _duplicate_count(df: DataFrame, feed: str) -> DataFrame:
     """Rows beyond the first among rows equal in every column."""
-    groups = df.groupBy(*df.columns).count().filter(F.col("count") > 1)
+    groups = df.groupBy(row_fingerprint(df).alias("_fp")).count().filter(F.col("count") > 1)
     return (
         groups.agg(F.sum(F.col("count") - 1).alias("rows"))
         .filter(F.col("rows") > 0)

@@ -18,6 +18,9 @@ from freshprice.operators import decisions as d
 from freshprice.streaming.sources import exists, read_stream, run
 
 
+ACCEPTED_SCHEMA = "store_id string, item_id string, decision_id long, day date, batch long"
+
+
 def _decide_batch(batch: DataFrame, taken: DataFrame | None) -> DataFrame:
     rows = d.checked_approvals(batch)
     candidates = rows.filter(F.col("guard").isNull())
@@ -37,15 +40,24 @@ def _decide_batch(batch: DataFrame, taken: DataFrame | None) -> DataFrame:
 def approval_writer(out_path: str, accepted_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch = batch.persist()
+        # A key holds one day, so only the accepted keys of the batch's days matter.
+        days = [r[0] for r in batch.select(F.to_date("ts")).distinct().collect()]
         taken = None
         if exists(spark, accepted_path):
-            taken = spark.read.parquet(accepted_path).filter(F.col("batch") < batch_id)
+            taken = (
+                spark.read.schema(ACCEPTED_SCHEMA).parquet(accepted_path)
+                .filter(F.col("day").isin(days) & (F.col("batch") < batch_id))
+            )
         decided = _decide_batch(batch, taken).persist()
         decided.write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
-        d.accepted_keys(decided).withColumnRenamed("valid_from", "day").write.mode("overwrite").parquet(
-            f"{accepted_path}/batch={batch_id}"
+        (
+            d.accepted_keys(decided).withColumn("batch", F.lit(batch_id))
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("day", "batch").parquet(accepted_path)
         )
         decided.unpersist()
+        batch.unpersist()
 
     return write
 
