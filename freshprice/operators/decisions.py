@@ -76,17 +76,20 @@ def confirm(df: DataFrame) -> DataFrame:
     )
 
 
-def process_approvals(decisions: DataFrame, policy: Policy = POLICY, by_arrival: bool = False) -> DataFrame:
+def process_approvals(decisions: DataFrame, policy: Policy = POLICY, by_arrival: bool = False,
+                      key: list[str] | None = None) -> DataFrame:
     """Guardrail, then the first valid approval per key is queued and later ones already applied.
 
     "First" is by (ts, decision_id), or by decision_id alone when
-    ``by_arrival`` (the order a stream sees them).
+    ``by_arrival`` (the order a stream sees them).  The key is store, item
+    and day; ``key=["item_id"]`` dedupes by item alone, for a single-store
+    deployment that never releases an item.
     """
     rows = checked_approvals(decisions, policy)
     order = F.struct("decision_id") if by_arrival else F.struct("ts", "decision_id")
     winners = (
         rows.filter(F.col("guard").isNull())
-        .groupBy(*KEY).agg(F.min(order).alias("_w"))
+        .groupBy(*(key or KEY)).agg(F.min(order).alias("_w"))
         .select(F.col("_w.decision_id").alias("decision_id"), F.lit(True).alias("_won"))
     )
     status = F.coalesce(

@@ -243,8 +243,15 @@ def risk_cross_validation(spark: SparkSession, root: str, k: int = 5) -> DataFra
     return _one_row(spark, _risk_cv_values(spark, root, k), CV_RISK_SCHEMA)
 
 
-def _discount_cv_values(spark, root, k, parallelism: int = 4):
+def _discount_cv_values(spark, root, k, parallelism: int = 4, pseudo_labels: bool = False):
     frame = frame_of(spark, root).filter(F.col("discount_label").isNotNull())
+    if pseudo_labels:
+        # Each fold's classifier learns the full-data classifier's predicted classes instead of
+        # the true labels (it has seen the held-out rows, so this leaks; kept for comparison).
+        full = mdl.fit_risk(frame_of(spark, root))
+        frame = mdl.add_risk(frame, full).withColumn(
+            "expiry_label", (F.col("expiry_risk") >= 0.5).cast("int")
+        ).drop("expiry_risk")
     data = with_folds(frame, k).persist()
 
     def fold(i):
@@ -272,9 +279,10 @@ CV_DISCOUNT_SCHEMA = StructType([
 ])
 
 
-def discount_cross_validation(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
-    """Out-of-fold MAE, RMSE and margin recovery of the discount regressor, with a per-fold risk model."""
-    return _one_row(spark, _discount_cv_values(spark, root, k), CV_DISCOUNT_SCHEMA)
+def discount_cross_validation(spark: SparkSession, root: str, k: int = 5, pseudo_labels: bool = False) -> DataFrame:
+    """Out-of-fold MAE, RMSE and margin recovery of the discount regressor, with a per-fold risk model
+    fitted on the other folds' true labels (or on full-data predictions with ``pseudo_labels``)."""
+    return _one_row(spark, _discount_cv_values(spark, root, k, pseudo_labels=pseudo_labels), CV_DISCOUNT_SCHEMA)
 
 
 EVAL_SCHEMA = StructType([

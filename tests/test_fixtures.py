@@ -289,3 +289,22 @@ def test_undo_within_thirty_seconds(spark):
     shown = queue.hidden_items(decisions(20), start, TODAY, AS_OF).collect()
     hidden = queue.hidden_items(decisions(40), start, TODAY, AS_OF).collect()
     assert shown == [] and [(r["store_id"], r["item_id"]) for r in hidden] == [("BE01", "A")]
+
+
+def test_item_only_key_keeps_one_approval_per_item(spark):
+    rows = [(1, AS_OF, "approve", "A", "BE01", D("0.30"), None, None),
+            (2, AS_OF + dt.timedelta(days=1), "approve", "A", "BE02", D("0.30"), None, None)]
+    df = spark.createDataFrame(rows, DECISIONS)
+    by_store_day = {r["decision_id"]: r["status"] for r in dec.process_approvals(df).collect()}
+    by_item = {r["decision_id"]: r["status"] for r in dec.process_approvals(df, key=["item_id"]).collect()}
+    assert by_store_day == {1: "zmkd_queued", 2: "zmkd_queued"}
+    assert by_item == {1: "zmkd_queued", 2: "already_applied"}
+
+
+def test_single_store_queue_filter_reaches_the_scan(spark, sf001):
+    from freshprice.plans import stores
+
+    one = stores.store_queue(spark, sf001, store="BE02")
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "BE02" in plan
+    assert {r["store_id"] for r in one.collect()} <= {"BE02"}
