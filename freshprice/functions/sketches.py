@@ -32,3 +32,28 @@ def distinct_estimate(rows: DataFrame, group: list[str], col: str, name: str,
     return est.join(exact, group, "left").select(
         *group, F.coalesce(F.col("_exact"), F.col("_est")).alias(name)
     )
+
+
+def distinct_estimates(rows: DataFrame, group: list[str], columns: dict, extra: list | None = None,
+                       exact_below: int = EXACT_BELOW) -> DataFrame:
+    """Several distinct estimates per group from one sketch aggregation (plus ``extra`` aggregates),
+    each recounted exactly for the groups where its estimate is small.
+
+    ``rows`` is read once for the sketches and once per column for the small
+    groups only; persist it when it is expensive to recompute.
+    """
+    aggs = [F.approx_count_distinct(col, SKETCH_RSD).alias(f"_est_{name}") for name, col in columns.items()]
+    est = rows.groupBy(*group).agg(*aggs, *(extra or []))
+    out = est
+    for name, col in columns.items():
+        small = est.filter(F.col(f"_est_{name}") < exact_below).select(*group)
+        exact = (
+            rows.filter(F.col(col).isNotNull())
+            .join(small, group, "left_semi")
+            .select(*group, col).distinct()
+            .groupBy(*group).agg(F.count(F.lit(1)).alias(f"_exact_{name}"))
+        )
+        out = out.join(exact, group, "left").withColumn(
+            name, F.coalesce(F.col(f"_exact_{name}"), F.col(f"_est_{name}"))
+        ).drop(f"_exact_{name}", f"_est_{name}")
+    return out

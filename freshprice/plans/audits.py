@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshprice.functions.sketches import distinct_estimate
+from freshprice.functions.sketches import distinct_estimates
 from freshprice.functions.dates import hours_to_day_end, parse_compact_date, parse_iso_date, ts_lit
 from freshprice.operators import changes, reports
 from freshprice.operators.changes import live_changes
@@ -153,10 +153,11 @@ def active_items_approx(spark: SparkSession, root: str) -> DataFrame:
         changes.current_stock(tables.stock_changes(spark, root))
         .filter(F.col("LABST") > 0)
         .select(F.col("WERKS").alias("store_id"), "MATNR")
+        .persist()
     )
-    locations = live.groupBy("store_id").agg(F.count(F.lit(1)).alias("locations"))
-    items = distinct_estimate(live, ["store_id"], "MATNR", "items_approx")
-    return items.join(locations, "store_id").select("store_id", "items_approx", "locations")
+    out = distinct_estimates(live, ["store_id"], {"items_approx": "MATNR"},
+                             [F.count(F.lit(1)).alias("locations")])
+    return out.select("store_id", "items_approx", "locations")
 
 
 def ledger_hours_quantiles_approx(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -174,15 +175,10 @@ def daily_sold_items_approx(spark: SparkSession, root: str) -> DataFrame:
         "store_id", F.to_date("sold_at").alias("day"), "item_id", "receipt_id", "line_no"
     )
     key = ["store_id", "day"]
-    counted = lines.dropDuplicates(["receipt_id", "line_no"]).groupBy(*key).agg(
-        F.count(F.lit(1)).alias("lines")
-    )
-    items = distinct_estimate(lines, key, "item_id", "items_approx")
-    receipts = distinct_estimate(lines, key, "receipt_id", "receipts_approx")
-    return counted.join(items, key, "left").join(receipts, key, "left").select(
-        *key, F.coalesce("items_approx", F.lit(0).cast("long")).alias("items_approx"),
-        "receipts_approx", "lines",
-    )
+    unique = lines.dropDuplicates(["receipt_id", "line_no"]).persist()
+    out = distinct_estimates(unique, key, {"items_approx": "item_id", "receipts_approx": "receipt_id"},
+                             [F.count(F.lit(1)).alias("lines")])
+    return out.select(*key, "items_approx", "receipts_approx", "lines")
 
 
 def expiry_quarantine(spark: SparkSession, root: str) -> DataFrame:
