@@ -21,13 +21,13 @@ from freshprice.operators import models as mdl
 from freshprice.operators.intraday import intraday_markdown as intraday_rule
 from freshprice.operators.pricing import RECOMMENDATION_COLUMNS, confidence_of, risk_tier
 from freshprice.plans.refresh import ledger_frame
-from freshprice.session import table_path
+from freshprice.session import STATE_VERSION, table_path
 from freshprice.sources import tables
 from freshprice.sources.sinks import overwrite_table
 
 
 def model_location(spark: SparkSession, root: str) -> str:
-    return table_path(spark, root, "models")
+    return table_path(spark, root, f"models-{STATE_VERSION}")
 
 
 def frame_of(spark: SparkSession, root: str, keep=None) -> DataFrame:

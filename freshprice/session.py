@@ -15,6 +15,16 @@ from pyspark.sql import SparkSession
 
 _WAREHOUSE_CONF = "freshprice.warehouse"
 
+# Version of the layout of stream state and saved models; a change that makes
+# old checkpoints or models unreadable bumps it, so they are never resumed.
+STATE_VERSION = "v1"
+
+
+def ensure_utc(spark: SparkSession) -> None:
+    """Days, hours and refresh times are UTC throughout; pin the session to UTC."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder; set one only for a local session without it."""

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from freshprice.session import ensure_utc
 from freshprice.sources.schemas import FEEDS
 
 
@@ -17,7 +18,8 @@ def feed_path(root: str, name: str) -> str:
 
 
 def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Batch read of one feed with its declared schema."""
+    """Batch read of one feed with its declared schema (in a UTC session)."""
+    ensure_utc(spark)
     return spark.read.schema(FEEDS[name]).parquet(feed_path(root, name))
 
 
