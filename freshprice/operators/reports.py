@@ -26,18 +26,21 @@ def _problem_counts(df: DataFrame, feed: str, problems: dict) -> DataFrame:
     )
 
 
-def row_fingerprint(df: DataFrame):
-    """SHA-256 of the row's canonical JSON: equal rows share it, distinct rows practically never do.
+def row_fingerprint(df: DataFrame) -> list:
+    """A 128-bit fingerprint of the whole row: two 64-bit hashes over the columns in
+    opposite orders.  Each column is hashed with its null flag, because the hash
+    functions skip nulls and would otherwise confuse (null, 1) with (1, null).
 
-    Grouping on 32 bytes instead of every column keeps the duplicate count's
+    Grouping on 16 bytes instead of every column keeps the duplicate count's
     shuffle small on the widest feeds.
     """
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
+    parts = [x for c in df.columns for x in (F.col(c), F.col(c).isNull())]
+    return [F.xxhash64(*parts).alias("_fp1"), F.xxhash64(*reversed(parts)).alias("_fp2")]
 
 
 def _duplicate_count(df: DataFrame, feed: str) -> DataFrame:
     """Rows beyond the first among rows equal in every column."""
-    groups = df.groupBy(row_fingerprint(df).alias("_fp")).count().filter(F.col("count") > 1)
+    groups = df.groupBy(*row_fingerprint(df)).count().filter(F.col("count") > 1)
     return (
         groups.agg(F.sum(F.col("count") - 1).alias("rows"))
         .filter(F.col("rows") > 0)

@@ -308,3 +308,11 @@ def test_single_store_queue_filter_reaches_the_scan(spark, sf001):
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert "BE02" in plan
     assert {r["store_id"] for r in one.collect()} <= {"BE02"}
+
+
+def test_duplicate_count_tells_nulls_apart(spark):
+    from freshprice.operators.reports import _duplicate_count
+
+    rows = [("a", None, "x"), (None, "a", "x"), ("a", None, "x"), (None, None, None), (None, None, None)]
+    df = spark.createDataFrame(rows, "p string, q string, r string")
+    assert _duplicate_count(df, "t").first()["rows"] == 2
