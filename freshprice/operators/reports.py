@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freshprice.config import BASE_PRICE_TYPE
@@ -132,25 +132,26 @@ CONDITION_KEY = ["KNUMV", "KPOSN", "STUNR", "ZAEHK"]
 
 
 def price_corrections(prices: DataFrame) -> DataFrame:
-    """Conditions re-sent in a later batch with a different amount."""
+    """Conditions re-sent in a later batch with a different amount.
+
+    One aggregation per condition key: the minimum of (batch date, amount)
+    gives the first version, the maximum of (batch date, amount, column) gives
+    the last version and the greatest value of each column among its rows.  A
+    key's rows are its re-sends, so the set of amounts stays small.
+    """
     rows = prices.filter(F.col("KBETR").isNotNull()).withColumn("batch_date", parse_iso_date("_batch_date"))
-    w = Window.partitionBy(*CONDITION_KEY)
-    rows = rows.withColumn("last_b", F.max("batch_date").over(w))
-    rows = rows.withColumn("last_a", F.max(F.when(F.col("batch_date") == F.col("last_b"), F.col("KBETR"))).over(w))
-    at_last = (F.col("batch_date") == F.col("last_b")) & (F.col("KBETR") == F.col("last_a"))
+    dated = F.col("batch_date").isNotNull()
+    last = lambda c: F.max(F.when(dated, F.struct("batch_date", "KBETR", F.col(c).alias("v")))).alias(f"_l_{c}")
     agg = rows.groupBy(*CONDITION_KEY).agg(
         F.size(F.collect_set("KBETR")).cast("long").alias("versions"),
-        F.min(F.struct("batch_date", "KBETR")).alias("first"),
-        F.max("last_b").alias("last_batch"),
-        F.max("last_a").alias("last_amount"),
-        F.max(F.when(at_last, F.col("KSCHL"))).alias("KSCHL"),
-        F.max(F.when(at_last, F.col("MATNR"))).alias("MATNR"),
-        F.max(F.when(at_last, F.col("WERKS"))).alias("WERKS"),
+        F.min(F.when(dated, F.struct("batch_date", "KBETR"))).alias("first"),
+        last("KSCHL"), last("MATNR"), last("WERKS"),
     )
     return agg.filter(F.col("versions") >= 2).select(
-        *CONDITION_KEY, "KSCHL", "MATNR", "WERKS",
-        F.col("first.batch_date").alias("first_batch"), "last_batch",
-        F.col("first.KBETR").alias("first_amount"), "last_amount", "versions",
+        *CONDITION_KEY,
+        F.col("_l_KSCHL.v").alias("KSCHL"), F.col("_l_MATNR.v").alias("MATNR"), F.col("_l_WERKS.v").alias("WERKS"),
+        F.col("first.batch_date").alias("first_batch"), F.col("_l_KSCHL.batch_date").alias("last_batch"),
+        F.col("first.KBETR").alias("first_amount"), F.col("_l_KSCHL.KBETR").alias("last_amount"), "versions",
     )
 
 

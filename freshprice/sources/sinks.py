@@ -9,21 +9,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+def overwrite_table(df: DataFrame, path: str) -> DataFrame:
     """Replace the whole table at ``path`` with ``df``."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        df = df.repartition(*partition_by)
-        writer = df.write.mode("overwrite").partitionBy(*partition_by)
-    writer.parquet(path)
+    df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> DataFrame:
-    """Replace only the partitions of ``path`` that ``df`` holds rows for."""
+def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], cluster: bool = False) -> DataFrame:
+    """Replace only the partitions of ``path`` that ``df`` holds rows for.
+
+    With ``cluster`` each partition value is gathered into one task and one
+    file; use it only where a partition's rows are bounded (a store's upload
+    for a day).  Otherwise every task writes its own file per value, so a
+    large partition is written in parallel.
+    """
+    if cluster:
+        df = df.repartition(*partition_by)
     (
-        df.repartition(*partition_by)
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
