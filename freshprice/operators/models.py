@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freshprice.functions.money import clip_score
+from freshprice.sources.sinks import path_exists
 from freshprice.operators.features import FEATURES, RISK_FEATURE
 
 # Value that stands for a missing feature; far below any real feature value.
@@ -115,15 +116,8 @@ def save_models(risk_model: PipelineModel, discount_model: PipelineModel, locati
     discount_model.write().overwrite().save(f"{location}/discount")
 
 
-def _exists(spark, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/metadata"))
-
-
 def models_present(spark, location: str) -> dict:
-    return {name: _exists(spark, f"{location}/{name}") for name in ("risk", "discount")}
+    return {name: path_exists(spark, f"{location}/{name}/metadata") for name in ("risk", "discount")}
 
 
 def load_models(location: str) -> tuple[PipelineModel, PipelineModel]:

@@ -10,19 +10,7 @@ from pyspark.sql import functions as F
 from freshprice.operators import decisions as d
 from freshprice.session import table_path
 from freshprice.sources import tables
-from freshprice.sources.sinks import overwrite_table
-
-
-def append_new(df: DataFrame, path: str, key: list[str]) -> None:
-    """Append rows whose key the table does not hold yet, so a rerun appends nothing twice."""
-    spark = df.sparkSession
-    try:
-        existing = spark.read.parquet(path).select(*key)
-        df = df.join(existing, key, "left_anti")
-    except Exception as exc:  # the table does not exist on the first run
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
-    df.write.mode("append").parquet(path)
+from freshprice.sources.sinks import append_new, overwrite_table
 
 
 def approvals_frame(spark: SparkSession, root: str) -> DataFrame:

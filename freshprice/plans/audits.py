@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshprice.functions.sketches import distinct_estimates
-from freshprice.functions.dates import hours_to_day_end, parse_compact_date, parse_iso_date, ts_lit
+from freshprice.functions.dates import as_timestamp, hours_to_day_end, parse_compact_date, parse_iso_date, ts_lit
 from freshprice.operators import changes, reports
 from freshprice.operators.changes import live_changes
 from freshprice.operators.ledger import (
-    LEDGER_COLUMNS,
     earliest_expiry,
     freshness_ledger,
     stock_on_hand,
@@ -26,18 +25,12 @@ from freshprice.sources.sinks import overwrite_partitions, overwrite_table
 
 def current_stock_state(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Latest change of each storage location up to ``as_of``, deleted locations removed."""
-    return changes.current_stock(tables.stock_changes(spark, root), as_of or changes_default_as_of())
+    return changes.current_stock(tables.stock_changes(spark, root), as_timestamp(as_of))
 
 
 def current_expiry_state(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Latest change of each bin up to ``as_of``, deleted bins removed, expiry parsed strictly."""
-    return changes.current_expiry(tables.expiry_changes(spark, root), as_of or changes_default_as_of())
-
-
-def changes_default_as_of():
-    from freshprice.config import DEFAULT_AS_OF
-
-    return DEFAULT_AS_OF
+    return changes.current_expiry(tables.expiry_changes(spark, root), as_timestamp(as_of))
 
 
 def expired_on_shelf(spark: SparkSession, root: str, as_of=None) -> DataFrame:

@@ -13,13 +13,13 @@ from pyspark.sql.types import (
 
 from freshprice.config import POLICY
 from freshprice.functions.dates import ts_lit, today_of
-from freshprice.functions.money import dec, marked_down_price, round_half_up
+from freshprice.functions.money import marked_down_price
 from freshprice.functions.ranking import global_rank
 from freshprice.operators import features as feat
 from freshprice.operators import metrics as m
 from freshprice.operators import models as mdl
 from freshprice.operators.intraday import intraday_markdown as intraday_rule
-from freshprice.operators.pricing import RECOMMENDATION_COLUMNS, confidence_of, risk_tier
+from freshprice.operators.pricing import RECOMMENDATION_COLUMNS, risk_tier
 from freshprice.plans.refresh import ledger_frame
 from freshprice.session import STATE_VERSION, table_path
 from freshprice.sources import tables

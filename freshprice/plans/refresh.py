@@ -8,7 +8,6 @@ the feeds with their declared schemas and returns its result table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from freshprice.config import POLICY
 from freshprice.operators.ledger import (

@@ -35,7 +35,18 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], clus
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def append_table(df: DataFrame, path: str) -> None:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any file system Hadoop can reach."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def append_new(df: DataFrame, path: str, key: list[str]) -> None:
+    """Append the rows whose key the table does not hold yet, so a rerun appends nothing twice."""
+    spark = df.sparkSession
+    if path_exists(spark, path):
+        df = df.join(spark.read.parquet(path).select(*key), key, "left_anti")
     df.write.mode("append").parquet(path)
 
 

@@ -8,7 +8,6 @@ readers of the landed table only ever see committed batches.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from freshprice.functions.dates import parse_compact_date
 from freshprice.streaming.sources import read_stream, run

@@ -10,7 +10,6 @@ import datetime as dt
 from decimal import Decimal as D
 
 import pytest
-from pyspark.sql import functions as F
 
 from freshprice.operators import changes, decisions as dec, features, metrics, queue, uploads
 from freshprice.operators.intraday import intraday_markdown
