@@ -28,13 +28,23 @@ def discount_label(pressure: Column, hours: Column) -> Column:
     return F.when(p.isNotNull() & h.isNotNull(), clipped.cast("double"))
 
 
+def history_array(features: DataFrame) -> Column:
+    """The price history as array<double>, parsing it when a feature table stores it as JSON text."""
+    from pyspark.sql.types import StringType
+
+    col = F.col("price_history_7d")
+    if isinstance(features.schema["price_history_7d"].dataType, StringType):
+        return F.from_json(col, "array<double>")
+    return col
+
+
 def training_frame(features: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Six features as doubles (nulls kept) with both labels, one row per feature row."""
     hours = F.col("shelf_life_hours")
     cols = [
         "item_id",
         *[F.col(c).cast("double").alias(c) for c in FEATURES[:-1]],
-        price_history_mean(F.col("price_history_7d")).alias("price_history_mean"),
+        price_history_mean(history_array(features)).alias("price_history_mean"),
         F.when(hours < 6, 1).otherwise(0).cast("int").alias("expiry_label"),
         discount_label(F.col("stock_pressure"), hours).alias("discount_label"),
     ]

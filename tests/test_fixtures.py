@@ -10,6 +10,7 @@ import datetime as dt
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from freshprice.operators import changes, decisions as dec, features, metrics, queue, uploads
 from freshprice.operators.intraday import intraday_markdown
@@ -315,3 +316,12 @@ def test_duplicate_count_tells_nulls_apart(spark):
     rows = [("a", None, "x"), (None, "a", "x"), ("a", None, "x"), (None, None, None), (None, None, None)]
     df = spark.createDataFrame(rows, "p string, q string, r string")
     assert _duplicate_count(df, "t").first()["rows"] == 2
+
+
+def test_price_history_mean_from_json_text(spark):
+    rows = [("a", "[1, 2]"), ("b", "[]"), ("c", None), ("d", "[1, null]")]
+    df = spark.createDataFrame(rows, "item_id string, price_history_7d string")
+    for c in ("inventory_age_days", "stock_pressure", "hour_of_day", "sales_velocity_7d", "weather_signal", "shelf_life_hours"):
+        df = df.withColumn(c, F.lit(None).cast("int"))
+    got = {r["item_id"]: r["price_history_mean"] for r in features.training_frame(df).collect()}
+    assert got == {"a": 1.5, "b": None, "c": None, "d": None}
