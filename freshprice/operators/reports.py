@@ -16,16 +16,6 @@ from freshprice.functions.dates import parse_compact_date, parse_iso_date, today
 from freshprice.operators.changes import live_changes
 
 
-def _problem_counts(df: DataFrame, feed: str, problems: dict) -> DataFrame:
-    """Count rows per problem; a row counts once under each problem it has."""
-    flags = F.array(*[F.when(cond, F.lit(name)) for name, cond in problems.items()])
-    return (
-        df.select(F.explode(F.filter(flags, lambda x: x.isNotNull())).alias("problem"))
-        .groupBy("problem").count()
-        .select(F.lit(feed).alias("feed"), "problem", F.col("count").alias("rows"))
-    )
-
-
 def row_fingerprint(df: DataFrame) -> list:
     """A 128-bit fingerprint of the whole row: two 64-bit hashes over the columns in
     opposite orders.  Each column is hashed with its null flag, because the hash
@@ -38,14 +28,31 @@ def row_fingerprint(df: DataFrame) -> list:
     return [F.xxhash64(*parts).alias("_fp1"), F.xxhash64(*reversed(parts)).alias("_fp2")]
 
 
+def _feed_problems(df: DataFrame, feed: str, problems: dict) -> DataFrame:
+    """Rows per problem (a row counts under each problem it has) and exact duplicates, in one scan.
+
+    Rows are first grouped by a fingerprint of the whole row; equal rows share
+    their problem flags, so each group carries its size and its flags, and a
+    second aggregation over the (far fewer) groups sums them up.
+    """
+    groups = df.groupBy(*row_fingerprint(df)).agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.max(F.coalesce(cond, F.lit(False)).cast("int")).alias(name) for name, cond in problems.items()],
+    )
+    totals = groups.agg(
+        *[F.sum(F.col(name) * F.col("_n")).alias(name) for name in problems],
+        F.sum(F.col("_n") - 1).alias("exact_duplicate"),
+    )
+    names = list(problems) + ["exact_duplicate"]
+    stacked = totals.select(F.explode(F.array(*[
+        F.struct(F.lit(n).alias("problem"), F.col(n).cast("long").alias("rows")) for n in names
+    ])).alias("p"))
+    return stacked.select(F.lit(feed).alias("feed"), "p.problem", "p.rows").filter(F.col("rows") > 0)
+
+
 def _duplicate_count(df: DataFrame, feed: str) -> DataFrame:
     """Rows beyond the first among rows equal in every column."""
-    groups = df.groupBy(*row_fingerprint(df)).count().filter(F.col("count") > 1)
-    return (
-        groups.agg(F.sum(F.col("count") - 1).alias("rows"))
-        .filter(F.col("rows") > 0)
-        .select(F.lit(feed).alias("feed"), F.lit("exact_duplicate").alias("problem"), "rows")
-    )
+    return _feed_problems(df, feed, {}).filter(F.col("problem") == "exact_duplicate")
 
 
 def _change_problems(quantity: str) -> dict:
@@ -71,18 +78,11 @@ def feed_quality(stock: DataFrame, expiry: DataFrame, prices: DataFrame) -> Data
         "zero_base_price": (kschl == BASE_PRICE_TYPE) & (kbetr == 0),
         "null_item_or_store": F.col("MATNR").isNull() | F.col("WERKS").isNull(),
     }
-    parts = [
-        _problem_counts(stock, "stock_changes", _change_problems("LABST")),
-        _duplicate_count(stock, "stock_changes"),
-        _problem_counts(expiry, "expiry_changes", expiry_problems),
-        _duplicate_count(expiry, "expiry_changes"),
-        _problem_counts(prices, "price_conditions", price_problems),
-        _duplicate_count(prices, "price_conditions"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return (
+        _feed_problems(stock, "stock_changes", _change_problems("LABST"))
+        .unionByName(_feed_problems(expiry, "expiry_changes", expiry_problems))
+        .unionByName(_feed_problems(prices, "price_conditions", price_problems))
+    )
 
 
 def _due_refresh(ts):
