@@ -60,10 +60,3 @@ def warehouse(spark: SparkSession, source_root: str) -> str:
 
 def table_path(spark: SparkSession, source_root: str, name: str) -> str:
     return f"{warehouse(spark, source_root)}/{name}"
-
-
-def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the checkpoint folder for one run of a job."""
-    import uuid
-
-    return f"{checkpoint_dir(spark)}/freshprice-runs/{name}-{uuid.uuid4().hex[:12]}"

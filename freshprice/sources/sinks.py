@@ -48,10 +48,3 @@ def append_new(df: DataFrame, path: str, key: list[str]) -> None:
     if path_exists(spark, path):
         df = df.join(spark.read.parquet(path).select(*key), key, "left_anti")
     df.write.mode("append").parquet(path)
-
-
-def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
