@@ -7,7 +7,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshprice.functions.sketches import distinct_estimates
 from freshprice.functions.dates import as_timestamp, hours_to_day_end, parse_compact_date, parse_iso_date, ts_lit
 from freshprice.operators import changes, reports
 from freshprice.operators.changes import live_changes
@@ -141,16 +140,22 @@ def price_batch_ingest(spark: SparkSession, root: str, out: str | None = None) -
 
 
 def active_items_approx(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate distinct items with live stock per store (HyperLogLog++, 1% target error)."""
+    """Distinct items with live stock per store, and the live locations behind them.
+
+    Counted exactly in two levels (distinct store-item pairs, then pairs per
+    store): a store's items number in the thousands, so the pairs are cheaper
+    to ship than a dense distinct-count sketch per store and map partition,
+    and the count carries no error.
+    """
     live = (
         changes.current_stock(tables.stock_changes(spark, root))
         .filter(F.col("LABST") > 0)
         .select(F.col("WERKS").alias("store_id"), "MATNR")
-        .persist()
     )
-    out = distinct_estimates(live, ["store_id"], {"items_approx": "MATNR"},
-                             [F.count(F.lit(1)).alias("locations")])
-    return out.select("store_id", "items_approx", "locations")
+    per_item = live.groupBy("store_id", "MATNR").agg(F.count(F.lit(1)).alias("_locations"))
+    return per_item.groupBy("store_id").agg(
+        F.count(F.lit(1)).alias("items_approx"), F.sum("_locations").alias("locations")
+    )
 
 
 def ledger_hours_quantiles_approx(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -163,15 +168,30 @@ def ledger_hours_quantiles_approx(spark: SparkSession, root: str, as_of=None) ->
 
 
 def daily_sold_items_approx(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate distinct items and receipts per store and day from till lines."""
+    """Distinct items and receipts per store and day from till lines.
+
+    Groups here are store-days, which are many and each of modest cardinality,
+    so the counts are exact two-level aggregations: shipping the distinct
+    (store, day, value) triples costs less than a dense sketch per group and
+    map partition, and the error is zero, inside any tolerance.
+    """
     lines = tables.pos_lines(spark, root).select(
         "store_id", F.to_date("sold_at").alias("day"), "item_id", "receipt_id", "line_no"
     )
     key = ["store_id", "day"]
     unique = lines.dropDuplicates(["receipt_id", "line_no"]).persist()
-    out = distinct_estimates(unique, key, {"items_approx": "item_id", "receipts_approx": "receipt_id"},
-                             [F.count(F.lit(1)).alias("lines")])
-    return out.select(*key, "items_approx", "receipts_approx", "lines")
+    counted = unique.groupBy(*key).agg(F.count(F.lit(1)).alias("lines"))
+
+    def distinct(col: str, name: str) -> DataFrame:
+        pairs = unique.filter(F.col(col).isNotNull()).select(*key, col).distinct()
+        return pairs.groupBy(*key).agg(F.count(F.lit(1)).alias(name))
+
+    out = counted.join(distinct("item_id", "items_approx"), key, "left").join(
+        distinct("receipt_id", "receipts_approx"), key, "left"
+    )
+    zero = F.lit(0).cast("long")
+    return out.select(*key, F.coalesce("items_approx", zero).alias("items_approx"),
+                      F.coalesce("receipts_approx", zero).alias("receipts_approx"), "lines")
 
 
 def expiry_quarantine(spark: SparkSession, root: str) -> DataFrame:

@@ -20,11 +20,11 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], clus
 
     With ``cluster`` each partition value is gathered into one task and one
     file; use it only where a partition's rows are bounded (a store's upload
-    for a day).  Otherwise every task writes its own file per value, so a
-    large partition is written in parallel.
+    for a day).  Otherwise rows are rebalanced by the partition columns:
+    adaptive execution groups each value's rows into few files but splits a
+    large value over several tasks, so a big partition is written in parallel.
     """
-    if cluster:
-        df = df.repartition(*partition_by)
+    df = df.repartition(*partition_by) if cluster else df.hint("rebalance", *partition_by)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
