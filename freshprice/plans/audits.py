@@ -46,16 +46,36 @@ def expired_on_shelf(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     )
 
 
+def write_off_value(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Per store: the expired stock the ledger drops, valued at each item's latest base price.
+
+    Rows without any base price count in ``unpriced_rows`` and add no value.
+    """
+    from freshprice.operators.ledger import price_summary
+
+    expired = expired_on_shelf(spark, root, as_of)
+    prices = price_summary(tables.price_conditions(spark, root), as_of).select("item_id", "store_id", "latest_price")
+    valued = expired.join(prices, ["item_id", "store_id"], "left")
+    # Sums stay in exact decimal and become doubles at the end, so no summation order changes them.
+    return valued.groupBy("store_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.countDistinct("item_id").alias("items"),
+        F.sum("stock").cast("double").alias("units"),
+        F.sum(F.col("stock") * F.col("latest_price")).cast("double").alias("write_off_value"),
+        F.count(F.when(F.col("latest_price").isNull(), 1)).alias("unpriced_rows"),
+    )
+
+
 def markdown_exposure(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Per store: recommended markdowns, items, units and the shelf value given away."""
     recs = recommendations_frame(spark, root, as_of).filter(F.col("recommended"))
-    stock = F.col("stock").cast("double")
-    value = ((F.col("current_price") - F.col("recommended_price")) * F.col("stock")).cast("double")
+    value = (F.col("current_price") - F.col("recommended_price")) * F.col("stock")
+    # Sums stay in exact decimal and become doubles at the end, so no summation order changes them.
     return recs.groupBy("store_id").agg(
         F.count(F.lit(1)).alias("recommendations"),
         F.countDistinct("item_id").alias("items"),
-        F.sum(stock).alias("units"),
-        F.sum(value).alias("markdown_value"),
+        F.sum("stock").cast("double").alias("units"),
+        F.sum(value).cast("double").alias("markdown_value"),
         F.avg("discount_pct").alias("mean_discount"),
     )
 

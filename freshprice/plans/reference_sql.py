@@ -99,7 +99,7 @@ WHERE stock > 0 AND shelf_life_hours <= 0
 MARKDOWN_EXPOSURE_SQL = f"""
 WITH recs AS ({MARKDOWN_REFRESH_SQL})
 SELECT store_id, count(*) AS recommendations, count(DISTINCT item_id) AS items,
-       sum(stock::DOUBLE) AS units, sum(((current_price - recommended_price) * stock)::DOUBLE) AS markdown_value,
+       sum(stock)::DOUBLE AS units, sum((current_price - recommended_price) * stock)::DOUBLE AS markdown_value,
        avg(discount_pct) AS mean_discount
 FROM recs WHERE recommended GROUP BY store_id
 """
@@ -629,3 +629,17 @@ SELECT q.store_id, q.day, count(*) AS markdowns, count(*) FILTER (WHERE rc.statu
        sum(coalesce(u.units_after, 0.0)) AS units_after
 FROM q LEFT JOIN u USING (decision_id) LEFT JOIN rc USING (decision_id) GROUP BY 1, 2
 """
+
+WRITE_OFF_VALUE_SQL = f"""
+WITH x AS ({EXPIRED_ON_SHELF_SQL}),
+base AS (SELECT *, {_strict_iso('_batch_date')} AS bd FROM price_conditions WHERE KSCHL = 'PR00'),
+latest AS (
+    SELECT MATNR AS item_id, WERKS AS store_id, KBETR AS latest_price FROM (
+        SELECT *, row_number() OVER (PARTITION BY MATNR, WERKS ORDER BY bd DESC NULLS LAST,
+               KNUMV DESC NULLS LAST, KPOSN DESC NULLS LAST, STUNR DESC NULLS LAST, ZAEHK DESC NULLS LAST,
+               KBETR DESC NULLS LAST) AS rn FROM base) WHERE rn = 1)
+SELECT store_id, count(*) AS rows, count(DISTINCT item_id) AS items, sum(stock)::DOUBLE AS units,
+       sum(stock * latest_price)::DOUBLE AS write_off_value,
+       count(*) FILTER (WHERE latest_price IS NULL) AS unpriced_rows
+FROM x LEFT JOIN latest USING (item_id, store_id) GROUP BY store_id
+"""
