@@ -558,16 +558,19 @@ SELECT count(*) AS n_rows, count(*) FILTER (WHERE expiry_label = 1) AS positives
 FROM ({TRAINING_FRAME_SQL})
 """
 
+# Intraday scores in exact arithmetic (DuckDB divides decimals in double precision):
+# with n = min(8 - h, 8), confidence = 0.60 + 0.035 n + 0.0048 min(s, 25), and
+# risk * 100 = (45 n + 8 min(s, 30)) / 6, rounded half up by integer division.
 INTRADAY_MARKDOWN_SQL = """
 WITH x AS (
     SELECT *, coalesce(shelf_life_hours < 8 AND stock > 10, false) AS rec,
            CASE WHEN shelf_life_hours < 4 THEN 0.40 WHEN shelf_life_hours < 6 THEN 0.30 ELSE 0.20 END::DECIMAL(3,2) AS d,
-           least((8 - shelf_life_hours::DECIMAL(30,12)) / 8, 1) AS u FROM item_features)
+           least(8 - shelf_life_hours, 8)::BIGINT AS n FROM item_features)
 SELECT item_id, rec AS recommended,
        CASE WHEN rec THEN d::DOUBLE END AS discount_pct,
        CASE WHEN rec THEN round(current_price * (1 - d), 2)::DECIMAL(15,2) END AS recommended_price,
-       CASE WHEN rec THEN round(least(0.60 + 0.28 * u + 0.12 * least(stock::DECIMAL(30,12) / 25, 1), 0.99), 2)::DOUBLE END AS confidence,
-       CASE WHEN rec THEN round(least(0.6 * u + 0.4 * least(stock::DECIMAL(30,12) / 30, 1), 0.99), 2)::DOUBLE END AS expiry_risk,
+       CASE WHEN rec THEN round(least(0.60 + 0.035 * n + 0.0048 * least(stock, 25), 0.99), 2)::DOUBLE END AS confidence,
+       CASE WHEN rec THEN least(((45 * n + 8 * least(stock, 30) + 3) // 6)::DECIMAL(10,0) / 100, 0.99)::DOUBLE END AS expiry_risk,
        CASE WHEN rec THEN d > 0.5 END AS manager_required,
        CASE WHEN rec THEN coalesce(sales_velocity_7d::DOUBLE, 4.0) END AS sales_velocity_7d
 FROM x

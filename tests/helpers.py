@@ -37,7 +37,9 @@ def _norm(v):
         f = float(v)
         if math.isnan(f):
             return "nan"
-        return round(f, 6) + 0.0
+        # Ten significant digits: engines sum doubles in different orders, which moves large
+        # values by far less than that but can flip a fixed number of decimals.
+        return float(f"{f:.10g}") + 0.0
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -55,12 +57,33 @@ def normalise(rows):
     return Counter(tuple(_norm(x) for x in r) for r in rows)
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _pair_leftovers(missing: Counter, extra: Counter) -> tuple[Counter, Counter]:
+    """Match rows left over after exact comparison whose numbers differ only in the last digits."""
+    left = list(extra.elements())
+    unmatched = Counter()
+    for row in missing.elements():
+        for i, candidate in enumerate(left):
+            if _close(row, candidate):
+                del left[i]
+                break
+        else:
+            unmatched[row] += 1
+    return unmatched, Counter(left)
+
+
 def assert_same_rows(spark_df, root: str, sql: str):
     cols, expected = duckdb_rows(root, sql)
     actual = [tuple(r) for r in spark_df.select(*cols).collect()]
     want, got = normalise(expected), normalise(actual)
-    missing = want - got
-    extra = got - want
+    missing, extra = _pair_leftovers(want - got, got - want)
     assert not missing and not extra, (
         f"{len(missing)} rows missing, {len(extra)} extra; e.g. missing {list(missing)[:3]} extra {list(extra)[:3]}"
     )
