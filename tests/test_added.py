@@ -1,4 +1,4 @@
-"""Queries added beyond the original application's flows."""
+"""Audit queries that extend the core flows: expiry quarantine, sell-through, write-off value and model review."""
 
 from __future__ import annotations
 
