@@ -21,7 +21,7 @@ from freshprice.operators import models as mdl
 from freshprice.operators.intraday import intraday_markdown as intraday_rule
 from freshprice.operators.pricing import RECOMMENDATION_COLUMNS, risk_tier
 from freshprice.plans.refresh import ledger_frame
-from freshprice.session import STATE_VERSION, table_path
+from freshprice.session import STATE_VERSION, reliable_checkpoint, table_path
 from freshprice.sources import tables
 from freshprice.sources.sinks import overwrite_table
 
@@ -216,9 +216,9 @@ def _risk_cv_predictions(frame: DataFrame, k: int, parallelism: int = 4) -> Data
 
     def fold(i):
         model = mdl.fit_risk(data.filter(F.col("fold") != i))
-        return mdl.add_risk(data.filter(F.col("fold") == i), model).select(
+        return reliable_checkpoint(mdl.add_risk(data.filter(F.col("fold") == i), model).select(
             F.col("expiry_label").alias("label"), F.col("expiry_risk").alias("score")
-        ).checkpoint()
+        ))
 
     parts = mdl.run_folds(k, fold, parallelism)
     out = parts[0]
@@ -258,9 +258,9 @@ def _discount_cv_values(spark, root, k, parallelism: int = 4, pseudo_labels: boo
         train = data.filter(F.col("fold") != i)
         risk = mdl.fit_risk(train)
         disc = mdl.fit_discount(train, risk)
-        return mdl.score(data.filter(F.col("fold") == i), risk, disc).select(
+        return reliable_checkpoint(mdl.score(data.filter(F.col("fold") == i), risk, disc).select(
             F.col("discount_label").alias("label"), F.col("model_discount").alias("prediction")
-        ).checkpoint()
+        ))
 
     parts = mdl.run_folds(k, fold, parallelism)
     out = parts[0]

@@ -60,3 +60,9 @@ def warehouse(spark: SparkSession, source_root: str) -> str:
 
 def table_path(spark: SparkSession, source_root: str, name: str) -> str:
     return f"{warehouse(spark, source_root)}/{name}"
+
+
+def reliable_checkpoint(df):
+    """Checkpoint ``df`` into the shared checkpoint folder (cuts lineage; survives lost executors)."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
