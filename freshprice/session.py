@@ -66,3 +66,13 @@ def reliable_checkpoint(df):
     """Checkpoint ``df`` into the shared checkpoint folder (cuts lineage; survives lost executors)."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def materialize(df):
+    """Write ``df`` once as a table in a new folder under the shared checkpoint folder and read it
+    back: cuts lineage like ``checkpoint()`` but in a single job."""
+    import uuid
+
+    path = f"{checkpoint_dir(df.sparkSession)}/freshprice-materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
