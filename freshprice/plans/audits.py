@@ -13,6 +13,8 @@ from freshprice.operators.changes import live_changes
 from freshprice.operators.ledger import (
     earliest_expiry,
     freshness_ledger,
+    price_summary,
+    quarantined_expiry,
     stock_on_hand,
     with_expiry_date,
 )
@@ -51,8 +53,6 @@ def write_off_value(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
     Rows without any base price count in ``unpriced_rows`` and add no value.
     """
-    from freshprice.operators.ledger import price_summary
-
     expired = expired_on_shelf(spark, root, as_of)
     prices = price_summary(tables.price_conditions(spark, root), as_of).select("item_id", "store_id", "latest_price")
     valued = expired.join(prices, ["item_id", "store_id"], "left")
@@ -216,6 +216,4 @@ def daily_sold_items_approx(spark: SparkSession, root: str) -> DataFrame:
 
 def expiry_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Live expiry changes the ledger sets aside because VFDAT is not a valid yyyyMMdd date."""
-    from freshprice.operators.ledger import quarantined_expiry
-
     return quarantined_expiry(tables.expiry_changes(spark, root)).drop("expiry_date")
