@@ -325,3 +325,32 @@ def test_price_history_mean_from_json_text(spark):
         df = df.withColumn(c, F.lit(None).cast("int"))
     got = {r["item_id"]: r["price_history_mean"] for r in features.training_frame(df).collect()}
     assert got == {"a": 1.5, "b": None, "c": None, "d": None}
+
+
+def test_late_arrival_boundaries(spark):
+    from freshprice.operators.reports import late_changes
+
+    six = dt.datetime(2026, 5, 18, 6, 0, tzinfo=UTC)
+    rows = [
+        stock_row("A", 1, ts=six),  # due at 06:00 the same day and landed then: on time
+        ("100", "B", "BE01", "1", D("1"), D("0"), D("0"), "ST", "U", six + dt.timedelta(seconds=1),
+         six + dt.timedelta(days=1)),  # due 05-19 06:00, landed exactly then: on time
+        ("100", "C", "BE01", "1", D("1"), D("0"), D("0"), "ST", "U", six - dt.timedelta(hours=1),
+         six + dt.timedelta(days=2, minutes=30)),  # due 05-18, landed after 05-20 06:00: missed 3
+        ("100", "D", "BE01", "1", D("1"), D("0"), D("0"), "ST", "U", None, six),  # no change time: ignored
+    ]
+    out = late_changes(spark.createDataFrame(rows, STOCK_CHANGES), "stock_changes").collect()
+    assert [(r["refresh_date"], r["late_rows"], r["missed_refreshes_max"]) for r in out] == [
+        (dt.date(2026, 5, 18), 1, 3)]
+    assert out[0]["max_delay_hours"] == pytest.approx(48.5)
+
+
+def test_daily_price_history_in_effect_per_day(spark):
+    from freshprice.operators.reports import daily_price_history
+
+    rows = [price_row("A", "2.00", 10, doc=1), price_row("A", "3.00", 4, doc=2), price_row("A", "9.00", 0, doc=3),
+            price_row("A", "4.00", 4, doc=5), price_row("B", "1.00", 3, doc=1, kind="ZMKD")]
+    out = daily_price_history(spark.createDataFrame(rows, PRICE_CONDITIONS), AS_OF).collect()
+    assert len(out) == 1
+    # Days today-7 .. today-1: 2.00 until the batch four days ago, where document 5 wins the tie.
+    assert out[0]["price_history_7d"] == [2.0, 2.0, 2.0, 4.0, 4.0, 4.0, 4.0] and out[0]["days_known"] == 7
