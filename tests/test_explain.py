@@ -74,3 +74,30 @@ def test_feedback_retraining_promotes_only_on_improvement(spark, sf001):
     from freshprice.operators.models import models_present
 
     assert all(models_present(spark, location).values()) == r["promoted"]
+
+
+def test_reduced_games_match_full_enumeration():
+    from itertools import combinations
+    from math import factorial
+
+    from freshprice.operators.explain import _expected
+
+    rng = np.random.default_rng(7)
+    x = rng.normal(size=(50, 5))
+    tree = {"weight": 0.3, "nodes": [
+        (3, 0.1, 1, 4, 0.0, 20.0),
+        (1, -0.2, 2, 3, 0.0, 12.0), (-1, 0, -1, -1, 1.5, 5.0), (-1, 0, -1, -1, -0.5, 7.0),
+        (3, 0.8, 5, 6, 0.0, 8.0), (-1, 0, -1, -1, 2.0, 3.0), (-1, 0, -1, -1, 4.0, 5.0),
+    ]}
+    m = x.shape[1]
+    full = np.zeros_like(x)
+    for j in range(m):
+        others = [i for i in range(m) if i != j]
+        for size in range(m):
+            for subset in combinations(others, size):
+                mask = sum(1 << i for i in subset)
+                w = factorial(size) * factorial(m - size - 1) / factorial(m)
+                full[:, j] += tree["weight"] * w * (_expected(tree["nodes"], x, mask | 1 << j) - _expected(tree["nodes"], x, mask))
+    phi, _ = shapley_values([tree], x)
+    assert np.allclose(phi, full)
+    assert np.allclose(phi[:, [0, 2, 4]], 0.0)
