@@ -52,3 +52,18 @@ def test_new_file_replaces_only_its_store_and_day(spark):
     after = stores.ingest_upload_files(spark, newer, out).collect()
     assert {(r["store_id"], r["item_id"]) for r in after} == {
         ("BE01", "000000000000000009"), ("BE02", "000000000000000002")}
+
+
+def test_repeating_an_upload_changes_nothing(spark):
+    root = tempfile.mkdtemp(prefix="freshprice-csv-")
+    out = os.path.join(tempfile.mkdtemp(prefix="freshprice-up-"), "uploads")
+    header = "item_id,name_fr,name_nl,current_price,stock,expiry_date,sales_velocity_7d\n"
+    t = 1779256800
+    _write(os.path.join(root, "store_id=BE01"), "a.csv",
+           header + "000000000000000001,,,3.49,17,2026-05-20,0\n000000000000000002,x,y,n/a,3,2026-05-21,\n", t)
+    first = sorted(tuple(r) for r in stores.ingest_upload_files(spark, root, out).collect())
+    rejects_first = sorted(tuple(r) for r in spark.read.parquet(out + "_rejects").collect())
+    second = sorted(tuple(r) for r in stores.ingest_upload_files(spark, root, out).collect())
+    rejects_second = sorted(tuple(r) for r in spark.read.parquet(out + "_rejects").collect())
+    assert first == second and rejects_first == rejects_second
+    assert len(first) == 1 and [r[-1] for r in rejects_first] == ["bad_price"]
