@@ -206,6 +206,24 @@ def model_scoring(spark: SparkSession, root: str, location: str | None = None) -
     )
 
 
+def model_queue_cards(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Model-priced markdowns shaped as device cards: ``item`` as in the store queue cards, and
+    ``rec`` carrying the model's recommended flag, risk and velocity as well."""
+    scored = model_scoring(spark, root, location)
+    names = tables.item_features(spark, root).select("item_id", "name_fr", "name_nl", "current_price")
+    rows = scored.join(names, "item_id", "left")
+    item = F.struct(
+        "item_id", F.coalesce("name_fr", "item_id").alias("name_fr"), F.coalesce("name_nl", "item_id").alias("name_nl"),
+        F.col("current_price").cast("double").alias("current_price"), F.col("stock").cast("double").alias("stock"),
+        "hours_to_close", "sales_velocity_7d",
+    )
+    rec = F.struct(
+        "discount_pct", F.col("recommended_price").cast("double").alias("recommended_price"), "confidence",
+        "manager_required", "recommended", "expiry_risk", "sales_velocity_7d",
+    )
+    return rows.select("position", item.alias("item"), rec.alias("rec"))
+
+
 def with_folds(frame: DataFrame, k: int) -> DataFrame:
     """Fold = position in item-hash order modulo k: disjoint, sizes differ by at most one,
     and k equal to the row count leaves one row out per fold."""

@@ -118,3 +118,15 @@ def test_holdout_split_is_stable_and_sized(spark, sf001):
     a = sorted(r["item_id"] for r in modeling.holdout_split(frame).filter("holdout").collect())
     b = sorted(r["item_id"] for r in modeling.holdout_split(frame).filter("holdout").collect())
     assert a == b and abs(len(a) - 0.2 * n) <= 0.01 * n + 1
+
+
+def test_model_queue_cards_follow_scoring(spark, sf001):
+    location = tempfile.mkdtemp(prefix="freshprice-cards-")
+    scored = {r["item_id"]: r for r in modeling.model_scoring(spark, sf001, location).collect()}
+    cards = modeling.model_queue_cards(spark, sf001, location).collect()
+    assert len(cards) == len(scored)
+    for c in cards:
+        s = scored[c["item"]["item_id"]]
+        assert c["position"] == s["position"] and c["rec"]["discount_pct"] == s["discount_pct"]
+        assert c["rec"]["recommended"] and c["rec"]["expiry_risk"] == s["expiry_risk"]
+        assert c["item"]["name_fr"] is not None
