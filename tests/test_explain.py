@@ -101,3 +101,13 @@ def test_reduced_games_match_full_enumeration():
     phi, _ = shapley_values([tree], x)
     assert np.allclose(phi, full)
     assert np.allclose(phi[:, [0, 2, 4]], 0.0)
+
+
+def test_top_reasons_are_the_largest_contributions(spark, sf001):
+    rows = modeling.top_reasons(spark, sf001).collect()
+    for r in rows:
+        values = {f: abs(r[f"shap_{f}"]) for f in REASON_PHRASES}
+        chosen = [values[f] for f in r["top_features"]]
+        assert chosen == sorted(chosen, reverse=True)
+        rest = [v for f, v in values.items() if f not in r["top_features"]]
+        assert not rest or min(chosen) >= max(rest)
