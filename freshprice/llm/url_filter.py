@@ -22,7 +22,7 @@ DEPTH = 4
 
 FEATURES = (
     "url_length", "host_length", "host_labels", "depth", "digit_ratio", "hyphens", "entropy",
-    "parameters", "suffix_urls", "suffix_blocked",
+    "parameters", "suffix_blocked",
 )
 
 
@@ -85,9 +85,9 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
 
     URLs that a rule covers are the labelled ones: their verdict is the rule's, and gradient-boosted
     trees learn from up to ``MOST_LABELLED`` of each verdict what blocked URLs look like.  The trees
-    see lengths, depth, digits, entropy and parameters, and how many URLs of the same last host label
-    there are and how many of these the rules block.  Where no rule fits, a ``block_score`` (the
-    trees' probability) of 0.5 or more blocks.
+    see lengths, depth, digits, entropy and parameters, and the share of labelled URLs with the same
+    last host label that are blocked.  Both verdicts weigh the same in total.  Where no rule fits, a
+    ``block_score`` (the trees' probability) of 0.5 or more blocks.
 
     Without labelled URLs of both verdicts there is nothing to learn, and what no rule covers is
     allowed with a null score.  Null and malformed URLs have empty hosts and paths and are judged by
@@ -100,10 +100,8 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
     judged = materialize(lexical(urls.withColumn("found", found)).drop("url"))
 
     blocked = F.when(F.col("found.verdict") == BLOCK, 1.0).when(F.col("found.verdict") == ALLOW, 0.0)
-    suffixes = judged.groupBy(F.col("suffix").alias("of")).agg(
-        F.log1p(F.count("*")).alias("suffix_urls"),
-        ((F.coalesce(F.sum(blocked), F.lit(0.0)) + 0.5) / (F.count(blocked) + 1)).alias("suffix_blocked"),
-    )
+    share = (F.coalesce(F.sum(blocked), F.lit(0.0)) + 0.5) / (F.count(blocked) + 1)
+    suffixes = judged.groupBy(F.col("suffix").alias("of")).agg(share.alias("suffix_blocked"))
     known = judged.join(small_side(materialize(suffixes)), F.col("suffix") == F.col("of"))
     ready = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(known.withColumn("label", blocked))
     output = ["page_id", "host", "path", "found.rule"]
@@ -113,10 +111,13 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
         own = ready.where(F.col("label") == label).select("features", "label", F.xxhash64("page_id").alias("draw"))
         samples.append(own.orderBy("draw").limit(MOST_LABELLED).drop("draw"))
     training = materialize(samples[0].union(samples[1]))
-    if training.select("label").distinct().count() < 2:
+    sizes = {r["label"]: r["count"] for r in training.groupBy("label").count().collect()}
+    if len(sizes) < 2:
         verdict = F.coalesce("found.verdict", F.lit(ALLOW)).alias("verdict")
         return known.select(*output, verdict, F.lit(None).cast("double").alias("block_score"))
-    trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, stepSize=0.3, seed=1).fit(training)
+    training = training.withColumn("weight", F.when(F.col("label") == 1, 1 / sizes[1.0]).otherwise(1 / sizes[0.0]))
+    learner = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, stepSize=0.3, weightCol="weight", seed=1)
+    trees = learner.fit(training)
     scored = trees.transform(ready).withColumn("block_score", vector_to_array("probability")[1])
     own = F.when(F.col("block_score") >= 0.5, BLOCK).otherwise(ALLOW)
     return scored.select(*output, F.coalesce("found.verdict", own).alias("verdict"), "block_score")
