@@ -23,7 +23,7 @@ from freshprice.session import materialize
 ORDER = 5
 # A context-and-byte pair enters the trie if it makes up at least 1 / MOST_NODES of all bytes, so an
 # order never has more than MOST_NODES of them; in small corpora all pairs enter.
-MOST_NODES = 1 << 21
+MOST_NODES = 1 << 20
 # Likewise words of at least 1 / MOST_WORDS of all tokens are counted on every executor.
 MOST_WORDS = 1 << 17
 # Counts are passed on when a task holds so many distinct words or so many bytes.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from freshprice.llm.subwords import BUCKETS, WordFeatures, sampled_texts
 
 # The classifier learns from up to so many documents of each label.
-MOST_LABELLED = 3000
+MOST_LABELLED = 1500
 DIMENSIONS = 8
 EPOCHS = 4
 RATE = 0.5
@@ -19,19 +21,19 @@ RATE = 0.5
 _REPEAT, _CHANGE = BUCKETS, BUCKETS + 1
 
 
-def _document_features(texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+def _document_features(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For every text, its distinct features and the share of each."""
-    split = [text.split() for text in texts]
-    place = {word: i for i, word in enumerate(dict.fromkeys(w for words in split for w in words))}
-    features = WordFeatures(place).grouped()
-    found = []
-    for words in split:
-        at = [place[w] for w in words]
-        repeats = sum(a == b for a, b in zip(at, at[1:]))
-        pairs = np.repeat([_REPEAT, _CHANGE], [repeats, max(0, len(at) - 1 - repeats)])
-        ids, counts = np.unique(np.concatenate([pairs, *(features[i] for i in at)]).astype(np.int64), return_counts=True)
-        found.append((ids, (counts / max(1, counts.sum())).astype(np.float32)))
-    return found
+    for start in range(0, len(texts), 250):
+        split = [text.split() for text in texts[start : start + 250]]
+        place = {word: i for i, word in enumerate(dict.fromkeys(w for words in split for w in words))}
+        features = WordFeatures(place).grouped()
+        for words in split:
+            at = [place[w] for w in words]
+            repeats = sum(a == b for a, b in zip(at, at[1:]))
+            pairs = np.repeat([_REPEAT, _CHANGE], [repeats, max(0, len(at) - 1 - repeats)])
+            ids = np.concatenate([pairs, *(features[i] for i in at)]).astype(np.int32)
+            ids, counts = np.unique(ids, return_counts=True)
+            yield ids, (counts / max(1, counts.sum())).astype(np.float32)
 
 
 def fit(good: list[str], bad: list[str], seed: int = 0) -> tuple[np.ndarray, float]:
@@ -44,7 +46,7 @@ def fit(good: list[str], bad: list[str], seed: int = 0) -> tuple[np.ndarray, flo
     rng = np.random.default_rng(seed)
     vectors = rng.uniform(-1, 1, (BUCKETS + 2, DIMENSIONS)).astype(np.float32) / DIMENSIONS
     output, bias = np.zeros((DIMENSIONS, 2), np.float32), np.zeros(2, np.float32)
-    documents = _document_features([*bad, *good])
+    documents = list(_document_features([*bad, *good]))
     labels = np.repeat([0, 1], [len(bad), len(good)])
     # Both labels weigh the same in total.
     weight = len(labels) / 2 / np.maximum(1, [len(bad), len(good)])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -10,11 +12,11 @@ from pyspark.sql import functions as F
 from freshprice.llm.subwords import BUCKETS, WordFeatures, sampled_texts
 
 # The classifier learns from up to so many confirmed toxic texts, and so many unlabelled ones.
-MOST_TOXIC = 2000
-MOST_UNLABELLED = 4000
+MOST_TOXIC = 1500
+MOST_UNLABELLED = 3000
 # It looks at up to so many features: those in this share of the toxic texts at least, of which, by
 # the prior, this share of all texts that have them is toxic.
-MOST_FEATURES = 2000
+MOST_FEATURES = 1000
 SUPPORT = 0.03
 PRECISION = 0.5
 STEPS = 300
@@ -25,27 +27,30 @@ def _distinct_words(text: str | None) -> set[str]:
     return set(text.lower().split()) if text else set()
 
 
-def _counted(texts: list[str]) -> list[np.ndarray]:
-    """For every text, the feature ids of all its distinct words."""
-    words = [_distinct_words(text) for text in texts]
-    place = {word: i for i, word in enumerate(dict.fromkeys(w for x in words for w in x))}
-    features = WordFeatures(place).grouped()
-    return [np.concatenate([np.empty(0, np.int64), *(features[place[w]] for w in x)]) for x in words]
+def _counted(texts: list[str]) -> Iterator[np.ndarray]:
+    """For every text, the feature ids of all its distinct words; few texts are held at a time."""
+    for start in range(0, len(texts), 250):
+        words = [_distinct_words(text) for text in texts[start : start + 250]]
+        place = {word: i for i, word in enumerate(dict.fromkeys(w for x in words for w in x))}
+        features = WordFeatures(place).grouped()
+        for found in words:
+            yield np.concatenate([np.empty(0, np.int64), *(features[place[w]] for w in found)])
 
 
-def _document_share(documents: list[np.ndarray]) -> np.ndarray:
-    """Share of the documents that have each feature."""
+def _document_share(texts: list[str]) -> np.ndarray:
+    """Share of the texts that have each feature."""
     counts = np.zeros(BUCKETS)
-    for ids in documents:
+    for ids in _counted(texts):
         counts[np.unique(ids)] += 1
-    return counts / max(1, len(documents))
+    return counts / max(1, len(texts))
 
 
-def _matrix(documents: list[np.ndarray], chosen: np.ndarray) -> np.ndarray:
+def _matrix(texts: list[str], chosen: np.ndarray) -> np.ndarray:
+    """How many distinct words of each text have each chosen feature."""
     column = np.full(BUCKETS, -1)
     column[chosen] = np.arange(len(chosen))
-    out = np.zeros((len(documents), len(chosen)), np.float32)
-    for row, ids in zip(out, documents):
+    out = np.zeros((len(texts), len(chosen)), np.float32)
+    for row, ids in zip(out, _counted(texts)):
         at = column[ids]
         row += np.bincount(at[at >= 0], minlength=len(chosen))
     return out
@@ -61,12 +66,11 @@ def fit(toxic: list[str], unlabelled: list[str], prior: float) -> tuple[np.ndarr
     weights, bias = np.zeros(BUCKETS, np.float32), np.log(prior / (1 - prior))
     if not toxic or not unlabelled:
         return weights, float(bias)
-    positive, other = _counted(toxic), _counted(unlabelled)
-    in_toxic, in_other = _document_share(positive), _document_share(other)
-    precision = prior * in_toxic / (in_other + 1 / len(other))
+    in_toxic, in_other = _document_share(toxic), _document_share(unlabelled)
+    precision = prior * in_toxic / (in_other + 1 / len(unlabelled))
     useful = np.flatnonzero((precision >= PRECISION) & (in_toxic >= SUPPORT))
     chosen = useful[np.argsort(-in_toxic[useful], kind="stable")[:MOST_FEATURES]]
-    p, u = _matrix(positive, chosen), _matrix(other, chosen)
+    p, u = _matrix(toxic, chosen), _matrix(unlabelled, chosen)
     w, b = np.zeros(len(chosen), np.float32), np.float32(bias)
     moment, power = np.zeros(len(chosen) + 1), np.zeros(len(chosen) + 1)
 
