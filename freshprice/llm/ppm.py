@@ -55,32 +55,31 @@ def count_corpus(documents: DataFrame) -> DataFrame:
     The word "" is the end of a text.
     """
 
-    def flush(words: Counter, grams: list[np.ndarray]) -> pd.DataFrame:
-        keys, counts = np.unique(np.concatenate(grams), return_counts=True) if grams else (np.empty(0), np.empty(0))
-        return pd.DataFrame(
-            {
-                "word": [*words, *[None] * len(keys)],
-                "gram": pd.array([*[None] * len(words), *keys.astype(np.int64).tolist()], "Int64"),
-                "count": [*words.values(), *counts.tolist()],
-            }
-        )
+    def flush(words: Counter, grams: list[np.ndarray]) -> Iterator[pd.DataFrame]:
+        none = pd.array([None] * len(words), "Int64")
+        yield pd.DataFrame({"word": list(words), "gram": none, "count": list(words.values())})
+        keys, counts = np.unique(np.concatenate(grams), return_counts=True)
+        for start in range(0, len(keys), HELD_WORDS):
+            part = slice(start, start + HELD_WORDS)
+            yield pd.DataFrame({"word": None, "gram": keys[part].astype(np.int64), "count": counts[part]})
 
     def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words, grams, held = Counter(), [], 0
         for part in parts:
-            split = [word_bytes(text) for text in part["text"]]
-            for found in split:
-                words.update(found)
-                words[END] += 1
-            for start in range(0, len(split), 500):
-                texts = [b" ".join(found) for found in split[start : start + 500]]
+            for start in range(0, len(part), 200):
+                texts = []
+                for text in part["text"].iloc[start : start + 200]:
+                    found = word_bytes(text)
+                    words.update(found)
+                    words[END] += 1
+                    texts.append(b" ".join(found))
                 grams.append(_grams(texts))
                 held += len(grams[-1])
                 if held > HELD_BYTES or len(words) > HELD_WORDS:
-                    yield flush(words, grams)
+                    yield from flush(words, grams)
                     words, grams, held = Counter(), [], 0
         if words:
-            yield flush(words, grams)
+            yield from flush(words, grams)
 
     found = documents.select(F.col("text").cast("string")).mapInPandas(run, "word binary, gram bigint, count bigint")
     return found.groupBy("word", "gram").agg(F.sum("count").alias("count"))
@@ -207,8 +206,8 @@ def score(documents: DataFrame, training: Column) -> DataFrame:
         trie, common = shared.value
         prices = {w: float(np.log10((c + 0.5) / (tokens + low))) for w, c in common.items()}
         for part in parts:
-            for start in range(0, len(part), 500):
-                piece = part.iloc[start : start + 500]
+            for start in range(0, len(part), 200):
+                piece = part.iloc[start : start + 200]
                 split = [word_bytes(text) for text in piece["text"]]
                 rows = []
                 scores = trie.score([b" ".join(found) for found in split])

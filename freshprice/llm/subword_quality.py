@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freshprice.llm.subwords import BUCKETS, WordFeatures, sampled_texts
+from freshprice.llm.subwords import BUCKETS, WordFeatures, in_pieces, sampled_texts
 
 # The classifier learns from up to so many documents of each label.
 MOST_LABELLED = 1500
@@ -99,6 +99,6 @@ def quality(documents: DataFrame, labels: DataFrame, most_labelled: int = MOST_L
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(score_texts(texts.tolist(), *model.value))
+        return pd.Series(in_pieces(lambda piece: score_texts(piece, *model.value), texts.tolist()))
 
     return score(F.col("text").cast("string"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -52,6 +52,11 @@ class WordFeatures:
         return np.split(self.ids[order], np.cumsum(np.bincount(self.owner, minlength=self.count))[:-1])
 
 
+def in_pieces(score: Callable[[list], np.ndarray], texts: list, size: int = 200) -> np.ndarray:
+    """Scores of all texts, of which few are taken apart at a time."""
+    return np.concatenate([np.empty(0), *(score(texts[i : i + size]) for i in range(0, len(texts), size))])
+
+
 def sampled_texts(documents: DataFrame, ids: DataFrame, most: int) -> list[tuple[int, str]]:
     """Texts of up to ``most`` documents named in ``ids.doc_id``, chosen by a hash of the id.
 
