@@ -1,8 +1,7 @@
 """Feedback from the shop floor: units sold after each accepted markdown.
 
-Till lines are first reduced to units per store, item and hour, then joined to
-queued approvals on store and item with the hour inside the window after the
-approval; the reduction keeps a hot item's join small.
+Till lines are first reduced to units per store, item and time of sale, then joined to queued
+approvals on store, item and day, so an item's whole history never meets all its approvals.
 """
 
 from __future__ import annotations
@@ -11,25 +10,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def hourly_units(pos: DataFrame) -> DataFrame:
+def timed_units(pos: DataFrame) -> DataFrame:
     lines = pos.filter(F.col("item_id").isNotNull()).dropDuplicates(["receipt_id", "line_no"])
-    return lines.groupBy(
-        "store_id", "item_id", F.date_trunc("hour", "sold_at").alias("hour")
-    ).agg(F.sum("quantity").alias("units"))
+    units = lines.groupBy("store_id", "item_id", "sold_at").agg(F.sum("quantity").alias("units"))
+    return units.withColumn("sale_day", F.to_date("sold_at"))
 
 
 def units_after_approvals(approvals: DataFrame, pos: DataFrame, window_hours: int = 24) -> DataFrame:
-    """Per queued approval: units sold from its hour up to ``window_hours`` later."""
+    """Per queued approval: units sold after it, up to ``window_hours`` later; 0 if none were."""
+    until = F.col("ts") + F.make_interval(hours=F.lit(window_hours))
     queued = approvals.filter(F.col("status") == "zmkd_queued").select(
-        "decision_id", "store_id", "item_id", "ts", "discount_pct"
+        "decision_id", "store_id", "item_id", "ts", "discount_pct", until.alias("until"),
+        F.explode(F.sequence(F.to_date("ts"), F.to_date(until))).alias("sale_day"),
     )
-    hours = hourly_units(pos)
-    start = F.date_trunc("hour", F.col("ts"))
-    joined = queued.join(hours, ["store_id", "item_id"], "left").where(
-        F.col("hour").isNull()
-        | ((F.col("hour") >= start) & (F.col("hour") < start + F.make_interval(hours=F.lit(window_hours))))
-    )
-    return joined.groupBy("decision_id", "store_id", "item_id", "discount_pct").agg(
+    a, u = queued.alias("a"), timed_units(pos).alias("u")
+    same = [F.col(f"a.{c}") == F.col(f"u.{c}") for c in ("store_id", "item_id", "sale_day")]
+    joined = a.join(u, [*same, F.col("sold_at") > F.col("ts"), F.col("sold_at") <= F.col("until")], "left")
+    return joined.groupBy("decision_id", "a.store_id", "a.item_id", "discount_pct").agg(
         F.coalesce(F.sum("units"), F.lit(0)).cast("double").alias("units_after")
     )
 

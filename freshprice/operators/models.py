@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from freshprice.functions.money import clip_score
 from freshprice.sources.sinks import path_exists
-from freshprice.operators.features import FEATURES, RISK_FEATURE
+from freshprice.operators.features import FEATURES, RISK_FEATURE, require_rows
 
 # Value that stands for a missing feature; far below any real feature value.
 MISSING = -1.0e9
@@ -131,7 +131,7 @@ def load_or_train(frame: DataFrame, location: str, params: TreeParams = PARAMS)
     if all(present.values()):
         risk, disc = load_models(location)
         return risk, disc, False
-    train = frame.persist()
+    train = require_rows(frame, "the feature table").persist()
     risk = fit_risk(train, params)
     disc = fit_discount(train, risk, params)
     save_models(risk, disc, location)

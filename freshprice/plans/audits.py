@@ -136,16 +136,15 @@ PRICE_BATCH_COLUMNS = [
 def price_batch_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Land price batches as a table partitioned by batch date, keeping every version.
 
-    Rows with an unusable batch date go to a rejects table.  Rerunning a batch
-    date replaces only that partition.
+    Rows with an unusable batch date go to a rejects table, partitioned by the
+    day they landed.  Rerunning a date replaces only that partition.
     """
     raw = tables.price_conditions(spark, root).withColumn("batch_date", parse_iso_date("_batch_date"))
     target = out or table_path(spark, root, "price_batches")
-    overwrite_table(
-        raw.filter(F.col("batch_date").isNull()).drop("batch_date")
-        .withColumn("reason", F.lit("bad_batch_date")),
-        target + "_rejects",
+    rejected = raw.filter(F.col("batch_date").isNull()).drop("batch_date").select(
+        "*", F.lit("bad_batch_date").alias("reason"), F.to_date("_ingest_ts").alias("ingest_date")
     )
+    overwrite_partitions(rejected, target + "_rejects", ["ingest_date"])
     landed = raw.filter(F.col("batch_date").isNotNull()).select(
         *PRICE_BATCH_COLUMNS,
         parse_compact_date("DATAB").alias("valid_from"),

@@ -169,14 +169,14 @@ EXPORT_SCHEMA = StructType([
 def model_export(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
     """Load both saved models, or train and save both when either is missing."""
     location = location or model_location(spark, root)
-    _, _, trained = mdl.load_or_train(feat.require_rows(frame_of(spark, root), "the feature table"), location)
+    _, _, trained = mdl.load_or_train(frame_of(spark, root), location)
     rows = [("risk", trained, len(feat.FEATURES)), ("discount", trained, len(mdl.DISCOUNT_FEATURES))]
     return spark.createDataFrame(rows, EXPORT_SCHEMA)
 
 
 def _models(spark, root, location):
     location = location or model_location(spark, root)
-    risk, disc, _ = mdl.load_or_train(feat.require_rows(frame_of(spark, root), "the feature table"), location)
+    risk, disc, _ = mdl.load_or_train(frame_of(spark, root), location)
     return risk, disc
 
 

@@ -623,11 +623,10 @@ MARKDOWN_SELL_THROUGH_SQL = f"""
 WITH ap AS ({APPROVAL_PROCESSING_SQL}),
 q AS (SELECT decision_id, store_id, item_id, ts, valid_from AS day FROM ap WHERE status = 'zmkd_queued'),
 rc AS ({REPLY_RECONCILIATION_SQL}),
-p AS (SELECT store_id, item_id, date_trunc('hour', sold_at) AS hour, sum(quantity) AS units
-      FROM (SELECT DISTINCT ON (receipt_id, line_no) * FROM pos_lines WHERE item_id IS NOT NULL) GROUP BY 1, 2, 3),
-u AS (SELECT q.decision_id, coalesce(sum(p.units), 0)::DOUBLE AS units_after FROM q LEFT JOIN p
-      ON p.store_id = q.store_id AND p.item_id = q.item_id AND p.hour >= date_trunc('hour', q.ts)
-         AND p.hour < date_trunc('hour', q.ts) + INTERVAL 24 HOUR GROUP BY 1)
+p AS (SELECT DISTINCT ON (receipt_id, line_no) * FROM pos_lines WHERE item_id IS NOT NULL),
+u AS (SELECT q.decision_id, coalesce(sum(p.quantity), 0)::DOUBLE AS units_after FROM q LEFT JOIN p
+      ON p.store_id = q.store_id AND p.item_id = q.item_id AND p.sold_at > q.ts
+         AND p.sold_at <= q.ts + INTERVAL 24 HOUR GROUP BY 1)
 SELECT q.store_id, q.day, count(*) AS markdowns, count(*) FILTER (WHERE rc.status = 'confirmed') AS confirmed,
        sum(coalesce(u.units_after, 0.0)) AS units_after
 FROM q LEFT JOIN u USING (decision_id) LEFT JOIN rc USING (decision_id) GROUP BY 1, 2

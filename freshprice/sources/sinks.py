@@ -7,6 +7,7 @@ read back, which also cuts the lineage of long plans.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def overwrite_table(df: DataFrame, path: str) -> DataFrame:
@@ -15,8 +16,13 @@ def overwrite_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], cluster: bool = False) -> DataFrame:
-    """Replace only the partitions of ``path`` that ``df`` holds rows for.
+def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], cluster: bool = False,
+                         covered: DataFrame | None = None, present: str | None = None) -> DataFrame:
+    """Replace only the partitions of ``path`` that ``df`` holds rows for, or that ``covered`` names.
+
+    A partition in ``covered`` without rows in ``df`` is emptied: it gets one row in which all other
+    columns are null, among them ``present``, which no real row may lack.  The returned table leaves
+    such rows out.
 
     With ``cluster`` each partition value is gathered into one task and one
     file; use it only where a partition's rows are bounded (a store's upload
@@ -24,6 +30,10 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], clus
     adaptive execution groups each value's rows into few files but splits a
     large value over several tasks, so a big partition is written in parallel.
     """
+    schema = df.schema
+    if covered is not None:
+        empty = covered.select(*partition_by).distinct().join(df.select(*partition_by).distinct(), partition_by, "left_anti")
+        df = df.unionByName(empty, allowMissingColumns=True)
     df = df.repartition(*partition_by) if cluster else df.hint("rebalance", *partition_by)
     (
         df.write.mode("overwrite")
@@ -32,7 +42,8 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], clus
         .parquet(path)
     )
     # Read back with the declared types, so partition values are never re-inferred.
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    written = df.sparkSession.read.schema(schema).parquet(path)
+    return written if covered is None else written.filter(F.col(present).isNotNull())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

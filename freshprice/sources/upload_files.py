@@ -1,58 +1,70 @@
 """Store upload files (CSV with a header) read as upload lines, binding columns
 by each file's own header names rather than by position.
 
-Each file is read whole (uploads are limited to a few MiB), split into lines,
-and every line is parsed with ``from_csv``; a column's position comes from the
-file's header, so files with reordered columns bind correctly.  The store comes
-from a ``store_id=`` folder when present, the receipt time from the file's
-modification time.
+Uploads are limited to a few MiB, so each file is parsed whole, in one task.
+The store comes from a ``store_id=`` folder when present, the receipt time from
+the file's modification time.
 """
 
 from __future__ import annotations
 
+import csv
+import io
+import re
+from collections.abc import Iterator
+from urllib.parse import unquote
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshprice.sources.schemas import UPLOAD_FILE_COLUMNS
 
-MAX_COLUMNS = 32
+_COLUMNS = ["store_id", "line_no", *UPLOAD_FILE_COLUMNS]
+
+
+def _parse(path: str, text: str) -> list[tuple]:
+    """Store, line number and upload columns of each data line; a field in quotes may hold line breaks."""
+    store = re.search(r"store_id=([^/]*)/", path)
+    store_id = unquote(unquote(store[1])) if store else None
+    lines = csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline=""))
+    place = {name.strip(): i for i, name in reversed(list(enumerate(next(lines, []))))}
+    found = []
+    for number, fields in enumerate(lines, 1):
+        if any(field.strip() for field in fields):
+            at = [place.get(name, len(fields)) for name in UPLOAD_FILE_COLUMNS]
+            found.append((store_id or None, number, *((fields[i] or None) if i < len(fields) else None for i in at)))
+    return found
+
+
+def _parse_all(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for part in parts:
+        for name, path, received_at, text in part.itertuples(index=False):
+            rows = pd.DataFrame(_parse(path, text), columns=_COLUMNS)
+            rows.insert(0, "file_name", name)
+            rows.insert(2, "received_at", received_at)
+            yield rows
 
 
 def read_upload_files(spark: SparkSession, path: str) -> DataFrame:
     """Upload lines with the columns of the ``upload_rows`` feed, all fields as text.
 
-    A file without a header line, or without an ``item_id`` column, is an error.
+    An empty file, or one whose header has no ``item_id`` column, is an error.
     """
     files = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_modification_time").alias("received_at"),
-        F.regexp_replace(F.col("value"), "^\\x{FEFF}", "").alias("value"),
+        "value",
     )
-    lines = files.select(
-        "file_name", "_path", "received_at",
-        F.posexplode(F.split(F.col("value"), "\r?\n")).alias("pos", "line"),
-    )
-    schema = ", ".join(f"c{i} string" for i in range(MAX_COLUMNS))
-    parsed = F.from_csv(F.col("line"), schema)
-    fields = F.array(*[parsed[f"c{i}"] for i in range(MAX_COLUMNS)])
-    headers = lines.filter(F.col("pos") == 0).select(
-        "_path", F.transform(fields, lambda h: F.trim(h)).alias("header")
-    )
-    body = lines.filter((F.col("pos") > 0) & (F.trim("line") != "")).withColumn("fields", fields)
-    joined = body.join(headers, "_path")
-    bad = joined.filter(F.array_position("header", "item_id") == 0).select("file_name").limit(1).collect()
+    header = F.split(F.regexp_replace(F.substring_index("value", "\n", 1), "[\"\r\\x{FEFF}]", ""), ",")
+    named = F.exists(header, lambda h: F.trim(h) == "item_id")
+    bad = files.filter(~named).select("file_name").first()
     if bad:
-        raise ValueError(f"upload file {bad[0]['file_name']} has no item_id column")
-    pick = lambda name: F.when(
-        F.array_position("header", name) > 0,
-        F.element_at("fields", F.array_position("header", name).cast("int")),
-    )
-    store = F.regexp_extract(F.col("_path"), r"store_id=([^/]*)/", 1)
-    return joined.select(
-        "file_name",
-        F.when(store != "", store).alias("store_id"),
-        "received_at",
-        F.col("pos").cast("int").alias("line_no"),
-        *[pick(c).alias(c) for c in UPLOAD_FILE_COLUMNS],
-    )
+        raise ValueError(f"upload file {bad['file_name']} has no item_id column")
+    # The reader passes over files without a byte, its listing doesn't.
+    if len(files.inputFiles()) != files.count():
+        raise ValueError(f"an upload file under {path} is empty")
+    fields = ", ".join(f"{c} string" for c in UPLOAD_FILE_COLUMNS)
+    schema = f"file_name string, store_id string, received_at timestamp, line_no int, {fields}"
+    return files.mapInPandas(_parse_all, schema)

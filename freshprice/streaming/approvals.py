@@ -6,7 +6,7 @@ own batch id, so a replayed batch overwrites exactly what it wrote before.
 
 Replies: a streaming aggregation per decision keeps whether any reply
 succeeded, the best record number and the distinct error texts in Spark's
-state store; each trigger rewrites the status table from that state.
+state store and a summary table; the status of all records follows from it.
 """
 
 from __future__ import annotations
@@ -63,7 +63,7 @@ def approval_writer(out_path: str, accepted_path: str):
 
 
 def process_approval_stream(spark: SparkSession, root: str, out_path: str, accepted_path: str,
-                            checkpoint: str, max_files: int | None = None, timeout: float | None = None) -> None:
+                            checkpoint: str, max_files: int | None = None) -> None:
     stream = read_stream(spark, root, "decisions", max_files)
     query = (
         stream.writeStream.option("checkpointLocation", checkpoint)
@@ -71,30 +71,34 @@ def process_approval_stream(spark: SparkSession, root: str, out_path: str, accep
         .trigger(availableNow=True)
         .start()
     )
-    run(query, timeout)
+    run(query)
 
 
-def reply_status_writer(records: DataFrame, status_path: str, released_path: str):
-    def write(summary: DataFrame, batch_id: int) -> None:
-        status = d.apply_replies(records, summary).persist()
-        status.write.mode("overwrite").parquet(status_path)
-        status.filter(F.col("status") == "failed").select("decision_id", "store_id", "item_id").write.mode(
-            "overwrite"
-        ).parquet(released_path)
-        status.unpersist()
+def process_reply_stream(spark: SparkSession, root: str, records: DataFrame, status_path: str,
+                         released_path: str, checkpoint: str, max_files: int | None = None) -> None:
+    """Fold new replies into the stored summary, then match the summary to all present records.
 
-    return write
+    Records change without new replies, so their status is written even if no reply arrived.
+    ``released_path`` gets the store, item and day of failed records, which may be approved again.
+    """
+    summary_path = f"{status_path}_replies"
+    summary = d.reply_summary(read_stream(spark, root, "replies", max_files))
 
+    def store(found: DataFrame, batch_id: int) -> None:
+        found.write.mode("overwrite").parquet(summary_path)
 
-def process_reply_stream(spark: SparkSession, root: str, records: DataFrame, status_path: str,
-                         released_path: str, checkpoint: str, max_files: int | None = None,
-                         timeout: float | None = None) -> None:
-    summary = d.reply_summary(read_stream(spark, root, "replies", max_files))
     query = (
         summary.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(reply_status_writer(records, status_path, released_path))
+        .foreachBatch(store)
         .trigger(availableNow=True)
         .start()
     )
-    run(query, timeout)
+    run(query)
+    known = spark.read.schema(summary.schema).parquet(summary_path) if exists(spark, summary_path) else (
+        spark.createDataFrame([], summary.schema)
+    )
+    d.apply_replies(records, known).write.mode("overwrite").parquet(status_path)
+    failed = spark.read.parquet(status_path).filter(F.col("status") == "failed").select("decision_id")
+    days = records.select("decision_id", "store_id", "item_id", "day")
+    days.join(failed, "decision_id").write.mode("overwrite").parquet(released_path)

@@ -32,13 +32,11 @@ def expiry_stream(spark: SparkSession, root: str, max_files: int | None = None)
     )
 
 
-def land_stock(spark: SparkSession, root: str, target: str, checkpoint: str, max_files: int | None = None,
-               timeout: float | None = None) -> DataFrame:
-    run(land(stock_stream(spark, root, max_files), target, checkpoint), timeout)
+def land_stock(spark: SparkSession, root: str, target: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
+    run(land(stock_stream(spark, root, max_files), target, checkpoint))
     return spark.read.parquet(target)
 
 
-def land_expiry(spark: SparkSession, root: str, target: str, checkpoint: str, max_files: int | None = None,
-                timeout: float | None = None) -> DataFrame:
-    run(land(expiry_stream(spark, root, max_files), target, checkpoint), timeout)
+def land_expiry(spark: SparkSession, root: str, target: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
+    run(land(expiry_stream(spark, root, max_files), target, checkpoint))
     return spark.read.parquet(target)

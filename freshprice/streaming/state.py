@@ -43,7 +43,7 @@ def _state_writer(state_path: str):
     return write
 
 
-def maintain(state: DataFrame, state_path: str, checkpoint: str, timeout: float | None = None) -> None:
+def maintain(state: DataFrame, state_path: str, checkpoint: str) -> None:
     query = (
         state.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
@@ -51,7 +51,7 @@ def maintain(state: DataFrame, state_path: str, checkpoint: str, timeout: float
         .trigger(availableNow=True)
         .start()
     )
-    run(query, timeout)
+    run(query)
 
 
 def live_stock(spark: SparkSession, state_path: str) -> DataFrame:
