@@ -16,7 +16,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Smallest node reachable from every node that has an edge.
 
     ``edges`` has two integer columns, ``a`` and ``b``; direction, repeats and loops don't matter.
-    Returns ``node`` and ``component``; a node whose only edges are loops has no row.
+    Returns ``node`` and ``component``; the smallest node of a component has no row itself, nor has
+    a node whose only edges are loops.
 
     Each pass hangs the larger neighbours of every node, then the smaller ones, on the smallest of
     them, until every node hangs on the smallest node of its component.  The number of passes grows
