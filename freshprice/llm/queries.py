@@ -118,7 +118,7 @@ def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return base.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & (F.col("quality") >= 0.5)).alias("kept"), "quality",
-    )
+    )
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

@@ -23,7 +23,7 @@ DEPTH = 4
 FEATURES = (
     "url_length", "host_length", "host_labels", "depth", "digit_ratio", "hyphens", "entropy",
     "parameters", "suffix_blocked",
-)
+)
 
 
 def split_url(url: Column) -> tuple[Column, Column]:

@@ -97,7 +97,7 @@ def measures(documents: DataFrame) -> DataFrame:
     ).select(
         "doc_id", "w.n_words", "w.word_chars", "n_symbols", "n_dup_lines", "w.n_repeat_words",
         "w.n_distinct", "w.n_short", "n_capitals", "n_marks",
-    )
+    )
 
 
 GOOD, BAD, ABSTAIN = 1, 0, -1
