@@ -21,7 +21,7 @@ from freshprice.operators.ledger import (
 from freshprice.plans.refresh import ledger_frame, recommendations_frame
 from freshprice.session import table_path
 from freshprice.sources import tables
-from freshprice.sources.sinks import overwrite_partitions, overwrite_table
+from freshprice.sources.sinks import overwrite_partitions
 
 
 def current_stock_state(spark: SparkSession, root: str, as_of=None) -> DataFrame:
