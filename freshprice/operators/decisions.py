@@ -210,19 +210,22 @@ def outcomes(decisions: DataFrame, approvals: DataFrame, reconciled: DataFrame,
     )
 
 
-def write_back_loop(decisions: DataFrame, replies: DataFrame, policy: Policy = POLICY) -> DataFrame:
+def write_back_loop(decisions: DataFrame, replies: DataFrame, policy: Policy = POLICY,
+                    by_arrival: bool = False) -> DataFrame:
     """The approval loop with re-approval: a key whose queued record failed is released,
     so the next valid approval of that key is queued in its place.
 
     Approval i of a key is queued exactly when every earlier valid approval of
     the key was queued and failed, i.e. when the running count of earlier
-    non-failed approvals is zero.  Groups are one key's approvals of one day.
+    non-failed approvals is zero.  Groups are one key's approvals of one day,
+    taken by (ts, decision_id), or by decision_id alone when ``by_arrival``.
     """
     rows = checked_approvals(decisions, policy)
     summary = reply_summary(replies)
     valid = rows.filter(F.col("guard").isNull()).join(summary, "decision_id", "left")
     failed = F.col("ok").isNull() & F.col("errors").isNotNull()
-    w = Window.partitionBy(*KEY).orderBy("ts", "decision_id").rowsBetween(Window.unboundedPreceding, -1)
+    order = ["decision_id"] if by_arrival else ["ts", "decision_id"]
+    w = Window.partitionBy(*KEY).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     chained = valid.withColumn("_held_before", F.coalesce(F.sum(F.when(~failed, 1).otherwise(0)).over(w), F.lit(0)))
     chained = chained.withColumn(
         "attempt", F.sum(F.lit(1)).over(w.rowsBetween(Window.unboundedPreceding, 0))
@@ -243,3 +246,19 @@ def write_back_loop(decisions: DataFrame, replies: DataFrame, policy: Policy = P
         "decision_id", "ts", "store_id", "item_id", "discount_pct", "status", "attempt", "condition_record",
         "valid_from", "valid_to", "erp_status", "confirmed_record", "error_text",
     )
+
+
+def open_issues(loop: DataFrame) -> DataFrame:
+    """Store, item and day whose approvals were all blocked or failed, with the latest one's issue.
+
+    ``loop`` is the result of ``write_back_loop``.  Invalid approvals don't count.
+    """
+    rows = loop.withColumn("issue", F.coalesce("erp_status", "status")).filter(F.col("issue") != "invalid")
+    settled = F.count(F.when(~F.col("issue").isin("manager_approval_required", "failed"), 1))
+    keys = rows.groupBy("store_id", "item_id", F.to_date("ts").alias("day")).agg(
+        F.max(F.struct("decision_id", "issue", "discount_pct", "error_text")).alias("last"),
+        F.count(F.lit(1)).alias("requests"), F.min("ts").alias("waiting_since"), settled.alias("settled"),
+    )
+    return keys.filter(F.col("settled") == 0).select(
+        "store_id", "item_id", "day", "last.issue", "last.discount_pct", "last.error_text", "requests", "waiting_since"
+    )

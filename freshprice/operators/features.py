@@ -50,6 +50,35 @@ def training_frame(features: DataFrame, keep: list[str] | None = None) -> DataFr
     return features.select(*cols, *(keep or []))
 
 
+def _by_feature(rows: DataFrame) -> DataFrame:
+    """A row per feature and row of ``rows``: ``feature`` and its ``value``, null for NaN."""
+    values = {f: F.col(f).cast("double") for f in FEATURES}
+    pairs = [F.struct(F.lit(f).alias("feature"), F.when(~F.isnan(v), v).alias("value")) for f, v in values.items()]
+    return rows.select(F.inline(F.array(*pairs)))
+
+
+def skew(learned: DataFrame, priced: DataFrame) -> DataFrame:
+    """Per feature: counts, missing values, mean and range on both sides, and the share of priced
+    values outside the learned range."""
+    value = F.col("value")
+
+    def described(side: str) -> list[Column]:
+        return [
+            F.count("value").alias(f"{side}_n"), F.count(F.when(value.isNull(), 1)).alias(f"{side}_missing"),
+            F.avg("value").alias(f"{side}_mean"), F.min("value").alias(f"{side}_min"), F.max("value").alias(f"{side}_max"),
+        ]
+
+    every = learned.sparkSession.createDataFrame([(f,) for f in FEATURES], "feature string")
+    train = every.join(_by_feature(learned).groupBy("feature").agg(*described("train")), "feature", "left")
+    outside = (value < F.col("train_min")) | (value > F.col("train_max"))
+    scored = _by_feature(priced).join(F.broadcast(train), "feature").groupBy("feature").agg(
+        *described("scored"), F.avg(outside.cast("double")).alias("outside_share")
+    )
+    return train.join(scored, "feature", "left").na.fill(0, ["train_n", "train_missing", "scored_n", "scored_missing"]).select(
+        "feature", *(f"{side}_{c}" for side in ("train", "scored") for c in ("n", "missing", "mean", "min", "max")), "outside_share"
+    )
+
+
 def require_rows(df: DataFrame, what: str) -> DataFrame:
     if df.isEmpty():
         raise ValueError(f"{what} is empty")

@@ -62,6 +62,11 @@ def decision_write_back(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def manager_worklist(spark: SparkSession, root: str) -> DataFrame:
+    """Markdowns a manager must act on: blocked for their size, or failed in the ERP and not mended since."""
+    return d.open_issues(d.write_back_loop(tables.decisions(spark, root), tables.replies(spark, root), by_arrival=True))
+
+
 def markdown_sell_through(spark: SparkSession, root: str, window_hours: int = 24) -> DataFrame:
     """Per store and day: queued markdowns, ERP confirmations and the units sold in the
     ``window_hours`` after each approval."""

@@ -191,26 +191,23 @@ def daily_sold_items_approx(spark: SparkSession, root: str) -> DataFrame:
 
     Groups here are store-days, which are many and each of modest cardinality,
     so the counts are exact two-level aggregations: shipping the distinct
-    (store, day, value) triples costs less than a dense sketch per group and
+    (store, day, value) rows costs less than a dense sketch per group and
     map partition, and the error is zero, inside any tolerance.
     """
     lines = tables.pos_lines(spark, root).select(
         "store_id", F.to_date("sold_at").alias("day"), "item_id", "receipt_id", "line_no"
     )
     key = ["store_id", "day"]
-    unique = lines.dropDuplicates(["receipt_id", "line_no"]).persist()
-    counted = unique.groupBy(*key).agg(F.count(F.lit(1)).alias("lines"))
-
-    def distinct(col: str, name: str) -> DataFrame:
-        pairs = unique.filter(F.col(col).isNotNull()).select(*key, col).distinct()
-        return pairs.groupBy(*key).agg(F.count(F.lit(1)).alias(name))
-
-    out = counted.join(distinct("item_id", "items_approx"), key, "left").join(
-        distinct("receipt_id", "receipts_approx"), key, "left"
+    unique = lines.dropDuplicates(["receipt_id", "line_no"])
+    # Both columns are counted in one pass: each line gives a row per column.
+    named = [F.struct(F.lit(c).alias("of"), F.col(c).cast("string").alias("value")) for c in ("item_id", "receipt_id")]
+    values = unique.select(*key, F.inline(F.array(*named))).groupBy(*key, "of", "value").agg(F.count(F.lit(1)).alias("n"))
+    item = F.col("of") == "item_id"
+    return values.groupBy(*key).agg(
+        F.count(F.when(item, F.col("value"))).alias("items_approx"),
+        F.count(F.when(~item, F.col("value"))).alias("receipts_approx"),
+        F.sum(F.when(item, F.col("n"))).alias("lines"),
     )
-    zero = F.lit(0).cast("long")
-    return out.select(*key, F.coalesce("items_approx", zero).alias("items_approx"),
-                      F.coalesce("receipts_approx", zero).alias("receipts_approx"), "lines")
 
 
 def expiry_quarantine(spark: SparkSession, root: str) -> DataFrame:

@@ -340,16 +340,53 @@ def holdout_metrics(spark: SparkSession, root: str) -> DataFrame:
     data = holdout_split(frame_of(spark, root)).persist()
     train, test = data.filter(~F.col("holdout")), data.filter(F.col("holdout"))
     risk = mdl.fit_risk(train)
-    disc = mdl.fit_discount(train, risk)
+    values = {"n_train": train.count(), "n_test": test.count(), **_test_values(test, risk, mdl.fit_discount(train, risk))}
+    data.unpersist()
+    return _one_row(spark, values, HOLDOUT_SCHEMA)
+
+
+def _test_values(test: DataFrame, risk: PipelineModel, disc: PipelineModel) -> dict:
+    """ROC-AUC of the risk model and MAE of the discount model on held-out rows."""
     scored = mdl.score(test, risk, disc).persist()
     auc = m.roc_auc(scored.select(F.col("expiry_label").alias("label"), F.col("expiry_risk").alias("score")), "score")
     mae = scored.filter(F.col("discount_label").isNotNull()).agg(
         F.avg(F.abs(F.col("model_discount") - F.col("discount_label")))
     ).first()[0]
-    values = {"n_train": train.count(), "n_test": test.count(), "roc_auc": auc, "mae": mae}
     scored.unpersist()
+    return {"roc_auc": auc, "mae": mae}
+
+
+PROMOTION_SCHEMA = StructType([
+    StructField("model", StringType()), StructField("metric", StringType()), StructField("current_value", DoubleType()),
+    StructField("new_value", DoubleType()), StructField("promoted", BooleanType()),
+])
+
+
+def model_promotion(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Retrain both models on 80 percent of items; they replace the saved pair only if neither does
+    worse than its predecessor on the other items and one does better, or if no pair was saved."""
+    location = location or model_location(spark, root)
+    data = holdout_split(frame_of(spark, root)).persist()
+    train, test = data.filter(~F.col("holdout")), data.filter(F.col("holdout"))
+    risk = mdl.fit_risk(train)
+    disc = mdl.fit_discount(train, risk)
+    new, current = _test_values(test, risk, disc), {}
+    if all(mdl.models_present(spark, location).values()):
+        current = _test_values(test, *mdl.load_models(location))
+
+    def gain(metric: str, sign: int) -> float:
+        values = new[metric], current[metric]
+        change = 0.0 if None in values else sign * (values[0] - values[1])
+        return change if abs(change) > 1e-9 else 0.0
+
+    gains = [gain("roc_auc", 1), gain("mae", -1)] if current else [1.0]
+    promoted = min(gains) >= 0 and max(gains) > 0
+    if promoted:
+        mdl.save_models(risk, disc, location)
     data.unpersist()
-    return _one_row(spark, values, HOLDOUT_SCHEMA)
+    rows = [(model, metric, current.get(metric), new[metric], promoted)
+            for model, metric in (("risk", "roc_auc"), ("discount", "mae"))]
+    return spark.createDataFrame(rows, PROMOTION_SCHEMA)
 
 
 def model_markdowns(spark: SparkSession, root: str, as_of=None, location: str | None = None) -> DataFrame:
@@ -358,13 +395,25 @@ def model_markdowns(spark: SparkSession, root: str, as_of=None, location: str |
     return overwrite_table(out, table_path(spark, root, "model_recommendations")).select(*RECOMMENDATION_COLUMNS)
 
 
-def model_markdowns_frame(spark: SparkSession, root: str, as_of=None, location: str | None = None) -> DataFrame:
-    risk, disc = _models(spark, root, location)
+def _priced_rows(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """The ledger rows that the models price, with their six features."""
     ledger = ledger_frame(spark, root, as_of).filter(F.col("shelf_life_hours") < POLICY.horizon_hours)
-    rows = ledger.withColumn("price_history_mean", F.col("price_history_7d")).withColumn(
+    return ledger.withColumn("price_history_mean", F.col("price_history_7d")).withColumn(
         "hour_of_day", F.col("hour_of_day").cast("double")
     ).withColumn("inventory_age_days", F.col("inventory_age_days").cast("double"))
-    scored = mdl.score(rows, risk, disc)
+
+
+def feature_skew(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """The six features as the models learn them and as the ledger gives them for pricing.
+
+    A feature whose priced values lie mostly outside the learned range is defined differently there.
+    """
+    return feat.skew(frame_of(spark, root), _priced_rows(spark, root, as_of))
+
+
+def model_markdowns_frame(spark: SparkSession, root: str, as_of=None, location: str | None = None) -> DataFrame:
+    risk, disc = _models(spark, root, location)
+    scored = mdl.score(_priced_rows(spark, root, as_of), risk, disc)
     d = F.col("model_discount")
     out = scored.select(
         "item_id", "store_id", "uom", "current_price", "stock",
@@ -433,7 +482,11 @@ FEEDBACK_SCHEMA = StructType([
 def feedback_retraining(spark: SparkSession, root: str, location: str | None = None,
                         window_hours: int = 24) -> DataFrame:
     """Weight items by units sold after their markdowns were approved, retrain, and promote
-    the retrained models only when their held-out discount MAE beats the current recipe's."""
+    the retrained models only when their held-out discount MAE beats that of the models in use.
+
+    Those are the saved ones, which may have learned from held-out items and so are judged kindly;
+    where none are saved, models trained without the weights stand in.
+    """
     location = location or model_location(spark, root)
     approvals = dec_ops.process_approvals(tables.decisions(spark, root))
     per_approval = units_after_approvals(approvals, tables.pos_lines(spark, root), window_hours)
@@ -449,8 +502,12 @@ def feedback_retraining(spark: SparkSession, root: str, location: str | None = N
         s = mdl.score(test.filter(F.col("discount_label").isNotNull()), risk, disc)
         return s.agg(F.avg(F.abs(F.col("model_discount") - F.col("discount_label")))).first()[0]
 
-    base_risk = mdl.fit_risk(train)
-    current = holdout_mae(base_risk, mdl.fit_discount(train, base_risk))
+    if all(mdl.models_present(spark, location).values()):
+        used_risk, used_disc = mdl.load_models(location)
+    else:
+        used_risk = mdl.fit_risk(train)
+        used_disc = mdl.fit_discount(train, used_risk)
+    current = holdout_mae(used_risk, used_disc)
     cand_risk = mdl.fit_risk(train, weight="weight")
     candidate = holdout_mae(cand_risk, mdl.fit_discount(train, cand_risk, weight="weight"))
     promoted = current is not None and candidate is not None and candidate < current

@@ -645,3 +645,24 @@ SELECT store_id, count(*) AS rows, count(DISTINCT item_id) AS items, sum(stock):
        count(*) FILTER (WHERE latest_price IS NULL) AS unpriced_rows
 FROM x LEFT JOIN latest USING (item_id, store_id) GROUP BY store_id
 """
+
+
+def _feature_values(table: str) -> str:
+    """SQL for a row per feature and row of ``table``, with null for NaN."""
+    names = ("inventory_age_days", "stock_pressure", "hour_of_day", "sales_velocity_7d", "weather_signal", "price_history_mean")
+    return " UNION ALL ".join(
+        f"SELECT '{n}' AS feature, CASE WHEN NOT isnan({n}::DOUBLE) THEN {n}::DOUBLE END AS v FROM {table}" for n in names
+    )
+
+
+FEATURE_SKEW_SQL = f"""
+WITH learned AS ({TRAINING_FRAME_SQL}),
+priced AS (SELECT *, price_history_7d AS price_history_mean FROM ({FRESHNESS_LEDGER_SQL}) WHERE shelf_life_hours < 96),
+t AS (SELECT feature, count(v) AS train_n, count(*) - count(v) AS train_missing, avg(v) AS train_mean,
+             min(v) AS train_min, max(v) AS train_max
+      FROM ({_feature_values("learned")}) GROUP BY feature),
+s AS (SELECT feature, count(v) AS scored_n, count(*) - count(v) AS scored_missing, avg(v) AS scored_mean,
+             min(v) AS scored_min, max(v) AS scored_max, avg((v < train_min OR v > train_max)::INT) AS outside_share
+      FROM ({_feature_values("priced")}) JOIN t USING (feature) GROUP BY feature)
+SELECT * FROM t JOIN s USING (feature)
+"""

@@ -10,6 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Stands for an empty text in folder names; Spark would read the empty one back as null.
+EMPTY = "_"
+
+
+def name_empty(df: DataFrame, column: str) -> DataFrame:
+    """``df`` with empty texts of a partition column replaced, before it is written."""
+    return df.withColumn(column, F.when(F.col(column) == "", EMPTY).otherwise(F.col(column)))
+
+
+def restore_empty(df: DataFrame, column: str) -> DataFrame:
+    """``df`` as it was before ``name_empty``."""
+    return df.withColumn(column, F.when(F.col(column) == EMPTY, "").otherwise(F.col(column)))
+
+
 def overwrite_table(df: DataFrame, path: str) -> DataFrame:
     """Replace the whole table at ``path`` with ``df``."""
     df.write.mode("overwrite").parquet(path)

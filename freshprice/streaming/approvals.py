@@ -37,7 +37,7 @@ def _decide_batch(batch: DataFrame, taken: DataFrame | None) -> DataFrame:
     )
 
 
-def approval_writer(out_path: str, accepted_path: str):
+def approval_writer(out_path: str, accepted_path: str, released_path: str | None = None):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
@@ -49,6 +49,8 @@ def approval_writer(out_path: str, accepted_path: str):
                 spark.read.schema(ACCEPTED_SCHEMA).parquet(accepted_path)
                 .filter(F.col("day").isin(days) & (F.col("batch") < batch_id))
             )
+            if released_path and exists(spark, released_path):
+                taken = taken.join(spark.read.parquet(released_path).select("decision_id"), "decision_id", "left_anti")
         decided = _decide_batch(batch, taken).persist()
         decided.write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
         (
@@ -63,11 +65,13 @@ def approval_writer(out_path: str, accepted_path: str):
 
 
 def process_approval_stream(spark: SparkSession, root: str, out_path: str, accepted_path: str,
-                            checkpoint: str, max_files: int | None = None) -> None:
+                            checkpoint: str, max_files: int | None = None,
+                            released_path: str | None = None) -> None:
+    """Decide new approvals; accepted decisions named in ``released_path`` no longer hold their key."""
     stream = read_stream(spark, root, "decisions", max_files)
     query = (
         stream.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(approval_writer(out_path, accepted_path))
+        .foreachBatch(approval_writer(out_path, accepted_path, released_path))
         .trigger(availableNow=True)
         .start()
     )

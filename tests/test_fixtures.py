@@ -301,13 +301,38 @@ def test_item_only_key_keeps_one_approval_per_item(spark):
     assert by_item == {1: "zmkd_queued", 2: "already_applied"}
 
 
-def test_single_store_queue_filter_reaches_the_scan(spark, sf001):
+def test_queue_of_one_store_ranks_only_that_store(spark, sf001, monkeypatch):
     from freshprice.plans import stores
 
-    one = stores.store_queue(spark, sf001, store="BE02")
-    plan = one._jdf.queryExecution().executedPlan().toString()
-    assert "BE02" in plan
-    assert {r["store_id"] for r in one.collect()} <= {"BE02"}
+    every = stores.store_queue(spark, sf001).collect()
+    store = every[0]["store_id"]
+    ranked, rank = [], queue.rank_within
+    monkeypatch.setattr(queue, "rank_within", lambda rows, *rest: ranked.append(rows) or rank(rows, *rest))
+    one = stores.store_queue(spark, sf001, store=store).collect()
+    assert sorted(map(str, one)) == sorted(str(r) for r in every if r["store_id"] == store)
+    assert {r["store_id"] for r in ranked[0].collect()} == {store}
+
+
+def test_work_queue_holds_all_pending_items(spark, sf001):
+    from freshprice.plans import stores
+
+    def keys(df):
+        return sorted((r["store_id"], r["position"]) for r in df.collect())
+
+    assert keys(stores.store_work_queue(spark, sf001)) == keys(stores.pending_items(spark, sf001))
+
+
+def test_manager_worklist_drops_settled_keys(spark):
+    def approve(i, item, share):
+        return i, AS_OF + dt.timedelta(minutes=i), "approve", item, "BE01", D(share), False, None
+
+    rows = [approve(1, "A", "0.55"), approve(2, "A", "0.30"), approve(3, "B", "0.30"), approve(4, "B", "0.20"),
+            approve(5, "C", "0.30")]
+    # Made-up replies of the ERP.
+    replies = [(2, None, [("E", "V1", "001", "no price")]), (3, None, [("E", "V1", "001", "no price")]), (4, "12", [])]
+    loop = dec.write_back_loop(spark.createDataFrame(rows, DECISIONS), spark.createDataFrame(replies, REPLIES), by_arrival=True)
+    found = [r.asDict() for r in dec.open_issues(loop).collect()]
+    assert [(r["item_id"], r["issue"], r["discount_pct"], r["requests"]) for r in found] == [("A", "failed", D("0.3000"), 2)]
 
 
 def test_duplicate_count_tells_nulls_apart(spark):

@@ -8,8 +8,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from freshprice.operators import metrics
-from freshprice.plans import modeling
+from freshprice.operators import metrics, models
+from freshprice.plans import modeling, refresh
 from freshprice.plans import reference_sql as sql
 
 from tests.helpers import assert_same_rows, duckdb_rows
@@ -19,6 +19,7 @@ CASES = [
     (modeling.label_profile, sql.LABEL_PROFILE_SQL),
     (modeling.intraday_markdown, sql.INTRADAY_MARKDOWN_SQL),
     (modeling.rule_risk_metrics, sql.RULE_RISK_METRICS_SQL),
+    (modeling.feature_skew, sql.FEATURE_SKEW_SQL),
 ]
 
 
@@ -66,9 +67,8 @@ def test_risk_training_beats_constant_and_reloads(spark, sf001, model_dir):
     assert 0.0 <= r["risk_min"] <= r["risk_max"] <= 1.0
     frame = modeling.frame_of(spark, sf001)
     reloaded = PipelineModel.load(f"{model_dir}/risk")
-    a = mdl.add_risk(frame, reloaded).select("item_id", "expiry_risk").collect()
-    b = mdl.add_risk(frame, reloaded).select("item_id", "expiry_risk").collect()
-    assert sorted(a) == sorted(b)
+    risks = [row["expiry_risk"] for row in mdl.add_risk(frame, reloaded).collect()]
+    assert (min(risks), max(risks)) == pytest.approx((r["risk_min"], r["risk_max"]))
 
 
 def test_discount_training_beats_constant(spark, sf001, model_dir):
@@ -130,3 +130,46 @@ def test_model_queue_cards_follow_scoring(spark, sf001):
         assert c["position"] == s["position"] and c["rec"]["discount_pct"] == s["discount_pct"]
         assert c["rec"]["recommended"] and c["rec"]["expiry_risk"] == s["expiry_risk"]
         assert c["item"]["name_fr"] is not None
+
+
+def test_evaluation_repeats_the_cross_validations(spark, sf0001):
+    found = {(r["model"], r["metric"]): r["value"] for r in modeling.model_evaluation(spark, sf0001, k=2).collect()}
+    risk = modeling.risk_cross_validation(spark, sf0001, k=2).first()
+    disc = modeling.discount_cross_validation(spark, sf0001, k=2).first()
+    for name in ("n_rows", "precision", "recall", "roc_auc"):
+        assert found["risk", name] == pytest.approx(risk[name])
+    for name in ("n_rows", "mae", "rmse"):
+        assert found["discount", name] == pytest.approx(disc[name])
+
+
+def test_new_models_replace_the_saved_pair_only_if_better(spark, sf0001):
+    location = tempfile.mkdtemp(prefix="freshprice-promotion-")
+    first, again = (modeling.model_promotion(spark, sf0001, location).collect() for _ in range(2))
+    assert all(r["promoted"] and r["current_value"] is None for r in first)
+    assert not any(r["promoted"] for r in again)
+    held_out = modeling.holdout_metrics(spark, sf0001).first()
+    assert held_out["n_train"] + held_out["n_test"] == modeling.frame_of(spark, sf0001).count()
+    values = {r["metric"]: r["current_value"] for r in again}
+    assert (values["roc_auc"], values["mae"]) == pytest.approx((held_out["roc_auc"], held_out["mae"]))
+
+
+def test_feedback_keeps_better_saved_models(spark, sf0001):
+    location = tempfile.mkdtemp(prefix="freshprice-feedback-")
+    frame = modeling.frame_of(spark, sf0001)
+    # Deep trees that have seen every item can't be beaten on some of them.
+    params = models.TreeParams(trees=30, depth=6, learning_rate=0.3)
+    risk = models.fit_risk(frame, params)
+    models.save_models(risk, models.fit_discount(frame, risk, params), location)
+    found = modeling.feedback_retraining(spark, sf0001, location).first()
+    assert found["current_mae"] < found["candidate_mae"] and not found["promoted"]
+
+
+def test_model_markdowns_price_the_ledger(spark, sf0001):
+    location = tempfile.mkdtemp(prefix="freshprice-markdowns-")
+    rows = modeling.model_markdowns(spark, sf0001, location=location).collect()
+    ledger = refresh.freshness_ledger_job(spark, sf0001).filter("shelf_life_hours < 96").collect()
+    assert sorted((r["item_id"], r["store_id"], str(r["uom"])) for r in rows) == sorted(
+        (r["item_id"], r["store_id"], str(r["uom"])) for r in ledger)
+    for r in rows:
+        assert 0 <= r["discount_pct"] <= 0.5 and r["recommended_price"] <= r["current_price"]
+        assert r["recommended"] == (r["discount_pct"] >= 0.05)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
+from decimal import Decimal
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -13,8 +15,9 @@ from pyspark.sql import functions as F
 from freshprice.operators.feedback import units_after_approvals
 from freshprice.operators.queue import text_columns
 from freshprice.operators.uploads import classify_lines, price_lines
-from freshprice.plans import audits, signals, streams
+from freshprice.plans import audits, signals, stores, streams
 from freshprice.session import table_path
+from freshprice.sources.schemas import DECISIONS, REPLIES
 from freshprice.sources.upload_files import read_upload_files
 
 
@@ -105,3 +108,38 @@ def test_upload_file_with_many_columns_quoted_breaks_and_encoded_store(spark, wo
     open(os.path.join(folder, "empty.csv"), "w").close()
     with pytest.raises(ValueError):
         read_upload_files(spark, workdir)
+
+
+def test_new_upload_file_replaces_only_its_own_store(spark, workdir):
+    feed, out = os.path.join(workdir, "upload_rows.parquet"), os.path.join(workdir, "uploads")
+    _upload(spark).unionByName(_upload(spark, store_id="--", file_name="b.csv")).write.parquet(feed)
+
+    def ingest():
+        found = stores.store_upload_ingest(spark, workdir, out).collect()
+        return {(r["store_id"], r["file_name"]) for r in found}, set(glob.glob(f"{out}/*/store_id=_/*.parquet"))
+
+    first, files = ingest()
+    assert first == {("BE01", "a.csv"), ("", "b.csv")} and files
+    _upload(spark, file_name="c.csv").write.mode("append").parquet(feed)
+    assert ingest() == ({("BE01", "c.csv"), ("", "b.csv")}, files)
+    streamed = streams.upload_stream(spark, workdir, os.path.join(workdir, "streams")).collect()
+    assert {(r["store_id"], r["file_name"]) for r in streamed} == {("BE01", "c.csv"), ("", "b.csv")}
+
+
+@pytest.mark.parametrize("again, status", [(True, "zmkd_queued"), (False, "already_applied")])
+def test_key_whose_record_failed_can_be_approved_again(spark, workdir, again, status):
+    base = os.path.join(workdir, "streams")
+
+    def approve(number):
+        row = (number, dt.datetime(2026, 5, 19, 10, number), "approve", "7", "BE01", Decimal("0.3"), None, None)
+        feed = os.path.join(workdir, "decisions.parquet")
+        spark.createDataFrame([row], DECISIONS).coalesce(1).write.mode("append").parquet(feed)
+        found = streams.approval_stream(spark, workdir, base, reapprove=again).collect()
+        return {r["decision_id"]: r["status"] for r in found}
+
+    assert approve(1) == {1: "zmkd_queued"}
+    # A made-up reply of the ERP.
+    failed = [(1, None, [("E", "V1", "001", "no price")])]
+    spark.createDataFrame(failed, REPLIES).write.parquet(os.path.join(workdir, "replies.parquet"))
+    streams.reply_stream(spark, workdir, base)
+    assert approve(2) == {1: "zmkd_queued", 2: status}
