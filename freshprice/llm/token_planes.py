@@ -13,7 +13,8 @@ A token store is a folder with two Parquet tables:
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+import struct
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,8 @@ from tokenizers import Tokenizer
 
 BLOCK = 65_536
 CHUNK = 1_048_576
-CACHE_WORDS = 600_000
+# Words and pieces that a task remembers, at about 150 bytes each.
+CACHE_WORDS = 1_500_000
 
 # Words of these characters alone are split by the pattern below just as the tokenizer splits them.
 _PLAIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
@@ -39,6 +41,18 @@ def _byte_letters() -> dict[int, int]:
     return {b: b for b in own} | {b: 256 + i for i, b in enumerate(rest)}
 
 
+class _Memo(dict):
+    """Keeps what ``make`` returns for each key asked for."""
+
+    def __init__(self, make: Callable):
+        super().__init__()
+        self._make = make
+
+    def __missing__(self, key):
+        value = self[key] = self._make(key)
+        return value
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of words it has met.
 
@@ -50,24 +64,19 @@ class WordEncoder:
         self._whole = Tokenizer.from_file(path)
         self._model = self._whole.model
         self._letters = _byte_letters()
-        self._words: dict[bytes, bytes] = {}
-        self._pieces: dict[str, bytes] = {}
+        self._words = _Memo(self._word)
+        self._pieces = _Memo(self._piece)
 
     def _piece(self, piece: str) -> bytes:
-        letters = piece.encode().decode("latin-1").translate(self._letters)
-        return np.array([t.id for t in self._model.tokenize(letters)], "<u4").tobytes()
+        letters = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self._letters)
+        ids = [token.id for token in self._model.tokenize(letters)]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _word(self, word: bytes) -> bytes:
         text = word.decode()
         if not _PLAIN.fullmatch(text) or "<|" in text:
             return np.array(self._whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        found = []
-        for piece in _PIECE.findall(text.lower()):
-            ids = self._pieces.get(piece)
-            if ids is None:
-                ids = self._pieces[piece] = self._piece(piece)
-            found.append(ids)
-        return b"".join(found)
+        return b"".join(map(self._pieces.__getitem__, _PIECE.findall(text.lower())))
 
     def encode(self, text: str | None) -> bytes:
         """Ids of the text as little-endian unsigned 32-bit integers."""
@@ -75,10 +84,7 @@ class WordEncoder:
             self._words.clear()
             self._pieces.clear()
         words = text.encode("utf-8", "replace").split() if text else []
-        known = self._words
-        for word in set(words).difference(known):
-            known[word] = self._word(word)
-        return b"".join(map(known.__getitem__, words))
+        return b"".join(map(self._words.__getitem__, words))
 
 
 def pack(ids: np.ndarray) -> tuple[bytes, list[int]]:
