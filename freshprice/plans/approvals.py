@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from freshprice.operators import decisions as d
 from freshprice.operators.feedback import units_after_approvals
+from freshprice.operators.till_prices import price_variance
 from freshprice.session import table_path
 from freshprice.sources import tables
 from freshprice.sources.sinks import append_new, overwrite_table
@@ -67,6 +68,14 @@ def manager_worklist(spark: SparkSession, root: str) -> DataFrame:
     return d.open_issues(d.write_back_loop(tables.decisions(spark, root), tables.replies(spark, root), by_arrival=True))
 
 
+def till_price_variance(spark: SparkSession, root: str) -> DataFrame:
+    """Per store and day, the revenue tills gave up against base prices and the part of it that
+    confirmed markdowns explain."""
+    approvals = approvals_frame(spark, root)
+    reconciled = d.reconcile(approvals, tables.replies(spark, root))
+    return price_variance(tables.pos_lines(spark, root), tables.price_conditions(spark, root), approvals, reconciled)
+
+
 def markdown_sell_through(spark: SparkSession, root: str, window_hours: int = 24) -> DataFrame:
     """Per store and day: queued markdowns, ERP confirmations and the units sold in the
     ``window_hours`` after each approval."""

@@ -632,6 +632,28 @@ SELECT q.store_id, q.day, count(*) AS markdowns, count(*) FILTER (WHERE rc.statu
 FROM q LEFT JOIN u USING (decision_id) LEFT JOIN rc USING (decision_id) GROUP BY 1, 2
 """
 
+TILL_PRICE_VARIANCE_SQL = f"""
+WITH ap AS ({APPROVAL_PROCESSING_SQL}),
+m AS (SELECT ap.store_id, ap.item_id, ap.ts, ap.valid_to FROM ap JOIN ({REPLY_RECONCILIATION_SQL}) rc USING (decision_id)
+      WHERE rc.status = 'confirmed'),
+p AS (SELECT DISTINCT ON (receipt_id, line_no) *, (sold_at AT TIME ZONE 'UTC')::DATE AS day FROM pos_lines
+      WHERE item_id IS NOT NULL AND quantity IS NOT NULL AND unit_price IS NOT NULL),
+b AS (SELECT *, {_strict_iso('_batch_date')} AS bd FROM price_conditions WHERE KSCHL = 'PR00' AND KBETR IS NOT NULL),
+days AS (SELECT DISTINCT store_id, item_id, day FROM p),
+eff AS (SELECT store_id, item_id, day, KBETR AS price FROM (
+            SELECT days.*, b.KBETR, row_number() OVER (PARTITION BY store_id, item_id, day ORDER BY bd DESC,
+                   KNUMV DESC NULLS LAST, KPOSN DESC NULLS LAST, STUNR DESC NULLS LAST, ZAEHK DESC NULLS LAST, KBETR DESC) AS rn
+            FROM days JOIN b ON b.MATNR = item_id AND b.WERKS = store_id AND bd <= day) WHERE rn = 1),
+x AS (SELECT p.store_id, p.day, price, quantity * unit_price AS paid, quantity * (price - unit_price) AS gap,
+             EXISTS (SELECT 1 FROM m WHERE m.store_id = p.store_id AND m.item_id = p.item_id AND m.ts <= p.sold_at
+                                       AND m.valid_to >= p.day) AS marked
+      FROM p LEFT JOIN eff ON eff.store_id = p.store_id AND eff.item_id = p.item_id AND eff.day = p.day)
+SELECT store_id, day, count(*) AS n_lines, count(*) FILTER (WHERE price IS NULL) AS no_base_price,
+       coalesce(sum(paid) FILTER (WHERE price IS NOT NULL), 0) AS revenue, coalesce(sum(gap), 0) AS price_variance,
+       coalesce(sum(gap) FILTER (WHERE marked), 0) AS approved_variance
+FROM x GROUP BY 1, 2
+"""
+
 WRITE_OFF_VALUE_SQL = f"""
 WITH x AS ({EXPIRED_ON_SHELF_SQL}),
 base AS (SELECT *, {_strict_iso('_batch_date')} AS bd FROM price_conditions WHERE KSCHL = 'PR00'),

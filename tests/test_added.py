@@ -14,7 +14,8 @@ from tests.helpers import assert_same_rows
     (audits.expiry_quarantine, sql.EXPIRY_QUARANTINE_SQL),
     (approvals.markdown_sell_through, sql.MARKDOWN_SELL_THROUGH_SQL),
     (audits.write_off_value, sql.WRITE_OFF_VALUE_SQL),
-], ids=["expiry_quarantine", "markdown_sell_through", "write_off_value"])
+    (approvals.till_price_variance, sql.TILL_PRICE_VARIANCE_SQL),
+], ids=["expiry_quarantine", "markdown_sell_through", "write_off_value", "till_price_variance"])
 def test_job_matches_sql(spark, sf001, job, query):
     assert_same_rows(job(spark, sf001), sf001, query)
 
