@@ -4,6 +4,10 @@ Texts are read as their words in lower case with one space between them and a li
 A trie holds how often each byte followed each context of up to ``ORDER`` bytes in the training
 texts.  A byte is predicted from the longest known context; if it never followed that one, an escape
 is paid and the next shorter context decides among the bytes that the longer one didn't exclude.
+
+The price of a byte depends only on itself and the ``ORDER`` bytes before it, together a gram.  All
+grams are priced once, in parts of the trie that share a context.  The frequent ones are known on every
+executor, the others are looked up by a join.
 """
 
 from __future__ import annotations
@@ -17,18 +21,22 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from freshprice.llm.tables import small_side
 from freshprice.llm.text import mix64, word_bytes
 from freshprice.session import materialize
 
 ORDER = 5
-# A context-and-byte pair enters the trie if it makes up at least 1 / MOST_NODES of all bytes, so an
-# order never has more than MOST_NODES of them; in small corpora all pairs enter.
-MOST_NODES = 1 << 20
+# Orders below this one are held whole by every part of the trie: at most 2 ** (8 * SHARED) nodes.
+SHARED = 3
+# Grams that make up at least 1 / MOST_GRAMS of all bytes are priced on every executor.
+MOST_GRAMS = 1 << 22
 # Likewise words of at least 1 / MOST_WORDS of all tokens are counted on every executor.
 MOST_WORDS = 1 << 17
 # Counts are passed on when a task holds so many distinct words or so many bytes.
 HELD_WORDS = 400_000
 HELD_BYTES = 8_000_000
+# A part of the trie is priced when a task holds so many grams.
+HELD_GRAMS = 1_000_000
 
 END = b""
 _PAD = b"\n" * ORDER
@@ -49,40 +57,50 @@ def _grams(texts: list[bytes]) -> np.ndarray:
     return keys[wanted]
 
 
-def count_corpus(documents: DataFrame) -> DataFrame:
-    """Counts over whole texts: ``word`` or ``gram`` (the other is null) and its ``count``.
+def count_corpus(documents: DataFrame, training: Column) -> DataFrame:
+    """Counts over whole texts: ``word`` or ``gram`` (the other is null), its ``count`` in training
+    texts, and how often it was ``seen`` in all.
 
-    The word "" is the end of a text.
+    Words are only counted in training texts, grams everywhere.  The word "" is the end of a text.
     """
 
-    def flush(words: Counter, grams: list[np.ndarray]) -> Iterator[pd.DataFrame]:
+    def flush(words: Counter, grams: dict[bool, list[np.ndarray]]) -> Iterator[pd.DataFrame]:
         none = pd.array([None] * len(words), "Int64")
-        yield pd.DataFrame({"word": list(words), "gram": none, "count": list(words.values())})
-        keys, counts = np.unique(np.concatenate(grams), return_counts=True)
-        for start in range(0, len(keys), HELD_WORDS):
-            part = slice(start, start + HELD_WORDS)
-            yield pd.DataFrame({"word": None, "gram": keys[part].astype(np.int64), "count": counts[part]})
+        yield pd.DataFrame({"word": list(words), "gram": none, "count": list(words.values()), "trained": True})
+        for trained, found in grams.items():
+            keys, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *found]), return_counts=True)
+            for start in range(0, len(keys), HELD_WORDS):
+                part = slice(start, start + HELD_WORDS)
+                yield pd.DataFrame(
+                    {"word": None, "gram": keys[part].astype(np.int64), "count": counts[part], "trained": trained}
+                )
 
     def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, grams, held = Counter(), [], 0
+        words, grams, held = Counter(), {True: [], False: []}, 0
         for part in parts:
             for start in range(0, len(part), 200):
-                texts = []
-                for text in part["text"].iloc[start : start + 200]:
+                piece = part.iloc[start : start + 200]
+                texts = {True: [], False: []}
+                for text, trained in zip(piece["text"], piece["trained"]):
                     found = word_bytes(text)
-                    words.update(found)
-                    words[END] += 1
-                    texts.append(b" ".join(found))
-                grams.append(_grams(texts))
-                held += len(grams[-1])
+                    if trained:
+                        words.update(found)
+                        words[END] += 1
+                    texts[bool(trained)].append(b" ".join(found))
+                for trained, some in texts.items():
+                    if some:
+                        grams[trained].append(_grams(some))
+                        held += len(grams[trained][-1])
                 if held > HELD_BYTES or len(words) > HELD_WORDS:
                     yield from flush(words, grams)
-                    words, grams, held = Counter(), [], 0
-        if words:
+                    words, grams, held = Counter(), {True: [], False: []}, 0
+        if held:
             yield from flush(words, grams)
 
-    found = documents.select(F.col("text").cast("string")).mapInPandas(run, "word binary, gram bigint, count bigint")
-    return found.groupBy("word", "gram").agg(F.sum("count").alias("count"))
+    texts = documents.select(F.col("text").cast("string"), F.coalesce(training, F.lit(False)).alias("trained"))
+    found = texts.mapInPandas(run, "word binary, gram bigint, count bigint, trained boolean")
+    trained = F.sum(F.when(F.col("trained"), F.col("count")).otherwise(0))
+    return found.groupBy("word", "gram").agg(trained.alias("count"), F.sum("count").alias("seen"))
 
 
 @dataclass
@@ -105,11 +123,18 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 class Trie:
-    """Predicts bytes from counts per order; ``orders[k]`` has the sorted keys and counts of order k."""
+    """Prices grams by how often training texts have them.
+
+    ``keys`` are distinct grams, or their last ``last + 1`` bytes, and ``counts`` their occurrences.
+    ``below`` has the levels of the lowest orders if ``keys`` aren't enough to count those.
+    """
 
-    def __init__(self, orders: list[tuple[np.ndarray, np.ndarray]]):
-        self.levels: list[Level] = []
-        for keys, counts in orders:
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, last: int, below: list[Level] | None = None):
+        self.levels: list[Level] = list(below or [])
+        grams, times = keys, counts
+        for order in range(len(self.levels), last + 1):
+            keys, places = np.unique(grams & np.uint64((1 << 8 * (order + 1)) - 1), return_inverse=True)
+            counts = np.bincount(places, times, len(keys))
             contexts, first = np.unique(keys >> np.uint64(8), return_index=True)
             excluded = np.zeros(len(keys))
             if self.levels:
@@ -118,19 +143,7 @@ class Trie:
                 excluded = np.where(there, below.counts[at], 0) if len(below.keys) else excluded
             sums = [np.add.reduceat(x, first) if len(first) else x for x in (counts, np.ones(len(keys)), excluded)]
             self.levels.append(Level(keys, counts, contexts, *sums))
-        top = self.levels[-1].keys
-        self._bits = max(10, int(len(top)).bit_length() + 1)
-        self._keys = np.full(1 << self._bits, np.iinfo(np.uint64).max, np.uint64)
-        self._values = np.zeros(1 << self._bits, np.float32)
-        known = self._search(top).astype(np.float32)
-        common = np.argsort(self.levels[-1].counts, kind="stable")
-        slots = self._slots(top[common])
-        self._keys[slots], self._values[slots] = top[common], known[common]
-
-    def _slots(self, keys: np.ndarray) -> np.ndarray:
-        return (mix64(keys) >> np.uint64(64 - self._bits)).astype(np.int64)
-
-    def _search(self, grams: np.ndarray) -> np.ndarray:
+    def prices(self, grams: np.ndarray) -> np.ndarray:
         """log10 probability of the last byte of each gram after the bytes before it."""
         out = np.zeros(len(grams))
         open_ = np.arange(len(grams))
@@ -157,30 +170,75 @@ class Trie:
         out[open_] -= np.log10(np.maximum(256 - known_distinct[open_], 1.0))
         return out
 
-    def score(self, texts: list[bytes]) -> np.ndarray:
-        """log10 probability of every text with its end."""
-        if not texts:
-            return np.empty(0)
+
+class PriceList:
+    """Prices of frequent grams, the most frequent last."""
+
+    def __init__(self, grams: np.ndarray, prices: np.ndarray):
+        order = np.argsort(grams)
+        self._grams, self._prices = grams[order], prices[order].astype(np.float32)
+        # Most grams are found in a single step, in a table in which frequent ones replace others.
+        self._bits = max(10, len(grams).bit_length() + 1)
+        self._keys = np.full(1 << self._bits, np.iinfo(np.uint64).max, np.uint64)
+        self._values = np.zeros(1 << self._bits, np.float32)
+        slots = self._slots(grams)
+        self._keys[slots], self._values[slots] = grams, prices
+
+    def _slots(self, grams: np.ndarray) -> np.ndarray:
+        return (mix64(grams) >> np.uint64(64 - self._bits)).astype(np.int64)
+
+    def score(self, texts: list[bytes]) -> tuple[np.ndarray, list[np.ndarray]]:
+        """For every text with its end, the sum of the listed prices and the grams without one."""
         grams = _grams(texts)
         slots = self._slots(grams)
-        out = self._values[slots].astype(np.float64)
-        others = np.flatnonzero(self._keys[slots] != grams)
-        out[others] = self._search(grams[others])
-        sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
-        return np.add.reduceat(out, np.cumsum(sizes) - sizes)
-
-
-def build_trie(counts: DataFrame) -> Trie:
-    """The trie of a table of grams; at most ``MOST_NODES`` rows of each order leave the executors."""
-    grams = counts.where("gram is not null")
-    orders = []
-    total = grams.agg(F.sum("count")).first()[0] or 0
-    for order in range(ORDER + 1):
-        key = F.col("gram").bitwiseAND(F.lit((1 << 8 * (order + 1)) - 1))
-        nodes = grams.groupBy(key.alias("key")).agg(F.sum("count").alias("count"))
-        found = nodes.where(F.col("count") * MOST_NODES >= total).toPandas().sort_values("key")
-        orders.append((found["key"].to_numpy(np.uint64), found["count"].to_numpy(np.float64)))
-    return Trie(orders)
+        listed = self._keys[slots] == grams
+        out = np.where(listed, self._values[slots], 0.0)
+        others = np.flatnonzero(~listed)
+        at, there = _find(self._grams, grams[others])
+        out[others[there]] = self._prices[at[there]]
+        rare = others[~there]
+        ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
+        sums = np.add.reduceat(out, np.concatenate([[0], ends[:-1]]))
+        return sums, np.split(grams[rare].astype(np.int64), np.searchsorted(rare, ends[:-1]))
+
+
+def price_grams(grams: DataFrame) -> DataFrame:
+    """``gram``, ``seen`` and ``price``, the log10 probability of its last byte, of all counted grams.
+
+    All that decides on a gram's price at the orders from ``SHARED`` on has the same ``SHARED`` bytes
+    before the last one, so tasks price such groups on their own.  A group has at most
+    2 ** (8 * (ORDER + 1 - SHARED)) grams, however large the corpus is.
+    """
+    ending = F.col("gram").bitwiseAND(F.lit((1 << 8 * SHARED) - 1)).alias("ending")
+    short = grams.where("count > 0").groupBy(ending).agg(F.sum("count").alias("count")).toPandas()
+    below = Trie(short["ending"].to_numpy(np.uint64), short["count"].to_numpy(np.float64), SHARED - 1).levels
+    shared = grams.sparkSession.sparkContext.broadcast(below)
+
+    def priced(part: pd.DataFrame) -> pd.DataFrame:
+        keys, counts = part["gram"].to_numpy(np.uint64), part["count"].to_numpy(np.float64)
+        trie = Trie(keys[counts > 0], counts[counts > 0], ORDER, shared.value)
+        return pd.DataFrame({"gram": part["gram"], "seen": part["seen"], "price": trie.prices(keys)})
+
+    def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, size = [], 0
+        for part in parts:
+            if part.empty:
+                continue
+            held.append(part)
+            size += len(part)
+            last = part["context"].iloc[-1]
+            if size >= HELD_GRAMS and held[0]["context"].iloc[0] != last:
+                # The last group may go on in the next part.
+                found = pd.concat(held)
+                whole = found["context"] != last
+                yield priced(found[whole])
+                held, size = [found[~whole]], int((~whole).sum())
+        if held:
+            yield priced(pd.concat(held))
+
+    context = F.shiftright("gram", 8).bitwiseAND(F.lit((1 << 8 * SHARED) - 1))
+    grouped = grams.select("gram", "count", "seen", context.alias("context")).repartition("context")
+    return grouped.sortWithinPartitions("context").mapInPandas(run, "gram bigint, seen bigint, price double")
 
 
 def score(documents: DataFrame, training: Column) -> DataFrame:
@@ -193,34 +251,38 @@ def score(documents: DataFrame, training: Column) -> DataFrame:
     A null text is an empty one, whose only token is its end.  Without training rows no token is
     known and all bytes are equally likely.  Rows that repeat a ``doc_id`` are returned once each.
     """
-    counts = materialize(count_corpus(documents.where(training)))
+    counts = materialize(count_corpus(documents, training))
     words = counts.where("word is not null").select("word", "count")
     tokens, distinct = (x or 0 for x in words.agg(F.sum("count"), F.count("*")).first())
     frequent = F.col("count") * MOST_WORDS >= tokens
     common = {bytes(r[0]): r[1] for r in words.where(frequent).collect()}
-    context = documents.sparkSession.sparkContext
-    shared = context.broadcast((build_trie(counts), common))
+    prices = materialize(price_grams(counts.where("gram is not null")))
+    listed = F.col("seen") * MOST_GRAMS >= (prices.agg(F.sum("seen")).first()[0] or 0)
+    top = prices.where(listed).toPandas().sort_values("seen")
+    price_list = PriceList(top["gram"].to_numpy(np.uint64), top["price"].to_numpy(np.float64))
+    shared = documents.sparkSession.sparkContext.broadcast((price_list, common))
     low = 0.5 * (distinct + 1)
 
     def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        trie, common = shared.value
+        price_list, common = shared.value
         prices = {w: float(np.log10((c + 0.5) / (tokens + low))) for w, c in common.items()}
         for part in parts:
             for start in range(0, len(part), 200):
                 piece = part.iloc[start : start + 200]
                 split = [word_bytes(text) for text in piece["text"]]
                 rows = []
-                scores = trie.score([b" ".join(found) for found in split])
-                for row, doc_id, found, total in zip(piece["row"], piece["doc_id"], split, scores):
+                scores, unlisted = price_list.score([b" ".join(found) for found in split])
+                for row, doc_id, found, total, grams in zip(piece["row"], piece["doc_id"], split, scores, unlisted):
                     found.append(END)
                     known = [p for p in map(prices.get, found) if p is not None]
                     rare = Counter(w for w in found if w not in prices) if len(known) < len(found) else {}
-                    rows.append((row, doc_id, len(found), len(known), sum(known), total, list(rare), list(rare.values())))
+                    times = list(rare.values())
+                    rows.append((row, doc_id, len(found), len(known), sum(known), total, list(rare), times, grams))
                 yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
 
     schema = (
-        "row bigint, doc_id bigint, n_tokens bigint, n_common bigint, common_score double, score double, "
-        "rare array<binary>, times array<bigint>"
+        "row bigint, doc_id bigint, n_tokens bigint, n_common bigint, common_score double, "
+        "common_price double, rare array<binary>, times array<bigint>, grams array<bigint>"
     )
     names = [column.split()[0] for column in schema.split(", ")]
     texts = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint"), "text")
@@ -234,11 +296,15 @@ def score(documents: DataFrame, training: Column) -> DataFrame:
         F.sum(F.col("times") * F.log10((F.col("count") + 0.5) / (tokens + low))).alias("rare_score"),
         F.sum(F.when(F.col("count") > 0, F.col("times")).otherwise(0)).alias("n_rare"),
     )
-    return scored.drop("rare", "times").join(sums, "row", "left").select(
+    # So are the grams without a listed price, each of which makes up less than 1 / MOST_GRAMS of all.
+    unlisted = scored.select("row", F.explode("grams").alias("gram"))
+    others = small_side(prices.where(~listed).select("gram", "price"))
+    paid = unlisted.join(others, "gram").groupBy("row").agg(F.sum("price").alias("rare_price"))
+    return scored.drop("rare", "times", "grams").join(sums, "row", "left").join(paid, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("bigint").alias("train_tokens"),
         (F.col("common_score") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"),
-        "score",
+        (F.col("common_price") + F.coalesce("rare_price", F.lit(0.0))).alias("score"),
     )

@@ -126,6 +126,20 @@ def test_language_scores(documents):
         assert row["score"] < 0
 
 
+def test_language_scores_learn_rare_words(documents, monkeypatch):
+    rows = [(i, _prose(i, 300) + f" zyx{i % 3}w") for i in range(8)]
+    docs, training = documents([*rows, (None, None)]), F.coalesce(F.col("doc_id"), F.lit(0)) != 5
+    grams = ppm._grams([" ".join(_words(t)).encode() for i, t in [*rows, (None, "")] if i != 5])
+    keys, counts = ppm.np.unique(grams, return_counts=True)
+    trie = ppm.Trie(keys, counts.astype(float), ppm.ORDER)
+    wanted = {i: trie.prices(ppm._grams([t.encode()])).sum() for i, t in [*rows, (None, "")]}
+    # However few grams are known on every executor, and however small the parts are, all count.
+    monkeypatch.setattr(ppm, "MOST_GRAMS", 200)
+    monkeypatch.setattr(ppm, "HELD_GRAMS", 50)
+    found = {r["doc_id"]: r["score"] for r in ppm.score(docs, training).collect()}
+    assert found == pytest.approx(wanted, rel=1e-5)
+
+
 def test_classifiers_hold_out(spark, documents):
     texts = [(i, _prose(i, 80) + (" grumpf grumpfel" if i % 4 == 0 else "")) for i in range(400)]
     labels = spark.createDataFrame([(i, int(i % 4 == 0), int(i % 4 > 0)) for i in range(200)], "doc_id long, toxic int, quality int")
