@@ -48,9 +48,9 @@ def _is_marked(attributes: str) -> bool:
 
 
 def lines(page: str) -> list[tuple[str, int]]:
-    """The page's blocks without markup, in order: text, and its length without link text.
+    """The page's blocks with text, in order: text, and its length without link text.
 
-    Blocks of dropped or marked elements are empty, so they keep neighbours apart.
+    An empty line stands for each dropped or marked element, so they keep neighbours apart.
     """
     found: list[tuple[str, int]] = []
     parts: list[str] = []
@@ -61,7 +61,8 @@ def lines(page: str) -> list[tuple[str, int]]:
     def end_line() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
-        found.append((text, max(0, len(text) - linked)))
+        if text:
+            found.append((text, max(0, len(text) - linked)))
         parts.clear()
         linked = 0
 
@@ -85,6 +86,7 @@ def lines(page: str) -> list[tuple[str, int]]:
                 end_line()
         elif not tag[2] and name not in VOID and (name in DROPPED or (tag[4] and _is_marked(tag[4]))):
             end_line()
+            found.append(("", 0))
             # An element that is never closed hides nothing but its own start.
             if not tag[4].endswith("/") and re.search(rf"</{name}\s*>", page[at:], re.I):
                 skipped, depth = name, 1
@@ -101,26 +103,27 @@ def lines(page: str) -> list[tuple[str, int]]:
 
 
 def main_text(page: str | None) -> str:
-    """Text from the first surge to the last dive of the page's line blocks, one line per block.
+    """Text from the first surge to the last dive of the page's lines, one line per block.
 
-    A line block is the length of ``WINDOW`` neighbouring lines together.  A stretch of lines
-    without an empty block counts if one of its blocks reaches ``SURGE`` letters, or if none on the
-    page does and it has the largest.
+    A line block is the length of ``WINDOW`` neighbouring lines together.  A stretch of lines between
+    left-out elements counts if one of its blocks reaches ``SURGE`` letters, or if none on the page
+    does and it has the largest.
     """
-    found = lines(page or "")
-    weights = [0] * (WINDOW - 1) + [weight for _, weight in found] + [0] * (WINDOW - 1)
-    blocks = [sum(weights[i : i + WINDOW]) for i in range(len(weights) - WINDOW + 1)]
-    surge = min(SURGE, max(blocks, default=0))
+    stretches: list[list[tuple[str, int]]] = [[]]
+    for line in lines(page or ""):
+        if line[0]:
+            stretches[-1].append(line)
+        else:
+            stretches.append([])
+    largest = [
+        max((sum(weight for _, weight in part[i : i + WINDOW]) for i in range(len(part))), default=0)
+        for part in stretches
+    ]
+    surge = min(SURGE, max(largest))
     if not surge:
         return ""
-    first = next(i for i, x in enumerate(blocks) if x >= surge)
-    last = len(blocks) - 1 - next(i for i, x in enumerate(reversed(blocks)) if x >= surge)
-    while first > 0 and blocks[first - 1]:
-        first -= 1
-    while last < len(blocks) - 1 and blocks[last + 1]:
-        last += 1
-    # Block i covers the lines i - WINDOW + 1 to i.
-    return "\n".join(text for text, _ in found[first : last - WINDOW + 2] if text)
+    counted = [i for i, size in enumerate(largest) if size >= surge]
+    return "\n".join(text for part in stretches[counted[0] : counted[-1] + 1] for text, _ in part)
 
 
 def extract(pages: DataFrame) -> DataFrame:

@@ -170,6 +170,15 @@ def test_main_text():
     assert [main_text.main_text(x) for x in (None, "", "<p></p>", "plain")] == ["", "", "", "plain"]
 
 
+def test_main_text_keeps_short_ends():
+    words = "word " * 29 + "word"
+    nested = f"<div><h1>Title</h1></div><div><p>{words}</p></div><div><div><p>Short end.</p></div></div><p><a href=x>Source</a></p>"
+    assert main_text.main_text(nested) == f"Title\n{words}\nShort end.\nSource"
+    assert main_text.main_text(f"<p><a>Home</a></p><nav><a>x</a></nav>{nested}<footer>c</footer><p>Low</p>") == f"Title\n{words}\nShort end.\nSource"
+    rows = f"<table><tr><td>{words}</td></tr><tr><td>a</td></tr><tr><td>b</td></tr></table>"
+    assert main_text.main_text(rows) == f"{words}\na\nb"
+
+
 def test_empty_tables(spark, documents):
     none = documents([])
     benchmark = spark.createDataFrame([], "item_id long, text string")
