@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -15,7 +16,8 @@ DROPPED = frozenset(
     "head title style script noscript template nav header footer aside form button select option "
     "textarea label iframe object svg canvas menu dialog".split()
 )
-# Words in class, id or role that mark a block as something other than the article.
+# Names in class, id or role that mark a block as something other than the article.  A compound name
+# marks one if all its parts do, as in "cookie-notice" but not in "has-sidebar".
 MARKS = frozenset(
     "ad ads advert advertisement advertising sponsor sponsored promo sidebar comment comments reply "
     "replies discussion disqus cookie cookies consent notice notices banner menu nav navbar navigation "
@@ -29,10 +31,30 @@ BLOCKS = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
+# Elements that are never left out as a whole, whatever their names.
+KEPT = frozenset("html body main article".split())
+# Left-out elements that may stand between an article and other text; adverts and widgets may also
+# stand within it.
+APART = frozenset("head nav header footer aside form menu dialog".split())
+ADVERTS = frozenset("ad ads advert advertisement advertising sponsor sponsored promo widget".split())
 # Lines summed in a block, and the letters in one that mark a surge.
 WINDOW = 3
 SURGE = 60
 
+# Start tags that end an open element: which ones, and the elements beyond which they don't reach.
+_TABLES = frozenset("table html".split())
+_CELLS = frozenset("td th caption table button object template html".split())
+_ENDS = {
+    "li": (frozenset(["li"]), _CELLS | {"ul", "ol", "menu"}),
+    **dict.fromkeys(("dt", "dd"), (frozenset(["dt", "dd"]), _CELLS | {"dl"})),
+    **dict.fromkeys(("td", "th"), (frozenset(["td", "th"]), _TABLES | {"tr"})),
+    "tr": (frozenset(["tr"]), _TABLES),
+    **dict.fromkeys(("tbody", "thead", "tfoot"), (frozenset(["tbody", "thead", "tfoot"]), _TABLES)),
+}
+# Elements whose end tag may be left out.
+_OPTIONAL = frozenset("p li dt dd td th tr tbody thead tfoot option".split())
+_NO_P_END = frozenset("html body caption center dd dt figcaption li summary tbody td tfoot th thead tr".split())
+
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>",
@@ -41,22 +63,101 @@ _MARKUP = re.compile(
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 
-def _is_marked(attributes: str) -> bool:
-    return any(
-        not MARKS.isdisjoint(re.split(r"[\s_-]+", (a or b or c).lower())) for a, b, c in _NAMES.findall(attributes)
-    )
+def _marks(attributes: str) -> set[str]:
+    """The marks among an element's names."""
+    names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower().split()
+    parts = [{name} if name in MARKS else set(re.split("[_-]+", name)) for name in names]
+    return set().union(*(found for found in parts if found <= MARKS))
+
+
+def _ends(tags: list[re.Match]) -> dict[int, int]:
+    """For every start tag whose element ends, the place of the tag that ends it.
+
+    Elements that are left open, other than those that may be, have no end.
+    """
+    ends: dict[int, int] = {}
+    stack: list[tuple[str, int]] = []
+    opened: Counter = Counter()
+
+    def close(names: frozenset, limits: frozenset, at: int) -> None:
+        if not any(opened[name] for name in names):
+            return
+        for depth in range(len(stack) - 1, -1, -1):
+            if stack[depth][0] in names:
+                for name, start in stack[depth:]:
+                    opened[name] -= 1
+                    if name in _OPTIONAL:
+                        ends[start] = at
+                ends[stack[depth][1]] = at
+                del stack[depth:]
+                return
+            if stack[depth][0] in limits:
+                return
+
+    for at, tag in enumerate(tags):
+        name = (tag[3] or "").lower()
+        if not name or name in VOID - {"hr"}:
+            continue
+        if tag[2]:
+            inline = name not in BLOCKS and name not in DROPPED
+            limits = BLOCKS if inline else _TABLES if name in _CELLS or name in _ENDS else _CELLS
+            close(frozenset([name]), limits, at)
+            continue
+        if name in BLOCKS and name not in _NO_P_END:
+            close(frozenset(["p"]), _CELLS, at)
+        if name in _ENDS:
+            close(*_ENDS[name], at)
+        if name != "hr" and not tag[4].endswith("/"):
+            stack.append((name, at))
+            opened[name] += 1
+    return ends
+
+
+def _skipped(page: str, tags: list[re.Match]) -> dict[int, tuple[int, bool]]:
+    """Start tags of the elements to leave out: the tag that ends each, and whether it keeps texts apart.
+
+    A form or marked element is a wrapper, and stays, if it holds the page's main element or all its
+    main headings, or nine tenths of the text while the rest is too short for a surge.
+    """
+    ends = _ends(tags)
+    starts = [(at, tag[3].lower()) for at, tag in enumerate(tags) if tag[3] and not tag[2] and at in ends]
+    # Letters before each tag, without those in elements that are always left out.
+    letters, until = [0], 0
+    for at, tag in enumerate(tags):
+        text = page[tags[at - 1].end() if at else 0 : tag.start()] if at > until or not until else ""
+        letters.append(letters[-1] + len(text.strip()))
+        name = (tag[3] or "").lower()
+        if at >= until and at in ends and not tag[2] and name in DROPPED and name != "form":
+            until = ends[at]
+    total = letters[-1] + len(page[tags[-1].end() :].strip()) if tags else 0
+    cores = [[at for at, name in starts if name == core] for core in ("main", "h1")]
+
+    def wraps(at: int) -> bool:
+        inside = letters[ends[at] + 1] - letters[at + 1]
+        most = total - inside < min(SURGE, total / 10)
+        return most or any(core and at < core[0] and core[-1] < ends[at] for core in cores)
+
+    found = {}
+    for at, name in starts:
+        if name in KEPT:
+            continue
+        marks = _marks(tags[at][4]) if tags[at][4] else set()
+        always = name in DROPPED and name != "form"
+        if always or ((marks or name == "form") and not wraps(at)):
+            found[at] = ends[at], name in APART or not marks <= ADVERTS
+    return found
 
 
 def lines(page: str) -> list[tuple[str, int]]:
     """The page's blocks with text, in order: text, and its length without link text.
 
-    An empty line stands for each dropped or marked element, so they keep neighbours apart.
+    An empty line stands where a left-out element keeps texts apart, which none does within an article.
     """
+    tags = list(_MARKUP.finditer(page))
+    skipped = _skipped(page, tags)
     found: list[tuple[str, int]] = []
     parts: list[str] = []
-    linked = in_link = 0
-    skipped, depth = "", 0
-    at = 0
+    linked = in_link = in_article = at = until = 0
 
     def end_line() -> None:
         nonlocal linked
@@ -68,31 +169,26 @@ def lines(page: str) -> list[tuple[str, int]]:
 
     def add(text: str) -> None:
         nonlocal linked
-        if text and not skipped:
-            parts.append(text)
-            linked += len(text) if in_link else 0
+        parts.append(text)
+        linked += len(text) if in_link else 0
 
-    for tag in _MARKUP.finditer(page):
+    for place, tag in enumerate(tags):
+        if place < until:
+            continue
         add(page[at : tag.start()])
         at = tag.end()
         name = (tag[3] or "").lower()
-        if not name:
-            continue
-        if skipped:
-            if name == skipped:
-                depth += -1 if tag[2] else 1
-                skipped = skipped if depth else ""
-            if name in BLOCKS:
-                end_line()
-        elif not tag[2] and name not in VOID and (name in DROPPED or (tag[4] and _is_marked(tag[4]))):
+        if place in skipped:
             end_line()
-            found.append(("", 0))
-            # An element that is never closed hides nothing but its own start.
-            if not tag[4].endswith("/") and re.search(rf"</{name}\s*>", page[at:], re.I):
-                skipped, depth = name, 1
+            until, apart = skipped[place]
+            at = tags[until].start()
+            if apart and not in_article:
+                found.append(("", 0))
         elif name in BLOCKS:
             end_line()
             in_link = 0
+            if name in ("article", "main"):
+                in_article = max(0, in_article + (-1 if tag[2] else 1))
         elif name == "a":
             in_link = 0 if tag[2] else 1
         elif name == "br":

@@ -170,6 +170,19 @@ def test_main_text():
     assert [main_text.main_text(x) for x in (None, "", "<p></p>", "plain")] == ["", "", "", "plain"]
 
 
+def test_main_text_keeps_wrappers():
+    words = "word " * 29 + "word"
+    body = f"<h1>Title</h1><p>{words}</p>"
+    for page in (f'<body class="has-sidebar"><div class="content no-sidebar">{body}</div></body>',
+                 f'<article class="post comments-open"><div class="article-header"><h1>Title</h1></div><p>{words}</p></article>',
+                 f"<body><form action=x><div>{body}</div><div class=comments>{'nice ' * 40}</div></form></body>",
+                 f'<p class="ad">Buy{body}',
+                 f"<div class=widget><p>Title</p><p>{words}</p></div>",
+                 f'<table><tr class=ad><td>Buy<tr><td>Title<tr><td>{words}</table>'):
+        assert main_text.main_text(page) == "Title\n" + words
+    assert main_text.main_text(f"<p>Title</p><p>{words}</p><div class='cookie-notice'>{words}</div>") == "Title\n" + words
+
+
 def test_main_text_keeps_short_ends():
     words = "word " * 29 + "word"
     nested = f"<div><h1>Title</h1></div><div><p>{words}</p></div><div><div><p>Short end.</p></div></div><p><a href=x>Source</a></p>"
