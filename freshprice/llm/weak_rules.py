@@ -13,6 +13,8 @@ from freshprice.session import materialize
 
 SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 3
+# Distinct words are counted in stretches of so many words, as their share falls in longer ones.
+STRETCH = 500
 
 
 def _with(value: Column, body) -> Column:
@@ -58,6 +60,15 @@ def _repeated_words(words: Column) -> Column:
     return F.when(F.size(words) < WINDOW, 0).otherwise(_with(hashes, of_hashes))
 
 
+def _distinct_words(words: Column) -> Column:
+    """Sum of the distinct words of consecutive stretches that together cover the array."""
+    last = F.floor(F.greatest(F.size(words) - 1, F.lit(0)) / STRETCH).cast("int")
+    counts = F.transform(
+        F.sequence(F.lit(0), last), lambda i: F.size(F.array_distinct(F.slice(words, i * STRETCH + 1, STRETCH)))
+    )
+    return F.aggregate(counts, F.lit(0), lambda a, n: a + n)
+
+
 def _repeated_lines(text: Column) -> Column:
     """Number of lines with a word that equal an earlier line."""
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
@@ -69,8 +80,8 @@ def measures(documents: DataFrame) -> DataFrame:
 
     ``n_words``; ``word_chars``, the characters in words; ``n_symbols``, the characters
     ``# * $ % & | < >``; ``n_dup_lines``, lines with a word that equal an earlier one;
-    ``n_repeat_words``, words within three-word windows that occur twice or more; ``n_distinct``
-    words; ``n_short`` words of up to three characters; ``n_capitals``; and ``n_marks``, the
+    ``n_repeat_words``, words within three-word windows that occur twice or more; ``n_distinct``,
+    the distinct words of each stretch of 500 words, added up; ``n_short`` words of up to three characters; ``n_capitals``; and ``n_marks``, the
     ASCII punctuation other than comma, hyphen and full stop.  A null text counts as an empty one: all counts are 0.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -83,7 +94,7 @@ def measures(documents: DataFrame) -> DataFrame:
             F.size(words).cast("bigint").alias("n_words"),
             F.length(F.array_join(words, "")).cast("bigint").alias("word_chars"),
             _repeated_words(words).cast("bigint").alias("n_repeat_words"),
-            F.size(F.array_distinct(words)).cast("bigint").alias("n_distinct"),
+            _distinct_words(words).cast("bigint").alias("n_distinct"),
             F.size(F.filter(words, lambda w: F.length(w) <= 3)).cast("bigint").alias("n_short"),
         )
 

@@ -90,6 +90,13 @@ def test_rule_measures_match_brute_force(documents):
         assert 0 <= row["quality"] <= 1
 
 
+def test_varied_words_at_any_length(documents):
+    rows = [(1, _prose(1, 400)), (2, _prose(1, 40_000)), (3, "a b c d " * 5000), (4, "")]
+    votes = [weak_rules.vote(rule).alias(rule) for rule in ("varied_words", "few_distinct_words")]
+    found = {r[0]: tuple(r)[1:] for r in weak_rules.measures(documents(rows)).select("doc_id", *votes).collect()}
+    assert found == {1: (1, -1), 2: (1, -1), 3: (-1, 0), 4: (-1, -1)}
+
+
 def test_mix_reaches_targets_and_repeats_rows(spark, documents):
     docs = documents([(i, "w " * (1 + i % 5)) for i in range(900)], "a")
     docs = docs.union(documents([(1000 + i, "w w") for i in range(50)], "b")).union(documents(ODD, None))
