@@ -21,7 +21,9 @@ from freshprice.llm import (
     token_planes,
     toxicity,
     url_filter,
+    vector_search,
     weak_rules,
+    word_runs,
 )
 from freshprice.llm.tables import bucket_of
 from freshprice.session import checkpoint_dir
@@ -124,3 +126,32 @@ def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold benchmark passages: a row per document and passage, none for clean ones."""
     return decontamination.leaks(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def repetition_digests(documents: DataFrame) -> DataFrame:
+    """How texts repeat themselves: stretches of words of four periods and more.
+
+    ``n_runs``; ``start``, ``length``, ``period`` and ``exponent_milli`` (periods in thousandths) of the
+    run with most periods; checksums of all runs and of the text without the repeats.
+    """
+    found = word_runs.word_runs(documents)
+    none = F.lit(None).cast("struct<start: bigint, length: bigint, period: bigint>")
+    # Runs come ordered by start and period, so the first of equal ones stays.
+    more = lambda best, r: best.isNull() | (r["length"] * best["period"] > best["length"] * r["period"])
+    top = F.aggregate("runs", none, lambda best, r: F.when(more(best, r), r).otherwise(best))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    text = F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise(""))
+    return found.withColumn("top", top).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), "top.start", "top.length", "top.period",
+        F.floor(1000 * F.col("top.length") / F.col("top.period")).alias("exponent_milli"),
+        F.sha2(text.cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five greatest inner products of every fiftieth vector with all others, in steps of 1/256."""
+    finite = "embedding is not null and not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('inf'))"
+    steps = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")))
+    vectors = _table(spark, root, "embeddings").where(finite).select("vec_id", steps.alias("weights"))
+    return vector_search.top_products(vectors, vectors.where("vec_id % 50 = 0"))
