@@ -57,7 +57,8 @@ def word_counts(documents: DataFrame) -> DataFrame:
                 if len(counts) > HELD_WORDS:
                     yield held()
                     counts.clear()
-        yield held()
+        if counts:
+            yield held()
 
     found = documents.select(F.col("text").cast("string")).mapInPandas(run, "word string, n bigint")
     return found.groupBy("word").agg(F.sum("n").alias("n"))
@@ -169,7 +170,7 @@ def _visits(words: DataFrame) -> DataFrame:
     return words.mapInPandas(run, "branch string, role int, surplus int, deficit int, word string, n bigint")
 
 
-def _near(trie: LetterTrie, asking: pd.DataFrame) -> pd.DataFrame:
+def _near(trie: LetterTrie, asking: pd.DataFrame) -> Iterator[pd.DataFrame]:
     """The near words that searches find, summed up for each word on either side."""
     words, n, role = asking["word"].tolist(), asking["n"].tolist(), asking["role"].tolist()
     near = []
@@ -177,9 +178,10 @@ def _near(trie: LetterTrie, asking: pd.DataFrame) -> pd.DataFrame:
         near.append((words[i], trie.words[row], trie.n[row]))
         if role[i] == 2:
             near.append((trie.words[row], words[i], n[i]))
-    near = pd.DataFrame(near, columns=["word", "form", "form_n"])
-    best = near.sort_values(["form_n", "form"], ascending=[False, True]).groupby("word", sort=False)
-    return best.first().assign(n_near=best.size()).reset_index()
+    if near:
+        near = pd.DataFrame(near, columns=["word", "form", "form_n"])
+        best = near.sort_values(["form_n", "form"], ascending=[False, True]).groupby("word", sort=False)
+        yield best.first().assign(n_near=best.size()).reset_index()
 
 
 def _answers(rows: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -190,10 +192,10 @@ def _answers(rows: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         asking.append(some[some["role"] > 0])
         if sum(map(len, asking)) >= SEARCHES:
             trie = trie or LetterTrie(pd.concat(own))
-            yield _near(trie, pd.concat(asking))
+            yield from _near(trie, pd.concat(asking))
             asking = []
     if asking:
-        yield _near(trie or LetterTrie(pd.concat(own)), pd.concat(asking))
+        yield from _near(trie or LetterTrie(pd.concat(own)), pd.concat(asking))
 
 
 def _found(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
