@@ -145,25 +145,35 @@ def _error_text(m: Column) -> Column:
     return F.concat(part("ID"), F.lit("/"), part("NUMBER"), F.lit(": "), part("MESSAGE"))
 
 
+def judged_replies(replies: DataFrame) -> DataFrame:
+    """Each reply as ``ok`` (1, or null if it failed), the record number it gives and its error texts."""
+    fails = _failing(F.col("messages"))
+    number = F.col("COND_REC_NO")
+    errors = F.transform(F.filter(F.coalesce("messages", F.array()), lambda m: m["TYPE"].isin("E", "A")), _error_text)
+    return replies.select(
+        "decision_id", F.when(~fails, F.lit(1)).alias("ok"),
+        F.when(~fails & number.isNotNull() & (number != ""), number).alias("rec_no"), errors.alias("errors"),
+    )
+
+
 def reply_summary(replies: DataFrame) -> DataFrame:
     """Per decision: whether any reply succeeded, the best record number and the error texts.
 
     A decision's replies are its retries, so each group is small.
     """
-    fails = _failing(F.col("messages"))
-    number = F.col("COND_REC_NO")
-    errors = F.transform(F.filter(F.coalesce("messages", F.array()), lambda m: m["TYPE"].isin("E", "A")), _error_text)
-    return replies.groupBy("decision_id").agg(
-        F.max(F.when(~fails, F.lit(1))).alias("ok"),
-        F.max(F.when(~fails & number.isNotNull() & (number != ""), number)).alias("rec_no"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list(errors)))).alias("errors"),
+    return judged_replies(replies).groupBy("decision_id").agg(
+        F.max("ok").alias("ok"), F.max("rec_no").alias("rec_no"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("errors")))).alias("errors"),
     )
 
 
+def padded_record(rec_no: Column) -> Column:
+    return F.when(F.length(rec_no) < 10, F.lpad(rec_no, 10, "0")).otherwise(rec_no)
+
+
 def apply_replies(records: DataFrame, summary: DataFrame) -> DataFrame:
     """Status of each outbound record from its replies: confirmed, failed or pending."""
-    rec_no = F.col("rec_no")
-    padded = F.when(F.length(rec_no) < 10, F.lpad(rec_no, 10, "0")).otherwise(rec_no)
+    padded = padded_record(F.col("rec_no"))
     status = (
         F.when(F.col("ok").isNotNull(), F.lit("confirmed"))
         .when(F.col("errors").isNotNull(), F.lit("failed"))
@@ -248,6 +258,19 @@ def write_back_loop(decisions: DataFrame, replies: DataFrame, policy: Policy = P
     )
 
 
+def settled_approvals(decisions: DataFrame, replies: DataFrame, policy: Policy = POLICY) -> DataFrame:
+    """Every approval with what became of it: refused, already applied, or the ERP's answer to its record.
+
+    The approvals of a store, item and day are taken in order of arrival; one is sent if all before it
+    failed.  The live loop in ``freshprice.streaming.write_back`` ends with the same rows.
+    """
+    loop = write_back_loop(decisions, replies, policy, by_arrival=True)
+    return loop.select(
+        "decision_id", "ts", "store_id", "item_id", "discount_pct", F.coalesce("erp_status", "status").alias("status"),
+        F.col("attempt").cast("int").alias("attempt"), F.col("confirmed_record").alias("condition_record"), "error_text",
+    )
+
+
 def open_issues(loop: DataFrame) -> DataFrame:
     """Store, item and day whose approvals were all blocked or failed, with the latest one's issue.
 

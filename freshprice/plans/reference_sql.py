@@ -491,10 +491,7 @@ SELECT decision_id, 'ZMKD' AS COND_TYPE, '1000' AS SALESORG, '10' AS DISTR_CHAN,
 FROM ({APPROVAL_PROCESSING_SQL}) WHERE status = 'zmkd_queued'
 """
 
-REPLY_RECONCILIATION_SQL = f"""
-WITH o AS (SELECT decision_id, store_id, item_id, condition_record FROM ({APPROVAL_PROCESSING_SQL})
-           WHERE status = 'zmkd_queued'),
-rp AS (SELECT decision_id, COND_REC_NO,
+_REPLY_PARTS = """rp AS (SELECT decision_id, COND_REC_NO,
               coalesce(len(list_filter(messages, lambda m: m.TYPE IN ('E', 'A'))) > 0, false) AS fails, messages
        FROM replies),
 agg AS (
@@ -506,7 +503,12 @@ errs AS (
         SELECT decision_id, coalesce(m.ID, 'null') || '/' || coalesce(m.NUMBER, 'null') || ': ' ||
                coalesce(m.MESSAGE, 'null') AS t
         FROM (SELECT decision_id, unnest(messages) AS m FROM rp)
-        WHERE m.TYPE IN ('E', 'A')) GROUP BY 1)
+        WHERE m.TYPE IN ('E', 'A')) GROUP BY 1)"""
+
+REPLY_RECONCILIATION_SQL = f"""
+WITH o AS (SELECT decision_id, store_id, item_id, condition_record FROM ({APPROVAL_PROCESSING_SQL})
+           WHERE status = 'zmkd_queued'),
+{_REPLY_PARTS}
 SELECT o.decision_id, o.store_id, o.item_id,
        CASE WHEN agg.ok THEN 'confirmed' WHEN agg.decision_id IS NOT NULL THEN 'failed' ELSE 'pending' END AS status,
        CASE WHEN agg.ok THEN coalesce(CASE WHEN length(rec_no) < 10 THEN lpad(rec_no, 10, '0') ELSE rec_no END,
@@ -515,6 +517,26 @@ SELECT o.decision_id, o.store_id, o.item_id,
 FROM o LEFT JOIN agg USING (decision_id) LEFT JOIN errs USING (decision_id)
 """
 
+SETTLED_APPROVALS_SQL = f"""
+WITH a AS (SELECT * EXCLUDE (status), CASE WHEN status IN ('invalid', 'manager_approval_required') THEN status END AS guard,
+                  (ts AT TIME ZONE 'UTC')::DATE AS day FROM ({APPROVAL_PROCESSING_SQL})),
+{_REPLY_PARTS},
+v AS (SELECT a.decision_id, agg.decision_id IS NOT NULL AND NOT agg.ok AS failed, agg.ok, rec_no, error_text,
+             row_number() OVER k AS attempt,
+             coalesce(sum(CASE WHEN agg.decision_id IS NOT NULL AND NOT agg.ok THEN 0 ELSE 1 END)
+                      OVER (k ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS held
+      FROM a LEFT JOIN agg USING (decision_id) LEFT JOIN errs USING (decision_id) WHERE guard IS NULL
+      WINDOW k AS (PARTITION BY store_id, item_id, day ORDER BY decision_id))
+SELECT decision_id, ts, store_id, item_id, discount_pct,
+       CASE WHEN guard IS NOT NULL THEN guard WHEN held > 0 THEN 'already_applied' WHEN ok THEN 'confirmed'
+            WHEN failed THEN 'failed' ELSE 'pending' END AS status,
+       CASE WHEN held = 0 THEN attempt END AS attempt,
+       CASE WHEN held = 0 AND ok THEN coalesce(CASE WHEN length(rec_no) < 10 THEN lpad(rec_no, 10, '0') ELSE rec_no END,
+                                               {_RECORD}) END AS condition_record,
+       CASE WHEN held = 0 AND failed THEN error_text END AS error_text
+FROM a LEFT JOIN v USING (decision_id)
+"""
+
 APPROVAL_OUTCOMES_SQL = f"""
 WITH acts AS (SELECT decision_id, action, coalesce(store_id, 'BE01') AS store_id, (ts AT TIME ZONE 'UTC')::DATE AS day
               FROM decisions WHERE action IN ('approve', 'reject', 'undo')),
