@@ -47,11 +47,12 @@ STOCK_KEY = ["MANDT", "MATNR", "WERKS", "LGORT"]
 EXPIRY_KEY = ["MANDT", "LGNUM", "LGTYP", "LGPLA", "MATNR", "WERKS"]
 
 
-def stock_versions(changes: DataFrame, as_of=None) -> DataFrame:
-    """Latest stock change per location (delete markers kept), up to ``as_of`` when given."""
+def stock_versions(changes: DataFrame, as_of=None, by: tuple[str, ...] = ()) -> DataFrame:
+    """Latest stock change per location (delete markers kept), up to ``as_of`` when given, and apart
+    for each value of the columns in ``by``."""
     rows = _up_to(changes, as_of)
     return latest_versions(
-        rows, STOCK_KEY,
+        rows, [*STOCK_KEY, *by],
         ["_cdc_ts", "_ingest_ts", "LABST", "MEINH", op_rank(F.col("_cdc_op"))],
         ["LABST", "MEINH", "_cdc_op", "_cdc_ts"],
     ).withColumnRenamed("_cdc_ts", "last_change_ts")
@@ -64,11 +65,12 @@ def current_stock(changes: DataFrame, as_of=None) -> DataFrame:
     )
 
 
-def expiry_versions(changes: DataFrame, as_of=None) -> DataFrame:
-    """Latest expiry change per bin (delete markers kept), up to ``as_of`` when given."""
+def expiry_versions(changes: DataFrame, as_of=None, by: tuple[str, ...] = ()) -> DataFrame:
+    """Latest expiry change per bin (delete markers kept), up to ``as_of`` when given, and apart for
+    each value of the columns in ``by``."""
     rows = _up_to(changes, as_of)
     return latest_versions(
-        rows, EXPIRY_KEY,
+        rows, [*EXPIRY_KEY, *by],
         ["_cdc_ts", "_ingest_ts", "VFDAT", "ANZME", op_rank(F.col("_cdc_op"))],
         ["VFDAT", "ANZME", "MEINH", "_cdc_op", "_cdc_ts"],
     ).withColumnRenamed("_cdc_ts", "last_change_ts")

@@ -20,6 +20,7 @@ from freshprice.config import (
     SALES_ORG,
     Policy,
 )
+from freshprice.functions.dates import parse_compact_date, parse_iso_date, today_of
 
 APPROVAL_COLUMNS = [
     "decision_id", "ts", "store_id", "item_id", "discount_pct", "status", "condition_record",
@@ -285,3 +286,28 @@ def open_issues(loop: DataFrame) -> DataFrame:
     return keys.filter(F.col("settled") == 0).select(
         "store_id", "item_id", "day", "last.issue", "last.discount_pct", "last.error_text", "requests", "waiting_since"
     )
+
+
+def compare_with_feed(settled: DataFrame, prices: DataFrame, as_of=None) -> DataFrame:
+    """Confirmed markdowns beside the markdown conditions of the price feed, by store, item and day.
+
+    Only days before ``as_of`` count, as later ones may not be in the feed yet.  The feed holds
+    discounts as negative percentages; of several versions the latest batch's counts.
+    """
+    key = ["store_id", "item_id", "valid_from"]
+    past = F.col("valid_from") < F.lit(today_of(as_of))
+    approved = settled.filter("status = 'confirmed'").select(
+        "store_id", "item_id", F.to_date("ts").alias("valid_from"),
+        (F.col("discount_pct") * 100).cast("decimal(15,2)").alias("approved_pct"),
+    ).filter(past)
+    rows = prices.filter((F.col("KSCHL") == MARKDOWN_CONDITION) & F.col("KBETR").isNotNull()).select(
+        F.col("WERKS").alias("store_id"), F.col("MATNR").alias("item_id"), parse_compact_date("DATAB").alias("valid_from"),
+        F.struct(parse_iso_date("_batch_date").alias("batch"), "KNUMV", "KPOSN", "STUNR", "ZAEHK", "KBETR").alias("version"),
+    ).filter(past & F.col("store_id").isNotNull() & F.col("item_id").isNotNull())
+    rows = rows.filter(F.col("version.batch") <= F.lit(today_of(as_of)))
+    in_feed = rows.groupBy(*key).agg((-F.max("version")["KBETR"]).cast("decimal(15,2)").alias("erp_pct"))
+    status = (
+        F.when(F.col("erp_pct").isNull(), "missing_in_erp").when(F.col("approved_pct").isNull(), "not_confirmed")
+        .when(F.col("erp_pct") == F.col("approved_pct"), "agreed").otherwise("different_discount")
+    )
+    return approved.join(in_feed, key, "full").select(*key, status.alias("status"), "approved_pct", "erp_pct")

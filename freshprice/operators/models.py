@@ -26,6 +26,7 @@ from freshprice.operators.features import FEATURES, RISK_FEATURE, require_rows
 # Value that stands for a missing feature; far below any real feature value.
 MISSING = -1.0e9
 DISCOUNT_FEATURES = FEATURES + [RISK_FEATURE]
+UNIT_FEATURES = FEATURES + ["stock", "hours_to_close", "discount"]
 
 
 @dataclass(frozen=True)
@@ -79,8 +80,30 @@ def discount_pipeline(params: TreeParams = PARAMS, weight: str | None = None) ->
     ])
 
 
+def units_pipeline(params: TreeParams = PARAMS) -> Pipeline:
+    """Six features, stock, hours left and discount -> boosted-tree regressor of the units sold."""
+    gbt = GBTRegressor(
+        featuresCol="_unit_vec", labelCol="sold", predictionCol="units", maxIter=params.trees,
+        maxDepth=params.depth, stepSize=params.learning_rate, seed=params.seed, lossType="squared",
+    )
+    return Pipeline(stages=[
+        _fill_missing(UNIT_FEATURES, "_u_"),
+        VectorAssembler(inputCols=[f"_u_{c}" for c in UNIT_FEATURES], outputCol="_unit_vec"),
+        gbt,
+    ])
+
+
+def fit_units(rows: DataFrame) -> PipelineModel:
+    return units_pipeline().fit(rows.withColumn("sold", F.col("sold").cast("double")))
+
+
+def add_units(df: DataFrame, model: PipelineModel) -> DataFrame:
+    """Append the expected ``units`` sold."""
+    return _drop_work(model.transform(df))
+
+
 def _drop_work(df: DataFrame) -> DataFrame:
-    return df.drop(*[c for c in df.columns if c.startswith(("_r_", "_d_", "_risk_", "_disc_vec"))])
+    return df.drop(*[c for c in df.columns if c.startswith(("_r_", "_d_", "_u_", "_risk_", "_disc_vec", "_unit_vec"))])
 
 
 def add_risk(df: DataFrame, risk_model: PipelineModel) -> DataFrame:

@@ -7,6 +7,7 @@ it next to the Spark job and compare the rows.
 
 from __future__ import annotations
 
+import datetime as dt
 import importlib.resources as res
 
 
@@ -710,3 +711,68 @@ s AS (SELECT feature, count(v) AS scored_n, count(*) - count(v) AS scored_missin
       FROM ({_feature_values("priced")}) JOIN t USING (feature) GROUP BY feature)
 SELECT * FROM t JOIN s USING (feature)
 """
+
+
+def _past_morning(day: dt.date) -> str:
+    """Rows near expiry of the corrected ledger as it stood on ``day``, without prices that landed later."""
+    ledger = CORRECTED_FRESHNESS_LEDGER_SQL.replace(
+        "FROM price_conditions WHERE", f"FROM price_conditions WHERE _ingest_ts <= {AS_OF} AND"
+    )
+    for written, back in (("2026-05-13", 7), ("2026-05-19", 1), ("2026-05-20", 0)):
+        ledger = ledger.replace(written, f"<{back}>")
+    for back in (7, 1, 0):
+        ledger = ledger.replace(f"<{back}>", str(day - dt.timedelta(days=back)))
+    return f"SELECT DATE '{day}' AS snapshot_date, *, shelf_life_hours AS h FROM ({ledger}) WHERE shelf_life_hours < 96"
+
+
+# Past mornings with the units sold until expiry, by comparing every row with every till line.
+PAST_OUTCOMES_SQL = f"""
+WITH m AS ({" UNION ALL ".join(_past_morning(dt.date(2026, 5, day)) for day in range(10, 17))}),
+p AS (SELECT DISTINCT ON (receipt_id, line_no) * FROM pos_lines),
+s AS (SELECT m.snapshot_date, m.item_id, m.store_id, m.uom, sum(p.quantity) AS sold FROM m JOIN p
+      ON p.item_id = m.item_id AND p.store_id = m.store_id AND p.uom = m.uom
+         AND p.sold_at >= m._silver_ts AND p.sold_at < m._silver_ts + to_hours(m.h) GROUP BY 1, 2, 3, 4)
+SELECT m.snapshot_date, m.item_id, m.store_id, m.uom, m.stock, m.h AS hours_to_close, {_TIER_COLUMNS.strip()}, m.current_price,
+       m.inventory_age_days, m.stock_pressure, m.hour_of_day, m.sales_velocity_7d, m.weather_signal,
+       m.price_history_7d AS price_history_mean, coalesce(s.sold, 0)::DECIMAL(23,3) AS sold,
+       m.stock > coalesce(s.sold, 0) AS outlasts
+FROM m LEFT JOIN s ON s.snapshot_date = m.snapshot_date AND s.item_id = m.item_id AND s.store_id = m.store_id AND s.uom = m.uom
+"""
+
+RISK_BACKTEST_SQL = f"""
+SELECT snapshot_date, (hours_to_close // 24)::INTEGER AS days_left, max(risk)::DOUBLE AS expiry_risk, count(*) AS n_rows,
+       count(*) FILTER (WHERE outlasts) AS outlasted, count(*) FILTER (WHERE outlasts) / count(*) AS observed_risk,
+       coalesce(sum(stock - sold) FILTER (WHERE outlasts), 0)::DOUBLE AS units_left
+FROM ({PAST_OUTCOMES_SQL}) GROUP BY 1, 2
+"""
+
+MARKDOWN_IMPACT_SQL = f"""
+WITH c AS (SELECT DISTINCT store_id, item_id, (ts AT TIME ZONE 'UTC')::DATE AS day FROM ({SETTLED_APPROVALS_SQL})
+           WHERE status = 'confirmed' AND hour(ts AT TIME ZONE 'UTC') >= 6),
+r AS (SELECT DISTINCT coalesce(store_id, 'BE01') AS store_id, item_id, (ts AT TIME ZONE 'UTC')::DATE AS day FROM decisions
+      WHERE action = 'reject' AND hour(ts AT TIME ZONE 'UTC') >= 6)
+SELECT (hours_to_close // 24)::INTEGER AS days_left,
+       CASE WHEN c.day IS NOT NULL THEN 'marked_down' WHEN r.day IS NOT NULL THEN 'rejected' ELSE 'none' END AS response,
+       count(*) AS n_rows, count(*) FILTER (WHERE outlasts) AS outlasted, sum(stock)::DOUBLE AS stock,
+       sum(sold)::DOUBLE AS units_sold, coalesce(sum(stock - sold) FILTER (WHERE outlasts), 0)::DOUBLE AS units_left,
+       coalesce(sum((stock - sold) * current_price) FILTER (WHERE outlasts), 0)::DOUBLE AS value_left
+FROM ({PAST_OUTCOMES_SQL}) o
+LEFT JOIN c ON c.store_id = o.store_id AND c.item_id = o.item_id AND c.day = o.snapshot_date
+LEFT JOIN r ON r.store_id = o.store_id AND r.item_id = o.item_id AND r.day = o.snapshot_date
+GROUP BY 1, 2
+"""
+
+MARKDOWN_RECONCILIATION_SQL = f"""
+WITH a AS (SELECT store_id, item_id, (ts AT TIME ZONE 'UTC')::DATE AS valid_from, (discount_pct * 100)::DECIMAL(15,2) AS approved_pct
+           FROM ({SETTLED_APPROVALS_SQL}) WHERE status = 'confirmed'),
+z AS (SELECT *, {_strict_compact('DATAB')} AS valid_from, {_strict_iso('_batch_date')} AS batch FROM price_conditions
+      WHERE KSCHL = 'ZMKD' AND KBETR IS NOT NULL AND MATNR IS NOT NULL AND WERKS IS NOT NULL),
+e AS (SELECT WERKS AS store_id, MATNR AS item_id, valid_from, (-KBETR)::DECIMAL(15,2) AS erp_pct FROM z
+      WHERE valid_from IS NOT NULL AND batch <= DATE '2026-05-20'
+      QUALIFY row_number() OVER (PARTITION BY WERKS, MATNR, valid_from ORDER BY batch DESC, KNUMV DESC NULLS LAST,
+              KPOSN DESC NULLS LAST, STUNR DESC NULLS LAST, ZAEHK DESC NULLS LAST, KBETR DESC) = 1)
+SELECT store_id, item_id, valid_from,
+       CASE WHEN erp_pct IS NULL THEN 'missing_in_erp' WHEN approved_pct IS NULL THEN 'not_confirmed'
+            WHEN erp_pct = approved_pct THEN 'agreed' ELSE 'different_discount' END AS status, approved_pct, erp_pct
+FROM a FULL JOIN e USING (store_id, item_id, valid_from) WHERE valid_from < DATE '2026-05-20'
+"""
