@@ -144,7 +144,9 @@ def price_batch_ingest(spark: SparkSession, root: str, out: str | None = None) -
     rejected = raw.filter(F.col("batch_date").isNull()).drop("batch_date").select(
         "*", F.lit("bad_batch_date").alias("reason"), F.to_date("_ingest_ts").alias("ingest_date")
     )
-    overwrite_partitions(rejected, target + "_rejects", ["ingest_date"])
+    # Days whose rows have all been repaired since lose their old rejects.
+    landing_days = raw.select(F.to_date("_ingest_ts").alias("ingest_date"))
+    overwrite_partitions(rejected, target + "_rejects", ["ingest_date"], covered=landing_days)
     landed = raw.filter(F.col("batch_date").isNotNull()).select(
         *PRICE_BATCH_COLUMNS,
         parse_compact_date("DATAB").alias("valid_from"),

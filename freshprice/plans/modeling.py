@@ -27,7 +27,7 @@ from freshprice.operators.pricing import RECOMMENDATION_COLUMNS, risk_tier
 from freshprice.plans.refresh import ledger_frame, recommendations_frame
 from freshprice.session import STATE_VERSION, reliable_checkpoint, table_path
 from freshprice.sources import tables
-from freshprice.sources.sinks import overwrite_table
+from freshprice.sources.sinks import overwrite_table, write_version
 
 
 def model_location(spark: SparkSession, root: str) -> str:
@@ -451,14 +451,14 @@ def model_vs_rule_markdowns(spark: SparkSession, root: str, as_of=None, location
 
 
 def feature_history_reseed(spark: SparkSession, root: str) -> DataFrame:
-    """Start a price history for rows without one and upsert them by item into a new snapshot."""
-    import uuid
+    """Start a price history for rows without one and upsert them by item into a new snapshot.
 
+    ``freshprice.sources.sinks.read_newest`` reads the last complete one.
+    """
     current = tables.item_features(spark, root)
     new = feat.reseed_history(current)
     upserted = feat.upsert_by_item(current, new)
-    target = f"{table_path(spark, root, 'feature_table')}/snapshot={uuid.uuid4().hex[:12]}"
-    written = overwrite_table(upserted, target)
+    written = write_version(upserted, table_path(spark, root, "feature_table"))
     sent, old, stored = new.count(), current.count(), written.count()
     if stored != old or stored < sent:
         raise RuntimeError(f"feature snapshot holds {stored} rows; expected {old} with {sent} reseeded")
@@ -509,12 +509,12 @@ def feedback_retraining(spark: SparkSession, root: str, location: str | None = N
         used_disc = mdl.fit_discount(train, used_risk)
     current = holdout_mae(used_risk, used_disc)
     cand_risk = mdl.fit_risk(train, weight="weight")
-    candidate = holdout_mae(cand_risk, mdl.fit_discount(train, cand_risk, weight="weight"))
+    cand_disc = mdl.fit_discount(train, cand_risk, weight="weight")
+    candidate = holdout_mae(cand_risk, cand_disc)
     promoted = current is not None and candidate is not None and candidate < current
     if promoted:
-        full = data.drop("holdout")
-        risk = mdl.fit_risk(full, weight="weight")
-        mdl.save_models(risk, mdl.fit_discount(full, risk, weight="weight"), location)
+        # The pair that was judged, so that the next one is compared on items neither has learned from.
+        mdl.save_models(cand_risk, cand_disc, location)
     data.unpersist()
     fb.unpersist()
     values = {

@@ -6,8 +6,11 @@ read back, which also cuts the lineage of long plans.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 # Stands for an empty text in folder names; Spark would read the empty one back as null.
@@ -30,13 +33,20 @@ def overwrite_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _partition_files(spark: SparkSession, path: str, schema: StructType, wanted: DataFrame) -> set[str]:
+    """The files of the stored partitions that ``wanted`` names; only partition values are read."""
+    if not path_exists(spark, path):
+        return set()
+    stored = spark.read.schema(schema).parquet(path).select(*wanted.columns, F.col("_metadata.file_path").alias("file"))
+    return {r["file"] for r in stored.join(wanted, wanted.columns, "left_semi").select("file").distinct().collect()}
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], cluster: bool = False,
-                         covered: DataFrame | None = None, present: str | None = None) -> DataFrame:
+                         covered: DataFrame | None = None) -> DataFrame:
     """Replace only the partitions of ``path`` that ``df`` holds rows for, or that ``covered`` names.
 
-    A partition in ``covered`` without rows in ``df`` is emptied: it gets one row in which all other
-    columns are null, among them ``present``, which no real row may lack.  The returned table leaves
-    such rows out.
+    A partition in ``covered`` for which ``df`` has no rows ends up without rows.  It is known by its
+    files, which are still there after the write.
 
     With ``cluster`` each partition value is gathered into one task and one
     file; use it only where a partition's rows are bounded (a store's upload
@@ -44,20 +54,50 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], clus
     adaptive execution groups each value's rows into few files but splits a
     large value over several tasks, so a big partition is written in parallel.
     """
-    schema = df.schema
-    if covered is not None:
-        empty = covered.select(*partition_by).distinct().join(df.select(*partition_by).distinct(), partition_by, "left_anti")
-        df = df.unionByName(empty, allowMissingColumns=True)
-    df = df.repartition(*partition_by) if cluster else df.hint("rebalance", *partition_by)
+    spark, schema = df.sparkSession, df.schema
+    wanted = covered.select(*partition_by).distinct() if covered is not None else None
+    before = _partition_files(spark, path, schema, wanted) if covered is not None else set()
+    rows = df.repartition(*partition_by) if cluster else df.hint("rebalance", *partition_by)
     (
-        df.write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
     )
+    if before:
+        stale = {file.rpartition("/")[0] for file in before & _partition_files(spark, path, schema, wanted)}
+        nothing = spark.createDataFrame([], StructType([f for f in schema if f.name not in partition_by]))
+        for folder in sorted(stale):
+            nothing.write.mode("overwrite").parquet(unquote(folder))
     # Read back with the declared types, so partition values are never re-inferred.
-    written = df.sparkSession.read.schema(schema).parquet(path)
-    return written if covered is None else written.filter(F.col(present).isNotNull())
+    return spark.read.schema(schema).parquet(path)
+
+
+def write_version(df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` as the next version of the table at ``path`` and read it back.
+
+    A version counts once Spark has marked it complete, so a failed write leaves the last one current.
+    """
+    spark = df.sparkSession
+    target = f"{path}/version={max(_versions(spark, path), default=0) + 1:06d}"
+    df.write.mode("overwrite").parquet(target)
+    return spark.read.schema(df.schema).parquet(target)
+
+
+def read_newest(spark: SparkSession, path: str) -> DataFrame:
+    """The last complete version of the table at ``path``."""
+    return spark.read.parquet(f"{path}/version={max(_versions(spark, path)):06d}")
+
+
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    return [int(name.partition("=")[2]) for name in complete_folders(spark, f"{path}/version=*")]
+
+
+def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the folders that match ``pattern`` and that Spark has written to the end."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(hpath)
+    return [f.getPath().getParent().getName() for f in found or []]
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

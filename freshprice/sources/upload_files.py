@@ -23,15 +23,44 @@ from freshprice.sources.schemas import UPLOAD_FILE_COLUMNS
 _COLUMNS = ["store_id", "line_no", *UPLOAD_FILE_COLUMNS]
 
 
+def records(text: str) -> Iterator[list[str] | None]:
+    """The fields of each CSV record, header first; None for a line with a quote that is never closed.
+
+    A quoted field may hold line breaks.  An open quote is taken for one of those only if the lines up
+    to the next open quote make a record as long as the header; otherwise its line alone is broken.
+    """
+    csv.field_size_limit(max(csv.field_size_limit(), len(text) + 1))
+    lines = io.StringIO(text, newline="").readlines()
+    open_quotes = [i for i, line in enumerate(lines) if line.count('"') % 2]
+    partner = dict(zip(open_quotes, open_quotes[1:]))
+    at, width = 0, None
+    while at < len(lines):
+        end, fields = at, None
+        if lines[at].count('"') % 2:
+            end = partner.get(at, at)
+            whole = next(csv.reader(lines[at : end + 1]), []) if end > at else []
+            if end > at and len(whole) == (width or len(whole)):
+                fields = whole
+            else:
+                end = at
+        else:
+            fields = next(csv.reader(lines[at : at + 1]), [])
+        width = width or len(fields or [])
+        yield fields
+        at = end + 1
+
+
 def _parse(path: str, text: str) -> list[tuple]:
-    """Store, line number and upload columns of each data line; a field in quotes may hold line breaks."""
+    """Store, line number and upload columns of each data line; all columns of a broken line are null."""
     store = re.search(r"store_id=([^/]*)/", path)
     store_id = unquote(unquote(store[1])) if store else None
-    lines = csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline=""))
-    place = {name.strip(): i for i, name in reversed(list(enumerate(next(lines, []))))}
+    lines = records(text.removeprefix("\ufeff"))
+    place = {name.strip(): i for i, name in reversed(list(enumerate(next(lines, None) or [])))}
     found = []
     for number, fields in enumerate(lines, 1):
-        if any(field.strip() for field in fields):
+        if fields is None:
+            found.append((store_id or None, number, *[None] * len(UPLOAD_FILE_COLUMNS)))
+        elif any(field.strip() for field in fields):
             at = [place.get(name, len(fields)) for name in UPLOAD_FILE_COLUMNS]
             found.append((store_id or None, number, *((fields[i] or None) if i < len(fields) else None for i in at)))
     return found

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshprice.operators import decisions as d
+from freshprice.streaming.keyed_tables import read_latest, write_changes
 from freshprice.streaming.sources import exists, read_stream, run
 
 
@@ -68,7 +69,7 @@ def process_approval_stream(spark: SparkSession, root: str, out_path: str, accep
                             checkpoint: str, max_files: int | None = None,
                             released_path: str | None = None) -> None:
     """Decide new approvals; accepted decisions named in ``released_path`` no longer hold their key."""
-    stream = read_stream(spark, root, "decisions", max_files)
+    stream = read_stream(spark, root, "decisions", max_files, checkpoint)
     query = (
         stream.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(approval_writer(out_path, accepted_path, released_path))
@@ -86,22 +87,17 @@ def process_reply_stream(spark: SparkSession, root: str, records: DataFrame, sta
     ``released_path`` gets the store, item and day of failed records, which may be approved again.
     """
     summary_path = f"{status_path}_replies"
-    summary = d.reply_summary(read_stream(spark, root, "replies", max_files))
-
-    def store(found: DataFrame, batch_id: int) -> None:
-        found.write.mode("overwrite").parquet(summary_path)
+    summary = d.reply_summary(read_stream(spark, root, "replies", max_files, checkpoint))
 
     query = (
-        summary.writeStream.outputMode("complete")
+        summary.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(store)
+        .foreachBatch(write_changes(summary_path, ["decision_id"]))
         .trigger(availableNow=True)
         .start()
     )
     run(query)
-    known = spark.read.schema(summary.schema).parquet(summary_path) if exists(spark, summary_path) else (
-        spark.createDataFrame([], summary.schema)
-    )
+    known = read_latest(spark, summary_path, ["decision_id"], summary.schema)
     d.apply_replies(records, known).write.mode("overwrite").parquet(status_path)
     failed = spark.read.parquet(status_path).filter(F.col("status") == "failed").select("decision_id")
     days = records.select("decision_id", "store_id", "item_id", "day")

@@ -20,23 +20,25 @@ def land(stream: DataFrame, target: str, checkpoint: str, available_now: bool =
     return writer.start(target)
 
 
-def stock_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+def stock_stream(spark: SparkSession, root: str, max_files: int | None = None,
+                 checkpoint: str | None = None) -> DataFrame:
     """Stock changes exactly as delivered: nothing filtered, merged or corrected."""
-    return read_stream(spark, root, "stock_changes", max_files)
+    return read_stream(spark, root, "stock_changes", max_files, checkpoint)
 
 
-def expiry_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+def expiry_stream(spark: SparkSession, root: str, max_files: int | None = None,
+                  checkpoint: str | None = None) -> DataFrame:
     """Expiry changes with the expiry date parsed once, strictly as yyyyMMdd."""
-    return read_stream(spark, root, "expiry_changes", max_files).withColumn(
+    return read_stream(spark, root, "expiry_changes", max_files, checkpoint).withColumn(
         "expiry_date", parse_compact_date("VFDAT")
     )
 
 
 def land_stock(spark: SparkSession, root: str, target: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
-    run(land(stock_stream(spark, root, max_files), target, checkpoint))
+    run(land(stock_stream(spark, root, max_files, checkpoint), target, checkpoint))
     return spark.read.parquet(target)
 
 
 def land_expiry(spark: SparkSession, root: str, target: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
-    run(land(expiry_stream(spark, root, max_files), target, checkpoint))
+    run(land(expiry_stream(spark, root, max_files, checkpoint), target, checkpoint))
     return spark.read.parquet(target)

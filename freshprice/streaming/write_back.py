@@ -33,16 +33,16 @@ APPROVAL_SCHEMA = "store_id string, item_id string, day date, at long, discount_
 STATE_SCHEMA = "held string"
 
 
-def _events(spark: SparkSession, root: str, max_files: int | None) -> DataFrame:
+def _events(spark: SparkSession, root: str, max_files: int | None, checkpoint: str) -> DataFrame:
     """Approvals and replies as one stream of rows with their ``decision_id``."""
-    approvals = d.checked_approvals(read_stream(spark, root, "decisions", max_files)).select(
+    approvals = d.checked_approvals(read_stream(spark, root, "decisions", max_files, checkpoint)).select(
         "decision_id",
         F.to_json(F.struct(
             "store_id", "item_id", "day", F.unix_micros("ts").alias("at"),
             F.col("discount_pct").cast("string").alias("discount_pct"), "guard",
         )).alias("approval"),
     )
-    replies = d.judged_replies(read_stream(spark, root, "replies", max_files)).filter(F.col("decision_id").isNotNull())
+    replies = d.judged_replies(read_stream(spark, root, "replies", max_files, checkpoint)).filter(F.col("decision_id").isNotNull())
     return approvals.unionByName(replies.withColumn("errors", F.to_json("errors")), allowMissingColumns=True)
 
 
@@ -139,7 +139,7 @@ def process_write_back(spark: SparkSession, root: str, known_path: str, changes_
     keyed = lambda rows, key, step, schema: rows.groupBy(*key).applyInPandasWithState(
         step, schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
-    known = keyed(_events(spark, root, max_files), ["decision_id"], _match, KNOWN_SCHEMA)
+    known = keyed(_events(spark, root, max_files, f"{checkpoint}/known"), ["decision_id"], _match, KNOWN_SCHEMA)
     run(
         known.writeStream.format("parquet").outputMode("append").option("checkpointLocation", f"{checkpoint}/known")
         .trigger(availableNow=True).start(known_path)
