@@ -2,17 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freshprice.llm.tables import small_side
 from freshprice.session import materialize
 
-# Word offsets that a seed compares; the offsets it leaves out may hold other words.
-SEEDS = ((0, 1, 3, 4, 6, 7), (0, 2, 3, 5, 8, 9))
 # An overlap is a leak if so many of up to so many aligned words are equal.
 SPAN = 13
 EQUAL_PERCENT = 80
+# Word offsets that a seed compares; the offsets it leaves out may hold other words.  However the
+# changed words of an overlap lie, one of the seeds fits between them somewhere.
+SEEDS = ((0, 1, 2, 4, 6, 7), (0, 1, 3, 6, 7, 8))
+# The same for items of less than ``SPAN`` words.  Those of less than ``TOLERANT`` must be unchanged.
+SHORT_SEEDS = ((0, 1, 2, 3), (0, 1, 2, 4))
+TOLERANT = 8
+
+
+def seeds_for(length: int) -> tuple[tuple[int, ...], ...]:
+    """The seeds that find items of so many words."""
+    return SEEDS if length >= SPAN else SHORT_SEEDS if length >= TOLERANT else (tuple(range(length)),)
 
 
 def tokens(text: str) -> Column:
@@ -24,19 +36,18 @@ def tokens(text: str) -> Column:
 def _seed_hashes(words: Column, seed: tuple) -> Column:
     """Hash of the seed's words at every position at which it fits."""
     last = F.size(words) - seed[-1] - 1
-    hashes = F.transform(
-        F.sequence(F.lit(0), last), lambda i: F.xxhash64(F.lit(seed[-1]), *(F.get(words, i + k) for k in seed))
-    )
+    salt = F.lit(str(seed))
+    hashes = F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(salt, *(F.get(words, i + k) for k in seed)))
     return F.when(last >= 0, hashes).otherwise(F.array().cast("array<bigint>"))
 
 
-def _seeded(table: DataFrame, keys: list[str], text: str) -> DataFrame:
+def _seeded(table: DataFrame, keys: list[str], text: str, seeds: Iterable[tuple[int, ...]]) -> DataFrame:
     """A row for each seed and position: the keys, ``hash`` and ``at``."""
 
-    def both(words: Column) -> Column:
-        return F.array(*(_seed_hashes(words, seed) for seed in SEEDS))
+    def all_hashes(words: Column) -> Column:
+        return F.array(*(_seed_hashes(words, seed) for seed in seeds))
 
-    per_seed = table.select(*keys, F.explode(F.transform(F.array(tokens(text)), both)[0]).alias("hashes"))
+    per_seed = table.select(*keys, F.explode(F.transform(F.array(tokens(text)), all_hashes)[0]).alias("hashes"))
     return per_seed.select(*keys, F.posexplode("hashes").alias("at", "hash"))
 
 
@@ -66,15 +77,22 @@ def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     there the texts are compared word by word.  A leak is a run of 13 aligned words (the whole item
     if it is shorter) of which at least 80 percent are equal; ``equal_words`` counts them.
 
-    One row per document and item, however often the passage occurs.  Items shorter than the
-    shortest seed (8 words) are too short to tell and never match, nor do null or empty texts or
+    One row per document and item, however often the passage occurs.  Items of less than 8 words count
+    only where all their words follow one another unchanged.  Null and empty texts never match, nor do
     rows without ``doc_id``.  Only ``doc_id``, ``item_id`` and the two ``text`` columns are read.
     """
     named = documents.select(F.col("doc_id").cast("bigint"), "text").where("doc_id is not null")
     items = benchmark.select(F.col("item_id").cast("bigint"), "text").where("item_id is not null").distinct()
+    length = F.least(F.size(tokens("text")), F.lit(SPAN))
+    lengths = sorted(r[0] for r in items.select(length).distinct().collect() if r[0])
+    if not lengths:
+        return named.where("false").selectExpr("doc_id", "doc_id as item_id", "doc_id as equal_words")
+    # Texts are only hashed under seeds that some item needs.
+    parts = [_seeded(items.where(length == n), ["item_id"], "text", seeds_for(n)) for n in lengths]
     # A repeated run of words aligns in the same ways from its first position in the item.
-    wanted = _seeded(items, ["item_id"], "text").groupBy("item_id", "hash").agg(F.min("at").alias("item_at"))
-    hits = _seeded(named, ["doc_id"], "text").join(small_side(materialize(wanted)), "hash")
+    wanted = reduce(DataFrame.unionByName, parts).groupBy("item_id", "hash").agg(F.min("at").alias("item_at"))
+    seeds = sorted({seed for n in lengths for seed in seeds_for(n)})
+    hits = _seeded(named, ["doc_id"], "text", seeds).join(small_side(materialize(wanted)), "hash")
     hits = materialize(hits.select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
 
     words = named.select("doc_id", "text").join(small_side(hits.select("doc_id").distinct()), "doc_id", "left_semi")

@@ -17,13 +17,17 @@ DROPPED = frozenset(
     "textarea label iframe object svg canvas menu dialog".split()
 )
 # Names in class, id or role that mark a block as something other than the article.  A compound name
-# marks one if all its parts do, as in "cookie-notice" but not in "has-sidebar".
+# marks one by its first or last part, as in "comment-list" and "site-header".
 MARKS = frozenset(
     "ad ads advert advertisement advertising sponsor sponsored promo sidebar comment comments reply "
     "replies discussion disqus cookie cookies consent notice notices banner menu nav navbar navigation "
     "breadcrumb breadcrumbs header footer related share sharing social newsletter subscribe popup "
     "modal widget complementary contentinfo search".split()
 )
+# First parts of compound names that only say how a block is laid out, and those of an article's own
+# header or footer.
+LAYOUT = frozenset("has no not with without is".split())
+OWN = frozenset("article post entry content story".split())
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details div dl dt fieldset figcaption "
     "figure footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table "
@@ -33,10 +37,13 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 
 # Elements that are never left out as a whole, whatever their names.
 KEPT = frozenset("html body main article".split())
-# Left-out elements that may stand between an article and other text; adverts and widgets may also
-# stand within it.
-APART = frozenset("head nav header footer aside form menu dialog".split())
-ADVERTS = frozenset("ad ads advert advertisement advertising sponsor sponsored promo widget".split())
+# Left-out elements that may stand between an article and other text; adverts, share boxes and the
+# like may also stand within it.
+APART = frozenset("head nav header footer menu dialog".split())
+INSETS = frozenset(
+    "ad ads advert advertisement advertising sponsor sponsored promo widget share sharing social related "
+    "newsletter subscribe".split()
+)
 # Lines summed in a block, and the letters in one that mark a surge.
 WINDOW = 3
 SURGE = 60
@@ -56,8 +63,8 @@ _OPTIONAL = frozenset("p li dt dd td th tr tbody thead tfoot option".split())
 _NO_P_END = frozenset("html body caption center dd dt figcaption li summary tbody td tfoot th thead tr".split())
 
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>",
+    r"<!--.*?(?:-->|\Z)|<(script|style)\b[^>]*(?:>.*?(?:</\1\s*>|\Z)|\Z)|<[!?][^>]*(?:>|\Z)"
+    r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\"<>])*)>",
     re.I | re.S,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -66,8 +73,15 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]
 def _marks(attributes: str) -> set[str]:
     """The marks among an element's names."""
     names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower().split()
-    parts = [{name} if name in MARKS else set(re.split("[_-]+", name)) for name in names]
-    return set().union(*(found for found in parts if found <= MARKS))
+    found = set()
+    for name in names:
+        parts = [name] if name in MARKS else re.split("[_-]+", name)
+        if parts[0] in MARKS:
+            found.add(parts[0])
+        elif parts[-1] in MARKS and parts[0] not in LAYOUT:
+            if parts[0] not in OWN or parts[-1] not in ("header", "footer"):
+                found.add(parts[-1])
+    return found
 
 
 def _ends(tags: list[re.Match]) -> dict[int, int]:
@@ -144,7 +158,7 @@ def _skipped(page: str, tags: list[re.Match]) -> dict[int, tuple[int, bool]]:
         marks = _marks(tags[at][4]) if tags[at][4] else set()
         always = name in DROPPED and name != "form"
         if always or ((marks or name == "form") and not wraps(at)):
-            found[at] = ends[at], name in APART or not marks <= ADVERTS
+            found[at] = ends[at], name in APART or not marks <= INSETS
     return found
 
 
@@ -158,6 +172,8 @@ def lines(page: str) -> list[tuple[str, int]]:
     found: list[tuple[str, int]] = []
     parts: list[str] = []
     linked = in_link = in_article = at = until = 0
+    # Lines up to the last title; a menu right below it doesn't part it from its article.
+    titled = -1
 
     def end_line() -> None:
         nonlocal linked
@@ -182,11 +198,13 @@ def lines(page: str) -> list[tuple[str, int]]:
             end_line()
             until, apart = skipped[place]
             at = tags[until].start()
-            if apart and not in_article:
+            if apart and not in_article and len(found) != titled:
                 found.append(("", 0))
         elif name in BLOCKS:
             end_line()
             in_link = 0
+            if name == "h1" and tag[2]:
+                titled = len(found)
             if name in ("article", "main"):
                 in_article = max(0, in_article + (-1 if tag[2] else 1))
         elif name == "a":
@@ -203,7 +221,7 @@ def main_text(page: str | None) -> str:
 
     A line block is the length of ``WINDOW`` neighbouring lines together.  A stretch of lines between
     left-out elements counts if one of its blocks reaches ``SURGE`` letters, or if none on the page
-    does and it has the largest.
+    does and it has the largest.  A page whose text is all links keeps it.
     """
     stretches: list[list[tuple[str, int]]] = [[]]
     for line in lines(page or ""):
@@ -217,7 +235,7 @@ def main_text(page: str | None) -> str:
     ]
     surge = min(SURGE, max(largest))
     if not surge:
-        return ""
+        return "\n".join(text for part in stretches for text, _ in part)
     counted = [i for i, size in enumerate(largest) if size >= surge]
     return "\n".join(text for part in stretches[counted[0] : counted[-1] + 1] for text, _ in part)
 

@@ -11,12 +11,8 @@ from pyspark.sql import functions as F
 
 from freshprice.llm.subwords import BUCKETS, WordFeatures, in_pieces, sampled_texts
 
-# The classifier learns from up to so many confirmed toxic texts, and so many unlabelled ones.
-MOST_TOXIC = 1500
-MOST_UNLABELLED = 3000
-# It looks at up to so many features: those in this share of the toxic texts at least, of which, by
-# the prior, this share of all texts that have them is toxic.
-MOST_FEATURES = 1000
+# The classifier looks at features in this share of the toxic texts at least, if by the prior this
+# share of all texts that have them is toxic.
 SUPPORT = 0.03
 PRECISION = 0.5
 STEPS = 300
@@ -68,8 +64,7 @@ def fit(toxic: list[str], unlabelled: list[str], prior: float) -> tuple[np.ndarr
         return weights, float(bias)
     in_toxic, in_other = _document_share(toxic), _document_share(unlabelled)
     precision = prior * in_toxic / (in_other + 1 / len(unlabelled))
-    useful = np.flatnonzero((precision >= PRECISION) & (in_toxic >= SUPPORT))
-    chosen = useful[np.argsort(-in_toxic[useful], kind="stable")[:MOST_FEATURES]]
+    chosen = np.flatnonzero((precision >= PRECISION) & (in_toxic >= SUPPORT))
     p, u = _matrix(toxic, chosen), _matrix(unlabelled, chosen)
     w, b = np.zeros(len(chosen), np.float32), np.float32(bias)
     moment, power = np.zeros(len(chosen) + 1), np.zeros(len(chosen) + 1)
@@ -108,19 +103,21 @@ def score_texts(texts: list[str | None], weights: np.ndarray, bias: float) -> np
     return 1 / (1 + np.exp(-np.clip(odds, -500, 500)))
 
 
-def toxicity(documents: DataFrame, labels: DataFrame, unlabelled: DataFrame) -> Column:
+def toxicity(documents: DataFrame, labels: DataFrame, unlabelled: DataFrame, most_toxic: int = 1500,
+             most_unlabelled: int = 3000) -> Column:
     """A column that scores ``text`` from 0 to 1: higher means toxic is likelier.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0, 1 or null).  Confirmed toxic texts come from it, and
     the share of toxic ones among its rows is taken as their share in general.  ``unlabelled`` names
-    further documents by ``doc_id``, whatever they are.  Samples of both, of up to ``MOST_TOXIC`` and
-    ``MOST_UNLABELLED`` texts, train the classifier.  Without toxic examples all texts score that
+    further documents by ``doc_id``, whatever they are.  The classifier is trained on samples of both, of up
+    to ``most_toxic`` and ``most_unlabelled`` texts, which the driver holds.  A ``doc_id`` that repeats is
+    scored in each of its rows.  Without toxic examples all texts score that
     share.  Null and empty texts score the same, and low where toxic texts are few.
     """
     counts = labels.where("toxic is not null").agg(F.avg(F.col("toxic").cast("double"))).first()[0]
     prior = min(0.5, max(0.001, counts or 0.0))
-    toxic = [text for _, text in sampled_texts(documents, labels.where("toxic = 1"), MOST_TOXIC)]
-    other = [text for _, text in sampled_texts(documents, unlabelled, MOST_UNLABELLED)]
+    toxic = [text for _, text in sampled_texts(documents, labels.where("toxic = 1"), most_toxic)]
+    other = [text for _, text in sampled_texts(documents, unlabelled, most_unlabelled)]
     model = documents.sparkSession.sparkContext.broadcast(fit(toxic, other, prior))
 
     @F.pandas_udf("double")
