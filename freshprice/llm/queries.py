@@ -74,7 +74,8 @@ def language_scores(spark: SparkSession, root: str) -> DataFrame:
     """How predictable each document is; a fifth of them is held out from what the models learn."""
     documents = _table(spark, root, "documents")
     held_out = bucket_of("doc_id", 5) == 1
-    return ppm.score(documents, ~held_out).withColumn("held_out", held_out)
+    scored = ppm.score(documents, ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), *[c for c in scored.columns if c != "doc_id"])
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
