@@ -57,6 +57,46 @@ def test_near_duplicates_match_brute_force(documents):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in found if r["doc_id"] is not None)
 
 
+def _letters(count, gap):
+    """Made-up letters from one form: 12 blanks of 6 values, ``gap`` fixed words before each.
+
+    Every tenth letter is its predecessor with one more word at the end.
+    """
+    rng, rows = random.Random(3), []
+    for i in range(count):
+        blanks = [f"blank{k}value{rng.randrange(6)}" for k in range(12)]
+        text = " ".join(" ".join([f"form{k}word{j}" for j in range(gap)] + [blanks[k]]) for k in range(12))
+        rows.append((i, rows[-1][1] + " again" if i % 10 == 9 else text))
+    return rows
+
+
+@pytest.mark.parametrize("gap", [4, 8])
+def test_letters_from_one_form_are_not_all_compared(documents, monkeypatch, gap):
+    compared, confirm = [], near_duplicates.confirm
+
+    def counting(pairs, sets, percent):
+        compared[-1] += pairs.count()
+        return confirm(pairs, sets, percent)
+
+    monkeypatch.setattr(near_duplicates, "confirm", counting)
+    for count in (400, 1600):
+        compared.append(0)
+        rows = _letters(count, gap)
+        found = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(documents(rows), 3, 85).collect()}
+        sets = []
+        for _, text in rows:
+            w = text.split()
+            sets.append({hash(tuple(w[k : k + 3])) for k in range(len(w) - 2)})
+        group = list(range(count))
+        links = [(a, b) for b in range(count) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+        for _ in range(5):
+            for a, b in links:
+                group[a] = group[b] = min(group[a], group[b])
+        assert found == dict(enumerate(group))
+
+    assert compared[1] < 8 * compared[0]
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(10, 40)] + [(100 + i, 99) for i in range(50)] + [(7, 7)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
