@@ -40,6 +40,19 @@ def test_exact_quantiles_match_numpy_on_many_values(spark):
     assert got == pytest.approx(list(want))
 
 
+def test_exact_quantiles_narrow_until_few_values_are_left(spark):
+    """A coarse sketch leaves thousands of values in the brackets at first; half of all rows are ties."""
+    import numpy as np
+
+    df = spark.range(60_000).select(F.when(F.col("id") % 2 == 0, 0.5).otherwise(F.rand(3)).alias("v"))
+    values = [r["v"] for r in df.collect()]
+    probs = [0.1, 0.5, 0.9]
+    got = metrics.exact_quantiles(df, "v", probs, accuracy=50, most=200)
+    assert got == pytest.approx(list(np.quantile(values, probs)), abs=1e-12)
+    with pytest.raises(ValueError):
+        metrics.exact_quantiles(df, "v", probs, accuracy=50, most=2)
+
+
 def test_label_profile_approx_within_rank_tolerance(spark, sf001):
     cols, rows = duckdb_rows(sf001, sql.TRAINING_FRAME_SQL)
     labels = sorted(r[cols.index("discount_label")] for r in rows if r[cols.index("discount_label")] is not None)
