@@ -80,44 +80,73 @@ def lexical(urls: DataFrame) -> DataFrame:
     )
 
 
+def _with_suffix_share(judged: DataFrame) -> DataFrame:
+    """Adds ``suffix_blocked``: which share of the labelled URLs with the same suffix is blocked.
+
+    Where a suffix has labels of one kind only, these tell what its rules are about and not what its
+    other URLs are like, so it gets the mean of the suffixes that have both.
+    """
+    counts = judged.groupBy(F.col("suffix").alias("of")).agg(F.count("label").alias("n"), F.sum("label").alias("blocked"))
+    counts = materialize(counts)
+    both = counts.where("blocked > 0 and blocked < n")
+    usual = F.lit(both.agg(F.sum("blocked") / F.sum("n")).first()[0] or 0.5)
+    share = F.when(F.col("blocked").between(1, F.col("n") - 1), F.col("blocked") / F.col("n")).otherwise(usual)
+    shares = counts.select("of", share.alias("suffix_blocked"))
+    return judged.join(small_side(shares), F.col("suffix") == F.col("of")).drop("of")
+
+
+def _score(judged: DataFrame) -> DataFrame:
+    """Adds ``block_score``, learned from the rows with a ``label``; null if they lack a verdict."""
+    ready = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(_with_suffix_share(judged))
+    samples = []
+    for label in (0.0, 1.0):
+        own = ready.where(F.col("label") == label).select("features", "label", F.xxhash64("page_id").alias("draw"))
+        samples.append(own.orderBy("draw").limit(MOST_LABELLED).drop("draw"))
+    training = materialize(samples[0].union(samples[1]))
+    sizes = {r["label"]: r["count"] for r in training.groupBy("label").count().collect()}
+    if len(sizes) < 2:
+        return ready.withColumn("block_score", F.lit(None).cast("double"))
+    training = training.withColumn("weight", F.when(F.col("label") == 1, 1 / sizes[1.0]).otherwise(1 / sizes[0.0]))
+    learner = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, stepSize=0.3, weightCol="weight", seed=1)
+    return learner.fit(training).transform(ready).withColumn("block_score", vector_to_array("probability")[1])
+
+
+def _labelled(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
+    """Host, path and features of every URL, with the rule found and its verdict as ``label`` (1: block)."""
+    host, path = split_url(F.col("url"))
+    urls = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"))
+    urls = urls.select("page_id", "url", host.alias("host"), path.alias("path"))
+    found = lexical(urls.withColumn("found", match_rules(F.col("host"), F.col("path"), rules))).drop("url")
+    blocked = F.when(F.col("found.verdict") == BLOCK, 1.0).when(F.col("found.verdict") == ALLOW, 0.0)
+    return materialize(found.withColumn("label", blocked))
+
+
 def judge(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
     """Verdict on every URL: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``block_score``.
 
     URLs that a rule covers are the labelled ones: their verdict is the rule's, and gradient-boosted
     trees learn from up to ``MOST_LABELLED`` of each verdict what blocked URLs look like.  The trees
     see lengths, depth, digits, entropy and parameters, and the share of labelled URLs with the same
-    last host label that are blocked.  Both verdicts weigh the same in total.  Where no rule fits, a
-    ``block_score`` (the trees' probability) of 0.5 or more blocks.
+    last host label that are blocked, where some are and some aren't.  Both verdicts weigh the same
+    in total.  Where no rule fits, a ``block_score`` (the trees' probability) of 0.5 or more blocks.
 
     Without labelled URLs of both verdicts there is nothing to learn, and what no rule covers is
     allowed with a null score.  Null and malformed URLs have empty hosts and paths and are judged by
     the trees.  Repeated rows are all returned; only ``page_id`` and ``url`` are read.
     """
-    host, path = split_url(F.col("url"))
-    urls = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"))
-    urls = urls.select("page_id", "url", host.alias("host"), path.alias("path"))
-    found = match_rules(F.col("host"), F.col("path"), rules)
-    judged = materialize(lexical(urls.withColumn("found", found)).drop("url"))
+    own = F.when(F.col("block_score") >= 0.5, BLOCK).otherwise(ALLOW)
+    verdict = F.coalesce("found.verdict", own).alias("verdict")
+    return _score(_labelled(pages, rules)).select("page_id", "host", "path", "found.rule", verdict, "block_score")
 
-    blocked = F.when(F.col("found.verdict") == BLOCK, 1.0).when(F.col("found.verdict") == ALLOW, 0.0)
-    share = (F.coalesce(F.sum(blocked), F.lit(0.0)) + 0.5) / (F.count(blocked) + 1)
-    suffixes = judged.groupBy(F.col("suffix").alias("of")).agg(share.alias("suffix_blocked"))
-    known = judged.join(small_side(materialize(suffixes)), F.col("suffix") == F.col("of"))
-    ready = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(known.withColumn("label", blocked))
-    output = ["page_id", "host", "path", "found.rule"]
 
-    samples = []
-    for label in (0.0, 1.0):
-        own = ready.where(F.col("label") == label).select("features", "label", F.xxhash64("page_id").alias("draw"))
-        samples.append(own.orderBy("draw").limit(MOST_LABELLED).drop("draw"))
-    training = materialize(samples[0].union(samples[1]))
-    sizes = {r["label"]: r["count"] for r in training.groupBy("label").count().collect()}
-    if len(sizes) < 2:
-        verdict = F.coalesce("found.verdict", F.lit(ALLOW)).alias("verdict")
-        return known.select(*output, verdict, F.lit(None).cast("double").alias("block_score"))
-    training = training.withColumn("weight", F.when(F.col("label") == 1, 1 / sizes[1.0]).otherwise(1 / sizes[0.0]))
-    learner = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, stepSize=0.3, weightCol="weight", seed=1)
-    trees = learner.fit(training)
-    scored = trees.transform(ready).withColumn("block_score", vector_to_array("probability")[1])
-    own = F.when(F.col("block_score") >= 0.5, BLOCK).otherwise(ALLOW)
-    return scored.select(*output, F.coalesce("found.verdict", own).alias("verdict"), "block_score")
+def accuracy_without(pages: DataFrame, rules: Sequence[tuple[str, str]], rule: str) -> DataFrame:
+    """How the trees judge the URLs of ``rule`` when they learn from the other rules alone.
+
+    One row: ``n_urls`` that the rule covers, and the share ``right`` of them that get its verdict; null
+    without such URLs or if the other rules all have the same verdict.
+    """
+    labelled = _labelled(pages, rules)
+    held_out = F.coalesce(F.col("found.rule") == rule, F.lit(False))
+    scored = _score(labelled.withColumn("label", F.when(~held_out, F.col("label")))).where(held_out)
+    agrees = (F.col("block_score") >= 0.5) == (F.col("found.verdict") == BLOCK)
+    return scored.agg(F.count("*").alias("n_urls"), F.avg(agrees.cast("int")).alias("right"))
