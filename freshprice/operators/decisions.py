@@ -119,8 +119,8 @@ def rejections(decisions: DataFrame, policy: Policy = POLICY) -> DataFrame:
     )
 
 
-def outbox(approvals: DataFrame) -> DataFrame:
-    """Outbound condition records for queued approvals."""
+def outbox(approvals: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Outbound condition records for queued approvals, with the columns ``keep`` of those."""
     value = F.col("discount_pct").cast("decimal(20,6)") * F.lit(100)
     return approvals.filter(F.col("status") == "zmkd_queued").select(
         "decision_id",
@@ -134,6 +134,7 @@ def outbox(approvals: DataFrame) -> DataFrame:
         F.date_format("valid_from", "yyyyMMdd").alias("VALID_FROM"),
         F.date_format("valid_to", "yyyyMMdd").alias("VALID_TO"),
         F.lit("A").alias("CALC_TYPE"),
+        *(keep or []),
     )
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -58,6 +58,14 @@ def write_changes(path: str, key: list[str]):
     return lambda changes, batch_id: write_batch(changes, path, batch_id, lambda rows: _latest(rows, key))
 
 
-def read_latest(spark: SparkSession, path: str, key: list[str], schema: StructType) -> DataFrame:
-    """The row of each key that the last micro-batch with that key wrote."""
-    return _latest(stored_rows(spark, path, schema), key)
+def read_latest(spark: SparkSession, path: str, key: list[str], schema: StructType, before: int | None = None,
+                where: Column | None = None) -> DataFrame:
+    """The row of each key that the last micro-batch with that key wrote.
+
+    With ``before``, only earlier micro-batches count.  ``where`` spares reading keys that aren't needed;
+    it must hold for all rows of a key or for none.
+    """
+    rows = stored_rows(spark, path, schema, before)
+    if before is not None:
+        rows = rows.filter(F.col("batch") < before)
+    return _latest(rows if where is None else rows.filter(where), key)

@@ -11,6 +11,7 @@ from freshprice.operators import decisions as d
 from freshprice.plans import approvals
 from freshprice.plans import reference_sql as sql
 from freshprice.sources.schemas import DECISIONS, REPLIES
+from freshprice.streaming import write_back
 
 from tests.helpers import assert_same_rows
 
@@ -76,3 +77,14 @@ def test_write_back_requeues_failed_keys(spark):
     assert got[10]["erp_status"] == "failed" and got[10]["error_text"] == "VK/001: locked"
     assert got[11]["erp_status"] == "confirmed" and got[11]["confirmed_record"] == "0000012345"
     assert got[11]["attempt"] == 2
+
+
+def test_live_approvals_are_settled_as_one_table(spark):
+    rows = [(1, None, None, None, ["E"]), (2, "invalid", None, None, None), (3, None, 1, "7", []), (4, None, None, None, None)]
+    known = spark.createDataFrame(rows, "decision_id long, guard string, ok int, rec_no string, errors array<string>")
+    settled = write_back.settle(known.selectExpr("*", "'BE01' as store_id", "'a' as item_id", "date'2026-05-20' as day"))
+    found = {r["decision_id"]: (r["status"], r["attempt"], r["rec_no"], r["errors"]) for r in settled.collect()}
+    assert found == {
+        1: ("failed", 1, None, ["E"]), 2: ("invalid", None, None, None),
+        3: ("confirmed", 2, "7", []), 4: ("already_applied", None, None, None),
+    }
