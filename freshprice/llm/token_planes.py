@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import re
 import struct
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -41,15 +41,36 @@ def _byte_letters() -> dict[int, int]:
     return {b: b for b in own} | {b: 256 + i for i, b in enumerate(rest)}
 
 
-class _Memo(dict):
-    """Keeps what ``make`` returns for each key asked for."""
+class _Pieces(dict):
+    """Ids of each piece asked for, remembered."""
 
-    def __init__(self, make: Callable):
+    def __init__(self, model):
         super().__init__()
-        self._make = make
+        self._model = model
+        self._letters = _byte_letters()
+
+    def __missing__(self, piece: str) -> bytes:
+        letters = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self._letters)
+        ids = [token.id for token in self._model.tokenize(letters)]
+        value = self[piece] = struct.pack(f"<{len(ids)}I", *ids)
+        return value
+
+
+class _Words(dict):
+    """Ids of each word asked for, remembered."""
+
+    def __init__(self, whole: Tokenizer, pieces: _Pieces):
+        super().__init__()
+        self._whole = whole
+        self._pieces = pieces
 
-    def __missing__(self, key):
-        value = self[key] = self._make(key)
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        if not _PLAIN.fullmatch(text) or "<|" in text:
+            value = np.array(self._whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        else:
+            value = b"".join(map(self._pieces.__getitem__, _PIECE.findall(text.lower())))
+        self[word] = value
         return value
 
 
@@ -58,25 +79,13 @@ class WordEncoder:
 
     The tokenizer must lower-case, drop white space and never join words, as
     ``word_bpe_49k.json`` does; then the ids of a text are those of its words one after another.
+    Nothing in here refers back to the encoder, so its words are freed as soon as a task drops it.
     """
 
     def __init__(self, path: str):
-        self._whole = Tokenizer.from_file(path)
-        self._model = self._whole.model
-        self._letters = _byte_letters()
-        self._words = _Memo(self._word)
-        self._pieces = _Memo(self._piece)
-
-    def _piece(self, piece: str) -> bytes:
-        letters = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self._letters)
-        ids = [token.id for token in self._model.tokenize(letters)]
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def _word(self, word: bytes) -> bytes:
-        text = word.decode()
-        if not _PLAIN.fullmatch(text) or "<|" in text:
-            return np.array(self._whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        return b"".join(map(self._pieces.__getitem__, _PIECE.findall(text.lower())))
+        whole = Tokenizer.from_file(path)
+        self._pieces = _Pieces(whole.model)
+        self._words = _Words(whole, self._pieces)
 
     def encode(self, text: str | None) -> bytes:
         """Ids of the text as little-endian unsigned 32-bit integers."""

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import array
+import gc
 import os
 import random
 import re
+import weakref
 from collections import Counter, defaultdict
 from math import log10
 
@@ -104,6 +106,18 @@ def test_components_of_chains_and_stars(spark):
     assert {found[n] for n in range(100, 150)} == {99}
 
 
+def test_the_words_of_an_encoder_are_freed_with_it():
+    encoder = token_planes.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoder.encode("Fresh bread, sold by noon")
+    kept = [weakref.ref(encoder), weakref.ref(encoder._words), weakref.ref(encoder._pieces)]
+    gc.disable()
+    try:
+        del encoder
+        assert [ref() for ref in kept] == [None] * 3
+    finally:
+        gc.enable()
+
+
 def test_token_store_round_trip(spark, documents, workdir):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rows = [r for r in ODD if r[0] != 5] + [(9, _prose(1, 3000)), (8, "a <|endoftext|> “quoted” 12½ don't stop ΟΔΟΣ")]
