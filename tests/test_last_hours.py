@@ -7,6 +7,7 @@ import os
 import random
 from decimal import Decimal
 
+from freshprice.operators import last_hours as alerts_of
 from freshprice.operators.last_hours import last_hours
 from freshprice.plans import streams
 from freshprice.sources.schemas import EXPIRY_CHANGES, STOCK_CHANGES
@@ -76,6 +77,14 @@ def test_alerts_match_a_replay(spark):
     assert seen > 10
 
 
+def test_tasks_grow_in_number_with_the_changes(spark, monkeypatch):
+    stock, expiry = _changes(0)
+    monkeypatch.setattr(alerts_of, "TASK_ROWS", 10)
+    found = last_hours(spark.createDataFrame(stock, STOCK_CHANGES), spark.createDataFrame(expiry, EXPIRY_CHANGES), AS_OF)
+    assert found.rdd.getNumPartitions() == 11
+    assert _found(found) == _replay(stock, expiry)
+
+
 def test_alerts_are_raised_once_whatever_arrives_first(spark, workdir):
     stock, expiry = _changes(1)
     random.Random(1).shuffle(stock)
