@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from freshprice.config import POLICY, Policy
 from freshprice.functions.money import clip, dec, marked_down_price
+from freshprice.operators.changes import grouped
 from freshprice.operators.models import add_units
 
 # Discounts tried, in steps of five percent.
@@ -36,7 +37,7 @@ def clearing_discounts(ledger: DataFrame, model: PipelineModel | None, policy: P
     percents = F.sequence(F.lit(0), F.lit(int(policy.max_discount * 100)), F.lit(STEP))
     tried = near.withColumn("percent", F.explode(percents)).withColumn("discount", F.col("percent") / 100)
     units = F.col("units")
-    best = add_units(tried, model).groupBy(*KEY).agg(
+    best = grouped(add_units(tried, model), KEY).agg(
         F.min(F.when(units >= F.col("stock").cast("double"), F.struct("percent", "units"))).alias("enough"),
         F.max(F.struct("units", (-F.col("percent")).alias("less"))).alias("most"),
     )

@@ -9,7 +9,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshprice.functions.dates import as_date, as_timestamp, today_of
+from freshprice.functions.dates import as_date, today_of, ts_lit
 from freshprice.operators import decisions as d
 from freshprice.operators import metrics, outcomes
 from freshprice.operators import models as mdl
@@ -23,16 +23,15 @@ START, END = "2026-05-10", "2026-05-16"
 HELD_OUT_DAYS = 2
 
 
-def _judged(spark: SparkSession, root: str, start, end, until=None) -> DataFrame:
-    """Past rows with their outcome, from till lines before ``until`` if given."""
-    rows = outcomes.stock_near_expiry(tables.stock_changes(spark, root), tables.expiry_changes(spark, root), start, end)
-    pos = tables.pos_lines(spark, root)
-    return outcomes.with_outcome(rows, pos if until is None else pos.filter(F.col("sold_at") < F.lit(until)), start, end)
+def _judged(spark: SparkSession, root: str, start, end) -> DataFrame:
+    """Past rows with their outcome."""
+    changes = outcomes.latest_by_morning(tables.stock_changes(spark, root), tables.expiry_changes(spark, root), start, end)
+    return outcomes.with_outcome(outcomes.stock_near_expiry(*changes, end), tables.pos_lines(spark, root), start, end)
 
 
 def _featured(spark: SparkSession, root: str, rows: DataFrame, start, end) -> DataFrame:
     return outcomes.with_features(
-        rows, tables.price_conditions(spark, root), tables.pos_lines(spark, root), tables.weather_obs(spark, root),
+        materialize(rows), tables.price_conditions(spark, root), tables.pos_lines(spark, root), tables.weather_obs(spark, root),
         tables.goods_receipts(spark, root), start, end,
     )
 
@@ -85,13 +84,18 @@ def clearance_markdowns(spark: SparkSession, root: str, as_of=None, location: st
     units sold on past days.  The model is saved."""
     location = location or table_path(spark, root, f"models-{STATE_VERSION}/units_sold")
     start, end = today_of(as_of) - dt.timedelta(days=10), today_of(as_of) - dt.timedelta(days=4)
-    past = _featured(spark, root, _judged(spark, root, start, end, as_timestamp(as_of)), start, end)
-    past = materialize(with_discounts(past, _settled(spark, root)))
+    # The past mornings and today's ledger depend on the same few changes of each key.
+    stock, expiry = map(materialize, outcomes.latest_by_morning(
+        tables.stock_changes(spark, root), tables.expiry_changes(spark, root), start, end, as_of
+    ))
+    sold = tables.pos_lines(spark, root).filter(F.col("sold_at") < ts_lit(as_of))
+    past = outcomes.with_outcome(outcomes.stock_near_expiry(stock, expiry, end), sold, start, end)
+    past = materialize(with_discounts(_featured(spark, root, past, start, end), _settled(spark, root)))
     model = None
     if not past.isEmpty():
         model = mdl.fit_units(past)
         model.write().overwrite().save(location)
-    return clearing_discounts(corrected_ledger_frame(spark, root, as_of), model)
+    return clearing_discounts(corrected_ledger_frame(spark, root, as_of, stock, expiry), model)
 
 
 def markdown_reconciliation(spark: SparkSession, root: str, as_of=None) -> DataFrame:

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from freshprice.operators import changes
 from freshprice.operators import models as mdl
+from freshprice.operators.outcomes import latest_by_morning
+from freshprice.operators.snapshots import prices_by_day
 from freshprice.plans import outcomes
 from freshprice.plans import reference_sql as sql
 
@@ -65,6 +69,45 @@ def test_clearance_takes_the_first_discount_that_sells_out(spark, sf001, workdir
         assert r["clears"] == bool(enough)
 
 
+def test_only_the_latest_changes_of_each_morning_are_kept(spark):
+    first = dt.datetime(2026, 5, 1, 7, tzinfo=dt.timezone.utc)
+    # A change every six hours for twenty days; the item's second location is emptied on the last one.
+    times = [first + dt.timedelta(hours=6 * i) for i in range(80)]
+    stock = spark.createDataFrame(
+        [("100", "1", "BE01", place, "EA", i, "D" if place == "2" and i == 79 else "U", t, t) for i, t in enumerate(times) for place in "12"],
+        "MANDT string, MATNR string, WERKS string, LGORT string, MEINH string, LABST int, _cdc_op string, _cdc_ts timestamp, _ingest_ts timestamp",
+    )
+    expiry = spark.createDataFrame(
+        [("100", "1", "1", "A", "1", "BE01", "20260521", i, "EA", "U", t, t) for i, t in enumerate(times)],
+        "MANDT string, LGNUM string, LGTYP string, LGPLA string, MATNR string, WERKS string, VFDAT string, ANZME int, MEINH string, "
+        "_cdc_op string, _cdc_ts timestamp, _ingest_ts timestamp",
+    )
+    kept, dates = latest_by_morning(stock, expiry, "2026-05-10", "2026-05-16", times[-1])
+    assert (kept.count(), dates.count()) == (16, 8)
+    for as_of in (dt.datetime(2026, 5, day, 6, tzinfo=dt.timezone.utc) for day in (10, 13, 16)):
+        assert changes.current_stock(kept, as_of).collect() == changes.current_stock(stock, as_of).collect()
+        assert changes.current_expiry(dates, as_of).collect() == changes.current_expiry(expiry, as_of).collect()
+    now = changes.current_stock(kept, times[-1]).collect()
+    assert now == changes.current_stock(stock, times[-1]).collect() and [r["LABST"] for r in now] == [79]
+
+
+def test_prices_are_worked_out_for_wanted_mornings_only(spark):
+    day = lambda n: dt.date(2026, 5, n)
+    rows = [
+        (f"{n:010}", "1", "1", "1", "PR00", float(n), item, "BE01", dt.datetime(2026, 5, n, 1, tzinfo=dt.timezone.utc), f"2026-05-{n:02}")
+        for n in range(1, 17) for item in "12"
+    ]
+    prices = spark.createDataFrame(
+        rows, "KNUMV string, KPOSN string, STUNR string, ZAEHK string, KSCHL string, KBETR double, MATNR string, WERKS string, "
+        "_ingest_ts timestamp, _batch_date string",
+    )
+    wanted = spark.createDataFrame([(day(12), "1", "BE01"), (day(16), "2", "BE01")], "snapshot_date date, item_id string, store_id string")
+    found = prices_by_day(prices, day(10), day(16), wanted=wanted)
+    assert sorted(map(tuple, found.collect())) == [(day(12), "1", "BE01", 12.0, 8.5), (day(16), "2", "BE01", 16.0, 12.5)]
+    every = prices_by_day(prices, day(10), day(16))
+    assert every.count() == 14 and found.exceptAll(every).isEmpty()
+
+
 def test_without_past_rows_nothing_is_learned(spark, sf001, workdir):
     row = outcomes.outcome_risk_training(spark, sf001, "2020-01-01", "2020-01-07", os.path.join(workdir, "none")).first()
     assert tuple(row) == (0, 0, 0, 0, None, None)
